@@ -76,6 +76,46 @@ def dim_promo(promos: DataFrame) -> DataFrame:
     return promos.select(*PROMO_COLUMNS)
 
 
+def merge_user_history(history: DataFrame, change_log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Bring ``history`` (built from ``change_log``) up to date with ``batch``.
+
+    Only players with batch rows are rebuilt, from their retained change-log
+    rows plus the batch, because compacted history has lost the repeats and
+    ties a late change must be ordered against. Everyone else keeps their
+    versions unchanged. The result equals a full rebuild from log and batch,
+    and applying the same batch twice changes nothing (repeats collapse).
+    """
+    touched = batch.select("user_id").distinct()
+    untouched = history.join(touched, "user_id", "left_anti")
+    rows = change_log.join(touched, "user_id", "left_semi").unionByName(batch.select(*change_log.columns))
+    return untouched.unionByName(dim_user_history(rows).select(*history.columns))
+
+
+MERGE_CUTOFF = "2024-07-01 00:00:00"
+
+
+def dim_user_history_merge_from_folder(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """History built from rows loaded before ``cutoff``, merged with the rows loaded from it on."""
+    changes = GameTables(spark, folder).player_changes
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    log = changes.where(F.col("loaded_at") < at)
+    batch = changes.where(F.col("loaded_at") >= at)
+    return merge_user_history(dim_user_history(log), log, batch)
+
+
+def run_user_history_merge(spark: SparkSession, history_path: str, log_path: str, batch: DataFrame,
+                           new_history_path: str, new_log_path: str) -> None:
+    """Write the merged history and the extended change log to new locations.
+
+    The current state is only read; a failed run leaves it intact and the
+    caller switches to the new locations once both are written.
+    """
+    history = spark.read.parquet(history_path)
+    log = spark.read.parquet(log_path)
+    write_parquet(log.unionByName(batch.select(*log.columns)), new_log_path)
+    write_parquet(merge_user_history(history, log, batch), new_history_path)
+
+
 # --------------------------------------------------------------------------- facts
 
 def fact_payment(payments: DataFrame) -> DataFrame:
