@@ -34,6 +34,14 @@ def latest_per_key(
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
+def filled_count(*cols: str):
+    """Number of non-NULL values among ``cols``: a tie-break that prefers the more complete row."""
+    total = F.lit(0)
+    for c in cols:
+        total = total + F.col(c).isNotNull().cast("int")
+    return total
+
+
 def earliest_per_key(
     df: DataFrame,
     keys: Sequence[str],

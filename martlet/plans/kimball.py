@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.dedupe import latest_per_key
+from martlet.operators.dedupe import filled_count, latest_per_key
 from martlet.operators.history import collapse_versions
 from martlet.sources.sinks import write_parquet
 from martlet.sources.tables import read_table
@@ -131,8 +131,11 @@ def minutes_between(start: str, end: str):
 
 def fact_game_session(game_sessions: DataFrame) -> DataFrame:
     """One row per (user_id, start_time): the closed row if one arrived, else the open row."""
-    marked = game_sessions.withColumn("_closed", F.col("end_time").isNotNull())
-    latest = latest_per_key(marked, ["user_id", "start_time"], ["_closed", "loaded_at"],
+    # A closed row beats an open one, then the later load; copies that differ only
+    # by a missing value resolve to the more complete row.
+    marked = game_sessions.withColumn("_closed", F.col("end_time").isNotNull()).withColumn(
+        "_filled", filled_count("game_mode", "platform"))
+    latest = latest_per_key(marked, ["user_id", "start_time"], ["_closed", "loaded_at", "_filled"],
                             ["end_time", "game_mode", "platform"])
     return latest.select(
         "user_id", "start_time", "end_time", minutes_between("start_time", "end_time").alias("duration"),

@@ -40,7 +40,8 @@ FACT_PAYMENT = latest_sql("payments", ["payment_id"], "loaded_at DESC",
 FACT_GAME_SESSION = f"""(
 SELECT user_id, start_time, end_time,
        CAST(floor(epoch_us(end_time - start_time) / 60000000) AS INTEGER) AS duration, game_mode, platform
-FROM {latest_sql('game_sessions', ['user_id', 'start_time'], '(end_time IS NOT NULL) DESC, loaded_at DESC',
+FROM {latest_sql('game_sessions', ['user_id', 'start_time'], '(end_time IS NOT NULL) DESC, loaded_at DESC, '
+                 '(game_mode IS NOT NULL)::INT + (platform IS NOT NULL)::INT DESC',
                  ['user_id', 'start_time', 'end_time', 'game_mode', 'platform'])})"""
 PURCHASES = latest_sql("purchases", ["purchase_id"], "loaded_at DESC",
                        ["purchase_id", "user_id", "item_id", "amount", "purchase_type", "purchase_date"])

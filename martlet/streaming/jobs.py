@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from martlet.operators.dedupe import filled_count
 from martlet.plans.kimball import USER_ATTRS, dim_user_history, minutes_between
 from martlet.sources.trips import TRIP_COLUMNS, typed_trip_columns
 from martlet.streaming.upserts import current_groups, current_rows, read_batches, write_batch
@@ -84,8 +85,11 @@ def run_sessions_stream(spark: SparkSession, source_dir: str, checkpoint: str, o
     """
     rows = (spark.readStream.schema(GAME_SESSION_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
-    best = rows.withColumn("_closed", F.col("end_time").isNotNull()).groupBy("user_id", "start_time").agg(
-        F.max_by(F.struct("end_time", "game_mode", "platform"), F.struct("_closed", "loaded_at")).alias("s"))
+    best = (rows.withColumn("_closed", F.col("end_time").isNotNull())
+            .withColumn("_filled", filled_count("game_mode", "platform"))
+            .groupBy("user_id", "start_time")
+            .agg(F.max_by(F.struct("end_time", "game_mode", "platform"),
+                          F.struct("_closed", "loaded_at", "_filled")).alias("s")))
     flat = best.select("user_id", "start_time", "s.end_time", "s.game_mode", "s.platform")
     _run(flat.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, output, b)),
          checkpoint, trigger)
