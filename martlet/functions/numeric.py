@@ -52,5 +52,6 @@ def format_fixed(x: Column, digits: int) -> Column:
     unit = 10**digits
     whole = F.floor(magnitude / F.lit(unit)).cast("string")
     fraction = F.lpad((magnitude % F.lit(unit)).cast("string"), digits, "0")
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    # The text form keeps the sign of negative zero, which printf also prints.
+    sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, whole, F.lit("."), fraction)

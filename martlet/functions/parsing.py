@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "1970-01-01 00:00:00"
+
 # Whole-number text: optional sign and decimal digits (leading zeros allowed).
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Plain decimal text: digits with an optional fraction, or a bare fraction.
@@ -17,9 +19,18 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
+# ASCII white space removed around fields: space, tab, line feed, carriage return, vertical tab, form feed.
+WHITESPACE = " \t\n\r\u000b\u000c"
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove surrounding white space of any kind (``trim`` removes spaces only)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove surrounding white space of any kind (``trim`` removes spaces only).
+
+    ``btrim`` with a character set is a plain scan, much cheaper than a regular
+    expression; parsers call it often, and the optimizer may inline a parse
+    into several predicates.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def empty_to_null(col: Column) -> Column:
@@ -41,10 +52,13 @@ def parse_decimal_number(col: Column) -> Column:
 def parse_timestamp(col: Column) -> Column:
     """``yyyy-M-d H:m:s`` (one- or two-digit fields, whole seconds) as TIMESTAMP_NTZ.
 
-    Built from the numeric fields, so no session time zone is involved;
-    impossible dates such as 30 February give NULL.
+    The text is parsed as a UTC instant (an explicit ``+00:00`` offset is
+    appended, so the session time zone plays no part) and its microseconds
+    are laid onto the zone-less epoch. Impossible dates such as 30 February,
+    fractional seconds and out-of-range fields give NULL. The input is used
+    once, so the expression stays cheap even where the optimizer inlines it.
     """
-    parts = [F.regexp_extract(col, TIMESTAMP_TEXT, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    ok = col.rlike(TIMESTAMP_TEXT) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    instant = F.try_to_timestamp(F.concat(col, F.lit(" +00:00")), F.lit("yyyy-M-d H:m:s XXX"))
+    micros = F.unix_micros(instant)
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")  # zone-free epoch
+    return F.when(col.rlike(TIMESTAMP_TEXT), F.timestamp_add("MICROSECOND", micros, epoch))

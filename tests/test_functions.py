@@ -34,6 +34,19 @@ def test_parse_timestamp_unpadded_and_invalid(spark):
     assert [r[0] for r in out.collect()] == [dt.datetime(2020, 3, 7, 9, 5, 1), None, None, None, None]
 
 
+def test_parse_timestamp_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 8 March 2020 does not exist in New York; as a zone-less time it is valid.
+        row = spark.createDataFrame([("2020-3-8 2:30:0",)], "s string").select(parse_timestamp(F.col("s"))).first()
+        assert row[0] == dt.datetime(2020, 3, 8, 2, 30, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_strip_ws_removes_tabs_and_newlines(spark):
     row = spark.createDataFrame([("\t a b \r\n",)], "s string").select(strip_ws(F.col("s"))).first()
     assert row[0] == "a b"
