@@ -1,56 +1,77 @@
 """Versioned history (type-2 slowly changing dimensions) and as-of lookups.
 
-Both are expressed with windows partitioned by the entity key and ordered by
-time, so Spark shuffles once on the key and sorts within partitions. Neither
-pairs every event of a key with every version of it: as-of lookups union the
-two sides and carry the last version forward, which is linear in the rows.
+Both are expressed with windows over each key's time sequence, cut into time
+buckets so that a hot key spreads over several tasks (see ``sequence``).
+Neither pairs every event of a key with every version of it: as-of lookups
+union the two sides and carry the last version forward, which is linear in
+the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.dedupe import latest_per_key
+from martlet.operators.sequence import DEFAULT_BUCKET, fill_from_neighbours, time_bucket
 
 VALID_FROM = "valid_from_dttm"
 VALID_TO = "valid_to_dttm"
 
 
-def collapse_versions(
+def version_starts(
     changes: DataFrame,
     keys: Sequence[str],
     ts: str,
     tiebreak: str | None,
     attrs: Sequence[str],
     valid_from: str = VALID_FROM,
-    valid_to: str = VALID_TO,
+    bucket_unit: str = DEFAULT_BUCKET,
 ) -> DataFrame:
-    """Periods in which ``attrs`` of each key stayed the same.
+    """The changes that open a version (``keys``, ``attrs``, ``valid_from``), without their ends.
 
-    Of several changes of one key at the same ``ts`` only the one with the
-    greatest ``tiebreak`` counts (exact repeats collapse the same way). A change
-    opens a new version when any attribute differs from the previous counted
-    change, NULL equal to NULL. ``valid_to`` is the next version's start, NULL
-    for the current one, so periods neither overlap nor leave gaps.
+    Enough for as-of lookups, which only need each version's start. Of several
+    changes of one key at the same ``ts`` only the one with the greatest
+    ``tiebreak`` counts (exact repeats collapse the same way); a change opens
+    a version when any attribute differs from the previous counted change,
+    NULL equal to NULL.
     """
     keys, attrs = list(keys), list(attrs)
     if tiebreak is None:
         counted = changes.select(*keys, ts, *attrs).dropDuplicates([*keys, ts])
     else:
         counted = latest_per_key(changes.select(*keys, ts, tiebreak, *attrs), [*keys, ts], [tiebreak], attrs)
-    by_time = Window.partitionBy(*keys).orderBy(ts)
-    state = F.struct(*attrs)
-    previous = F.lag(state).over(by_time)
-    opened = counted.withColumn("_opens", previous.isNull() | ~previous.eqNullSafe(state)).where("_opens")
-    return opened.select(
-        *keys,
-        *attrs,
-        F.col(ts).alias(valid_from),
-        F.lead(ts).over(by_time).alias(valid_to),
-    )
+    staged = counted.withColumn("_bucket", time_bucket(ts, bucket_unit)).withColumn("_state", F.struct(*attrs))
+    with_prev = fill_from_neighbours(staged, keys, [ts], "_bucket", "_state", "_previous", "forward", inclusive=False)
+    opened = with_prev.where(F.col("_previous").isNull() | ~F.col("_previous").eqNullSafe(F.col("_state")))
+    return opened.select(*keys, *attrs, F.col(ts).alias(valid_from))
+
+
+def collapse_versions(
+    changes: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str | None,
+    attrs: Sequence[str],
+    valid_from: str = VALID_FROM,
+    valid_to: str = VALID_TO,
+    bucket_unit: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Periods in which ``attrs`` of each key stayed the same.
+
+    The versions of ``version_starts``, each closed by the next version's
+    start (``valid_to`` NULL for the current one), so periods neither overlap
+    nor leave gaps. Windows run per key and time bucket (see ``sequence``), so
+    a hot key is not sorted by one task alone.
+    """
+    keys, attrs = list(keys), list(attrs)
+    starts = version_starts(changes, keys, ts, tiebreak, attrs, valid_from, bucket_unit)
+    staged = starts.withColumn("_bucket", time_bucket(valid_from, bucket_unit))
+    with_next = fill_from_neighbours(staged, keys, [valid_from], "_bucket", valid_from, valid_to, "backward",
+                                     inclusive=False)
+    return with_next.select(*keys, *attrs, valid_from, valid_to)
 
 
 def asof_lookup(
@@ -61,12 +82,15 @@ def asof_lookup(
     version_ts: str,
     values: Sequence[str],
     inclusive: bool = True,
+    bucket_unit: str = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Add to each event the ``values`` of the latest version of its key starting at or before it.
 
     With ``inclusive`` a version starting exactly at the event's time applies
     (the newer version wins a boundary). Events without such a version, or
     with a NULL key, get NULL values; every event is kept exactly once.
+    Events and versions are unioned and the last version is carried forward
+    along each key's time sequence, so no event is paired with every version.
     """
     keys, values = list(keys), list(values)
     event_cols = events.columns
@@ -77,23 +101,24 @@ def asof_lookup(
     unkeyed = events.where(~has_key)
 
     version_rank = 0 if inclusive else 2
+    version_type = versions.select(F.struct(*values)).schema[0].dataType
     left = keyed.select(
         *keys,
         F.col(event_ts).alias("_t"),
         F.lit(1).alias("_side"),
         F.struct(*event_cols).alias("_event"),
-        F.lit(None).cast(versions.select(F.struct(*values)).schema[0].dataType).alias("_version"),
+        F.lit(None).cast(version_type).alias("_version"),
     )
-    right = versions.select(
+    right = versions.where(F.col(version_ts).isNotNull()).select(
         *keys,
         F.col(version_ts).alias("_t"),
         F.lit(version_rank).alias("_side"),
         F.lit(None).cast(left.schema["_event"].dataType).alias("_event"),
         F.struct(*values).alias("_version"),
     )
-    running = Window.partitionBy(*keys).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    merged = left.unionByName(right).withColumn("_current", F.last("_version", ignorenulls=True).over(running))
-    found = merged.where(F.col("_side") == 1).select(
+    merged = left.unionByName(right).withColumn("_bucket", time_bucket("_t", bucket_unit))
+    filled = fill_from_neighbours(merged, keys, ["_t", "_side"], "_bucket", "_version", "_current", "forward")
+    found = filled.where(F.col("_side") == 1).select(
         *[F.col("_event")[c].alias(c) for c in event_cols],
         *[F.col("_current")[v].alias(v) for v in values],
     )

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` (default
+    ``df`` itself): pass the raw input a derived table cannot outgrow (such as
+    a change log for the versions built from it), so the proof is a cheap
+    scan instead of running the derivation. A larger side is returned
     unmarked, so the planner falls back to a shuffled join (and adaptive
     execution may still broadcast it once its real size is known).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    proof = df if bounded_by is None else bounded_by
+    if proof.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

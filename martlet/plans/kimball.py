@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.dedupe import filled_count, latest_per_key
-from martlet.operators.history import collapse_versions
+from martlet.operators.history import collapse_versions, version_starts
 from martlet.sources.sinks import write_parquet
 from martlet.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def dim_user_history(player_changes: DataFrame) -> DataFrame:
     return collapse_versions(player_changes, ["user_id"], "changed_at", "seq", USER_ATTRS)
 
 
+def user_version_starts(player_changes: DataFrame) -> DataFrame:
+    """Start of every player version (what as-of lookups of player state need)."""
+    return version_starts(player_changes, ["user_id"], "changed_at", "seq", USER_ATTRS)
+
+
 def dim_user_current(player_changes: DataFrame) -> DataFrame:
     """Current players: the row with the latest (changed_at, seq) per player."""
     return latest_per_key(player_changes, ["user_id"], ["changed_at", "seq"], USER_ATTRS)

@@ -18,7 +18,7 @@ from martlet.operators.joins import broadcast_if_bounded
 from martlet.plans.kimball import (
     GameTables,
     dim_item_history,
-    dim_user_history,
+    user_version_starts,
     fact_game_session,
     fact_payment,
     unique_purchases,
@@ -27,13 +27,13 @@ from martlet.plans.kimball import (
 
 def item_version_at(events: DataFrame, item_changes: DataFrame, ts: str, values: list[str]) -> DataFrame:
     """Add the item attributes ``values`` valid at ``ts`` (NULL for unknown items or before the first version)."""
-    versions = broadcast_if_bounded(dim_item_history(item_changes))
+    versions = broadcast_if_bounded(dim_item_history(item_changes), bounded_by=item_changes)
     return asof_range_join(events, versions, ["item_id"], ts, values)
 
 
 def user_state_at(events: DataFrame, player_changes: DataFrame, ts: str, values: list[str]) -> DataFrame:
     """Add the player attributes ``values`` of the dim_user_history version valid at ``ts``."""
-    return asof_lookup(events, dim_user_history(player_changes), ["user_id"], ts, "valid_from_dttm", values)
+    return asof_lookup(events, user_version_starts(player_changes), ["user_id"], ts, "valid_from_dttm", values)
 
 
 def _target_met(target: Column, condition: Column) -> Column:
@@ -41,12 +41,15 @@ def _target_met(target: Column, condition: Column) -> Column:
     return target.isNull() | F.coalesce(condition, F.lit(False))
 
 
-def eligible_pairs(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
-                   player_changes: DataFrame) -> DataFrame:
-    """Each purchase joined to every promotion it qualifies for (all purchase columns kept)."""
+def purchases_in_context(purchases: DataFrame, item_changes: DataFrame, player_changes: DataFrame) -> DataFrame:
+    """Unique purchases with the item's group and prices and the player's state at purchase time."""
     base = unique_purchases(purchases)
-    with_group = item_version_at(base, item_changes, "purchase_date", ["group_id"])
-    with_user = user_state_at(with_group, player_changes, "purchase_date", ["country", "rank", "registration_date"])
+    with_item = item_version_at(base, item_changes, "purchase_date", ["group_id", "price_silver", "price_gold"])
+    return user_state_at(with_item, player_changes, "purchase_date", ["country", "rank", "registration_date"])
+
+
+def qualifying_offers(context: DataFrame, promos: DataFrame) -> DataFrame:
+    """Each purchase in context joined to every promotion it qualifies for (discount type ignored)."""
     offers = broadcast_if_bounded(promos.select(
         "promo_id", F.col("group_id").alias("_promo_group"), "start_date", "end_date", "discount", "discount_type",
         "target_country", "target_rank", "target_account_age",
@@ -60,7 +63,13 @@ def eligible_pairs(purchases: DataFrame, item_changes: DataFrame, promos: DataFr
         & _target_met(F.col("target_account_age"),
                       F.datediff(day, F.col("registration_date")) >= F.col("target_account_age"))
     )
-    return with_user.join(offers, cond)
+    return context.join(offers, cond)
+
+
+def eligible_pairs(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
+                   player_changes: DataFrame) -> DataFrame:
+    """Each purchase joined to every promotion it qualifies for (all purchase columns kept)."""
+    return qualifying_offers(purchases_in_context(purchases, item_changes, player_changes), promos)
 
 
 def promo_eligibility(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
@@ -81,17 +90,20 @@ def price_purchase(purchases: DataFrame, item_changes: DataFrame, promos: DataFr
     The promotion must qualify and discount the purchase's currency (or both);
     the largest discount wins, then the smallest promo_id. The total is
     amount * unit_price * (100 - discount) / 100 in exact decimals, rounded to
-    cents half away from zero.
+    cents half away from zero. The promotion choice is aggregated per
+    purchase and joined back to the priced purchases.
     """
-    base = unique_purchases(purchases)
-    priced = item_version_at(base, item_changes, "purchase_date", ["price_silver", "price_gold"])
-    priced = priced.select(
+    context = purchases_in_context(purchases, item_changes, player_changes)
+    # Prices need only the (broadcast) item lookup, not the player state.
+    with_prices = item_version_at(unique_purchases(purchases), item_changes, "purchase_date",
+                                  ["price_silver", "price_gold"])
+    priced = with_prices.select(
         "purchase_id", "amount",
         F.when(F.col("purchase_type") == "silver", F.col("price_silver"))
         .when(F.col("purchase_type") == "gold", F.col("price_gold"))
         .alias("unit_price"),
     )
-    pairs = eligible_pairs(purchases, item_changes, promos, player_changes).where(
+    pairs = qualifying_offers(context, promos).where(
         (F.col("discount_type") == F.col("purchase_type")) | (F.col("discount_type") == "both")
     )
     best = pairs.groupBy(F.col("purchase_id").alias("_pid")).agg(

@@ -120,9 +120,10 @@ def link_purchase_content(t: GameTables) -> DataFrame:
     base = unique_purchases(t.purchases).select("purchase_id", "user_id", "item_id", "purchase_date")
     with_email = email_at(base, t.player_changes, "purchase_date")
     with_item = item_version_at(with_email, t.item_changes, "purchase_date", ["name"])
-    first_names = broadcast_if_bounded(earliest_per_key(dim_item_history(t.item_changes), ["item_id"], [VALID_FROM],
-                                                        ["name"]).select(F.col("item_id").alias("_iid"),
-                                                                         F.col("name").alias("_first_name")))
+    first_names = broadcast_if_bounded(
+        earliest_per_key(dim_item_history(t.item_changes), ["item_id"], [VALID_FROM], ["name"]).select(
+            F.col("item_id").alias("_iid"), F.col("name").alias("_first_name")),
+        bounded_by=t.item_changes)
     with_item = with_item.join(first_names, F.col("item_id") == F.col("_iid"), "left")
     promo = price_purchase(t.purchases, t.item_changes, t.promos, t.player_changes).select(
         F.col("purchase_id").alias("_pid"), "promo_id")
