@@ -29,8 +29,8 @@ def fill_from_neighbours(
     keys: Sequence[str],
     order: Sequence[str],
     bucket: str,
-    value: str,
-    out: str,
+    value: str | Sequence[str],
+    out: str | Sequence[str],
     direction: str = "forward",
     inclusive: bool = True,
 ) -> DataFrame:
@@ -40,29 +40,68 @@ def fill_from_neighbours(
     row (and the row itself if ``inclusive``); ``backward`` takes the first
     non-NULL value among rows ordered after it. Rows are ordered by
     ``bucket`` then ``order``, where ``bucket`` must not decrease along
-    ``order`` (such as a truncated timestamp).
+    ``order`` (such as a truncated timestamp). Several columns can be filled
+    at once (``value`` and ``out`` as lists): they share the windows and the
+    summary, so the input plan is referenced only twice however many columns
+    are filled.
     """
     keys, order = list(keys), list(order)
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     forward = direction == "forward"
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if forward:
-        local = F.last(value, ignorenulls=True).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-        edge = F.last(value, ignorenulls=True).over(whole_bucket)
+        near = in_bucket.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        pick = F.last
     else:
-        local = F.first(value, ignorenulls=True).over(
-            in_bucket.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing))
-        edge = F.first(value, ignorenulls=True).over(whole_bucket)
-    # Both windows share one partitioning and ordering, so Spark evaluates them in
+        near = in_bucket.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
+        pick = F.first
+    # All windows share one partitioning and ordering, so Spark evaluates them in
     # one pass; the per-bucket summary is then aggregated without another shuffle.
-    with_local = df.withColumn("_local", local).withColumn("_edge", edge)
-    buckets = with_local.groupBy(*keys, bucket).agg(F.first("_edge", ignorenulls=True).alias("_edge"))
+    # Each step is a single select: every DataFrame call re-analyses the plan.
+    n = len(values)
+    with_local = df.select(
+        "*",
+        *[pick(v, ignorenulls=True).over(near).alias(f"_local{i}") for i, v in enumerate(values)],
+        *[pick(v, ignorenulls=True).over(whole_bucket).alias(f"_edge{i}") for i, v in enumerate(values)],
+    )
+    buckets = with_local.groupBy(*keys, bucket).agg(
+        *[F.first(f"_edge{i}", ignorenulls=True).alias(f"_edge{i}") for i in range(n)])
     across = Window.partitionBy(*keys).orderBy(bucket)
-    if forward:
-        carried = F.last("_edge", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    else:
-        carried = F.first("_edge", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing))
-    edges = buckets.select(*keys, bucket, carried.alias("_carried"))
-    joined = with_local.drop("_edge").join(edges, [*keys, bucket], "left")
-    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_local", "_carried")
+    beyond = (across.rowsBetween(Window.unboundedPreceding, -1) if forward
+              else across.rowsBetween(1, Window.unboundedFollowing))
+    edges = buckets.select(*keys, bucket,
+                           *[pick(f"_edge{i}", ignorenulls=True).over(beyond).alias(f"_carried{i}") for i in range(n)])
+    joined = with_local.join(edges, [*keys, bucket], "left")
+    return joined.select(
+        *df.columns, *[F.coalesce(f"_local{i}", f"_carried{i}").alias(o) for i, o in enumerate(outs)])
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+                  value: str | Sequence[str], out: str | Sequence[str]) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Within a bucket the sum runs over a window; the totals of earlier buckets
+    come from a per-(key, bucket) summary summed over the key's buckets.
+    Several columns can be summed at once (lists), sharing windows and summary.
+    """
+    keys, order = list(keys), list(order)
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = len(values)
+    staged = df.select(
+        "*",
+        *[F.sum(v).over(upto).alias(f"_local{i}") for i, v in enumerate(values)],
+        *[F.sum(v).over(whole_bucket).alias(f"_total{i}") for i, v in enumerate(values)],
+    )
+    totals = staged.groupBy(*keys, bucket).agg(*[F.first(f"_total{i}").alias(f"_total{i}") for i in range(n)])
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*keys, bucket, *[F.sum(f"_total{i}").over(earlier).alias(f"_prior{i}") for i in range(n)])
+    joined = staged.join(prior, [*keys, bucket], "left")
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_local{i}") + F.coalesce(F.col(f"_prior{i}"), F.lit(0))).alias(o) for i, o in enumerate(outs)])

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.keys import hash_key
 from martlet.operators.dedupe import earliest_per_key, latest_per_key
-from martlet.operators.history import VALID_FROM, VALID_TO, asof_lookup, collapse_versions
+from martlet.operators.history import VALID_FROM, VALID_TO, asof_lookup, collapse_versions, version_starts
 from martlet.operators.joins import broadcast_if_bounded
+from martlet.operators.sequence import fill_from_neighbours, running_total, time_bucket
 from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment, unique_purchases
 from martlet.plans.rules import item_version_at, price_purchase
 from martlet.sources.sinks import write_parquet
@@ -143,6 +144,12 @@ def link_game_session_content(t: GameTables) -> DataFrame:
 
 # --------------------------------------------------------------------------- satellites
 
+def _email_version_starts(player_changes: DataFrame, attrs: list[str]) -> DataFrame:
+    """Start and attributes of each version per email (no end): what the PIT table needs."""
+    starts = version_starts(player_changes.where(F.col("email").isNotNull()), ["email"], "changed_at", "seq", attrs)
+    return starts.select("email", VALID_FROM, *attrs)
+
+
 def _email_versions(player_changes: DataFrame, attrs: list[str]) -> DataFrame:
     versions = collapse_versions(player_changes.where(F.col("email").isNotNull()), ["email"], "changed_at", "seq",
                                  attrs)
@@ -186,32 +193,37 @@ def sat_promo_info_content(promos: DataFrame) -> DataFrame:
     return latest_per_key(promos, ["name", "start_date"], ["promo_id"], PROMO_INFO_ATTRS)
 
 
-def _micros_since_epoch(ts: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
-
-
-YEAR_MICROS = 365 * 86_400 * 1_000_000
-
+def prediction_points(t: GameTables) -> DataFrame:
+    """Per email and payment instant: lifetime and trailing-365-day gold bought (no period end).
 
-def sat_user_prediction_content(t: GameTables) -> DataFrame:
-    """Observed lifetime and trailing-365-day gold per email, one version per payment instant.
-
-    Payments are summed per (email, instant) first; running and range-framed
-    window sums then give ltv and ltv_year.
+    Payments are summed per (email, instant) first. Each instant adds its gold
+    to both totals and, as an expiry event 365 days later, takes it out of the
+    trailing-year total again; one running total over these events (expiries
+    ordered first at equal times, so a payment exactly 365 days back is out)
+    gives both measures without a range window over a busy email's history.
     """
     pay = fact_payment(t.payments).select("user_id", "payment_date", "gold_amount")
     known = pay.join(t.player_changes.select("user_id").distinct(), "user_id", "left_semi")
     with_email = email_at(known, t.player_changes, "payment_date")
     per_instant = with_email.groupBy("email", "payment_date").agg(F.sum("gold_amount").alias("gold"))
-    ordered = Window.partitionBy("email").orderBy("payment_date")
-    by_micros = Window.partitionBy("email").orderBy(_micros_since_epoch("payment_date"))
-    return per_instant.select(
-        "email",
-        F.col("payment_date").alias(VALID_FROM),
-        F.lead("payment_date").over(ordered).alias(VALID_TO),
-        F.sum("gold").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("ltv"),
-        F.sum("gold").over(by_micros.rangeBetween(-(YEAR_MICROS - 1), 0)).alias("ltv_year"),
-    )
+    paid = per_instant.select("email", F.col("payment_date").alias("_t"), F.lit(1).alias("_kind"),
+                              F.col("gold").alias("_plus"), F.col("gold").alias("_signed"))
+    expired = per_instant.select("email", (F.col("payment_date") + F.expr("INTERVAL 365 DAYS")).alias("_t"),
+                                 F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_plus"),
+                                 (-F.col("gold")).alias("_signed"))
+    events = paid.unionByName(expired).withColumn("_bucket", time_bucket("_t"))
+    totals = running_total(events, ["email"], ["_t", "_kind"], "_bucket", ["_plus", "_signed"], ["ltv", "ltv_year"])
+    return totals.where(F.col("_kind") == 1).select(
+        "email", F.col("_t").alias(VALID_FROM), F.col("ltv").cast("bigint").alias("ltv"),
+        F.col("ltv_year").cast("bigint").alias("ltv_year"))
+
+
+def sat_user_prediction_content(t: GameTables) -> DataFrame:
+    """Observed lifetime and trailing-year gold per email, versioned at each payment instant."""
+    points = prediction_points(t).withColumn("_bucket", time_bucket(VALID_FROM))
+    closed = fill_from_neighbours(points, ["email"], [VALID_FROM], "_bucket", VALID_FROM, VALID_TO, "backward",
+                                  inclusive=False)
+    return closed.select("email", VALID_FROM, VALID_TO, "ltv", "ltv_year")
 
 
 # --------------------------------------------------------------------------- point in time
@@ -220,7 +232,11 @@ PIT_SATELLITES = ["sat_user_info", "sat_user_progress", "sat_user_balance", "sat
 
 
 def pit_user_content(satellites: dict[str, DataFrame]) -> DataFrame:
-    """Per email and instant (any satellite's version start), the version in force in each satellite."""
+    """Per email and instant (any satellite's version start), the version in force in each satellite.
+
+    Only the satellites' ``email`` and ``valid_from_dttm`` are used, so version
+    starts (``user_satellite_starts``) suffice.
+    """
     starts = None
     for name in PIT_SATELLITES:
         s = satellites[name].select("email", F.col(VALID_FROM).alias("instant"),
@@ -229,17 +245,31 @@ def pit_user_content(satellites: dict[str, DataFrame]) -> DataFrame:
                                       for n in PIT_SATELLITES])
         starts = s if starts is None else starts.unionByName(s)
     per_instant = starts.groupBy("email", "instant").agg(
-        *[F.max(f"{n}_dttm").alias(f"{n}_dttm") for n in PIT_SATELLITES])
-    ordered = Window.partitionBy("email").orderBy("instant")
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    return per_instant.select(
+        *[F.max(f"{n}_dttm").alias(f"{n}_dttm") for n in PIT_SATELLITES]).withColumn("_bucket",
+                                                                                   time_bucket("instant"))
+    # The version in force in each satellite: its latest start at or before the instant.
+    filled = fill_from_neighbours(per_instant, ["email"], ["instant"], "_bucket",
+                                  [f"{n}_dttm" for n in PIT_SATELLITES], [f"_{n}" for n in PIT_SATELLITES], "forward")
+    closed = fill_from_neighbours(filled, ["email"], ["instant"], "_bucket", "instant", VALID_TO, "backward",
+                                  inclusive=False)
+    return closed.select(
         "email",
         F.col("instant").alias(VALID_FROM),
-        F.lead("instant").over(ordered).alias(VALID_TO),
-        *[F.last(f"{n}_dttm", ignorenulls=True).over(running).alias(f"{n}_dttm") for n in PIT_SATELLITES],
+        VALID_TO,
+        *[F.col(f"_{n}").alias(f"{n}_dttm") for n in PIT_SATELLITES],
     )
 
 
+def user_satellite_starts(t: GameTables) -> dict[str, DataFrame]:
+    """Version starts (with attributes) of the four player satellites, without period ends."""
+    return {
+        "sat_user_info": _email_version_starts(t.player_changes, USER_INFO_ATTRS),
+        "sat_user_progress": _email_version_starts(t.player_changes, USER_PROGRESS_ATTRS),
+        "sat_user_balance": _email_version_starts(t.player_changes, USER_BALANCE_ATTRS),
+        "sat_user_prediction": prediction_points(t),
+    }
+
+
 def user_satellites(t: GameTables) -> dict[str, DataFrame]:
     return {
         "sat_user_info": sat_user_info_content(t.player_changes),
@@ -319,7 +349,7 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str) -> dict[
     tables["sat_purchase_info"] = sat_purchase_info_content(t).select(hash_key("purchase_id").alias("purchase_hk"), "*")
     tables["sat_promo_info"] = sat_promo_info_content(t.promos).select(
         hash_key("name", "start_date").alias("promo_hk"), "*")
-    tables["pit_user"] = pit_user_content(sats).select(hash_key("email").alias("user_hk"), "*")
+    tables["pit_user"] = pit_user_content(user_satellite_starts(t)).select(hash_key("email").alias("user_hk"), "*")
     stamp = F.lit(load_dttm).cast("timestamp_ntz")
     return {n: df.withColumn("load_dttm", stamp).withColumn("source_id", F.lit(source_id)) for n, df in tables.items()}
 
@@ -444,12 +474,12 @@ def sat_user_prediction_from_folder(spark: SparkSession, folder: str) -> DataFra
 
 
 def pit_user_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return pit_user_content(user_satellites(GameTables(spark, folder)))
+    return pit_user_content(user_satellite_starts(GameTables(spark, folder)))
 
 
 def user_vault_snapshot_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    sats = user_satellites(GameTables(spark, folder))
-    return user_vault_snapshot(sats, pit_user_content(sats))
+    starts = user_satellite_starts(GameTables(spark, folder))
+    return user_vault_snapshot(starts, pit_user_content(starts))
 
 
 def vault_load_from_folder(spark: SparkSession, folder: str) -> DataFrame:
