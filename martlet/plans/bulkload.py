@@ -107,6 +107,15 @@ def load_line_violations_from_folder(spark: SparkSession, folder: str) -> DataFr
     return line_violations(read_table(spark, folder, "copy_lines"))
 
 
+def run_load_line_violations(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> None:
+    """Quarantine every broken load line, apart from the tables, with the rules it breaks."""
+    from martlet.sources.sinks import write_parquet
+
+    broken = line_violations(lines).groupBy("load_id", "file_name", "line_no").agg(
+        F.sort_array(F.collect_set("rule")).alias("rules"))
+    write_parquet(lines.join(broken, ["load_id", "file_name", "line_no"]), quarantine_path)
+
+
 def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     """Rows of one table from its (valid) lines, typed; char columns padded to their length."""
     specs = TABLE_SPECS[table]

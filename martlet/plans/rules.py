@@ -238,6 +238,13 @@ def integrity_audit(t: GameTables) -> DataFrame:
     return result
 
 
+def run_integrity_audit(spark: SparkSession, folder: str, audit_path: str) -> None:
+    """Write the violation counts as an audit table."""
+    from martlet.sources.sinks import write_parquet
+
+    write_parquet(integrity_audit(GameTables(spark, folder)), audit_path)
+
+
 def integrity_audit_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return integrity_audit(GameTables(spark, folder))
 

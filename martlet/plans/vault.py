@@ -23,7 +23,7 @@ from martlet.operators.joins import broadcast_if_bounded
 from martlet.operators.sequence import fill_from_neighbours, running_total, time_bucket
 from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment, unique_purchases
 from martlet.plans.rules import item_version_at, price_purchase
-from martlet.sources.sinks import write_parquet
+from martlet.sources.sinks import write_append_only
 
 # Hub key of the placeholder promotion linked to purchases without one.
 NO_PROMO_KEY = "0" * 64
@@ -387,18 +387,8 @@ def run_vault_load(spark: SparkSession, t: GameTables, previous: str | None, tar
     """
     from martlet.plans.kimball import row_counts
 
-    fresh = vault_tables(t, load_dttm, source_id)
-    for name, df in fresh.items():
-        keys = VAULT_TABLE_KEYS[name]
-        if previous is None:
-            result = df
-        else:
-            stored = spark.read.parquet(f"{previous}/{name}")
-            content = [c for c in df.columns if c not in ("load_dttm", "source_id")]
-            unchanged = stored.join(df.select(*content), content, "left_semi")
-            result = unchanged.unionByName(df.join(unchanged.select(*keys), keys, "left_anti"))
-        write_parquet(result, f"{target}/{name}")
-    return row_counts({name: spark.read.parquet(f"{target}/{name}") for name in fresh})
+    written = write_append_only(spark, vault_tables(t, load_dttm, source_id), VAULT_TABLE_KEYS, previous, target)
+    return row_counts(written)
 
 
 # --------------------------------------------------------------------------- folder forms

@@ -69,3 +69,23 @@ def test_models_agree_on_a_player_when_loaded_as_changed(spark, sf001):
     got = snap.join(mine.select("email"), "email", "left_semi").select("email", *cols)
     assert expected.count() > 0
     assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+
+
+def test_anchor_reload_adds_nothing(spark, sf001, scratch):
+    t = GameTables(spark, sf001)
+    first = counts(anchor.run_anchor_load(spark, t, None, f"{scratch}/a1", dt.datetime(2025, 1, 1), "full"))
+    assert len(first) == 28
+    second = counts(anchor.run_anchor_load(spark, t, f"{scratch}/a1", f"{scratch}/a2", dt.datetime(2025, 2, 1), "again"))
+    assert first == second
+    assert [r[0] for r in spark.read.parquet(f"{scratch}/a2/a_user").select("source_id").distinct().collect()] == ["full"]
+
+
+def test_audit_and_quarantine_tables_are_written(spark, sf001, scratch):
+    from martlet.plans import bulkload, rules
+
+    rules.run_integrity_audit(spark, sf001, f"{scratch}/audit")
+    assert spark.read.parquet(f"{scratch}/audit").count() == 16
+    lines = spark.read.parquet(f"{sf001}/copy_lines.parquet")
+    bulkload.run_load_line_violations(spark, lines, f"{scratch}/quarantine")
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantined.count() == bulkload.line_violations(lines).select("load_id", "file_name", "line_no").distinct().count()

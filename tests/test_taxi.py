@@ -87,3 +87,15 @@ def test_taxi_marts_match_sql(spark, sf001, same_as_sql):
     same_as_sql(taxi.daily_trips_from_folder(spark, sf001), taxi.DAILY_TRIPS_SQL, sf001)
     same_as_sql(taxi.daily_trips_labelled_from_folder(spark, sf001), taxi.DAILY_TRIPS_LABELLED_SQL, sf001)
     same_as_sql(taxi.trip_line_rejects_from_folder(spark, sf001), taxi.TRIP_LINE_REJECTS_SQL, sf001)
+
+
+def test_typed_load_and_tip_report_from_files(spark, scratch):
+    body = [line(tip="2.675"), line(payment="2", tip="1.00"), line(pickup="2020-2-1 0:0:0", tip="0.10")]
+    with open(f"{scratch}/yellow_tripdata_2020-01.csv", "w") as f:
+        f.write("\n".join([HEADER] + body) + "\n")
+    taxi.run_trips_csv_load(spark, scratch + "/yellow_tripdata_2020-01.csv", f"{scratch}/trips")
+    stored = spark.read.parquet(f"{scratch}/trips")
+    assert stored.count() == 3 and "pickup_month" in stored.columns
+    taxi.run_monthly_tips(spark, scratch + "/yellow_tripdata_2020-01.csv", f"{scratch}/report")
+    report = sorted(tuple(r) for r in spark.read.csv(f"{scratch}/report").collect())
+    assert report == [("2020-01", "Cash", "1.000"), ("2020-01", "Credit card", "2.670"), ("2020-02", "Credit card", "0.100")]
