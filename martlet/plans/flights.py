@@ -76,7 +76,9 @@ def airport_delays(flights: DataFrame, threshold: float = 1000) -> DataFrame:
         F.avg("DEPARTURE_DELAY").alias("avg_delay"),
         F.min("DEPARTURE_DELAY").alias("min_delay"),
         F.max("DEPARTURE_DELAY").alias("max_delay"),
-        safe_corr(F.col("DEPARTURE_DELAY"), F.col("DAY_OF_WEEK").cast("double")).alias("corr_delay2day_of_week"),
+        # Rounded to 12 decimals: engines sum in different orders and disagree in the last bits.
+        F.round(safe_corr(F.col("DEPARTURE_DELAY"), F.col("DAY_OF_WEEK").cast("double")), 12)
+        .alias("corr_delay2day_of_week"),
     )
     return stats.where(F.col("max_delay") >= F.lit(threshold))
 
@@ -88,10 +90,10 @@ def airport_delays_from_folder(spark: SparkSession, folder: str, threshold: floa
 AIRPORT_DELAYS_SQL = """
 SELECT ORIGIN_AIRPORT, avg(DEPARTURE_DELAY) AS avg_delay, min(DEPARTURE_DELAY) AS min_delay,
        max(DEPARTURE_DELAY) AS max_delay,
-       CASE WHEN regr_sxx(DEPARTURE_DELAY, DAY_OF_WEEK) * regr_syy(DEPARTURE_DELAY, DAY_OF_WEEK) > 0
-            THEN regr_sxy(DEPARTURE_DELAY, DAY_OF_WEEK)
-                 / sqrt(regr_sxx(DEPARTURE_DELAY, DAY_OF_WEEK) * regr_syy(DEPARTURE_DELAY, DAY_OF_WEEK))
-       END AS corr_delay2day_of_week
+       round(CASE WHEN regr_sxx(DEPARTURE_DELAY, DAY_OF_WEEK) * regr_syy(DEPARTURE_DELAY, DAY_OF_WEEK) > 0
+                  THEN regr_sxy(DEPARTURE_DELAY, DAY_OF_WEEK)
+                       / sqrt(regr_sxx(DEPARTURE_DELAY, DAY_OF_WEEK) * regr_syy(DEPARTURE_DELAY, DAY_OF_WEEK))
+             END, 12) AS corr_delay2day_of_week
 FROM flights GROUP BY ORIGIN_AIRPORT HAVING max(DEPARTURE_DELAY) >= 1000
 """
 
