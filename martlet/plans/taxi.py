@@ -51,6 +51,21 @@ def run_trips_csv_load(spark: SparkSession, csv_path: str, result_path: str) ->
 # --------------------------------------------------------------------------- daily mart
 
 DAILY_KEYS = ["dt", "vendor_id", "payment_type", "ratecode_id"]
+# Money is summed as decimals: exact, so the result does not depend on the order in
+# which partial sums from different tasks (or stream batches) are combined.
+MONEY = "decimal(38,6)"
+
+
+def exact_sum(col: str) -> Column:
+    return F.sum(F.col(col).try_cast(MONEY))
+
+
+def daily_measures(amount_sum: str, tip_sum: str, tip_count: str) -> list[Column]:
+    """sum_amount and avg_tips (as doubles) from exact sums and the tip count."""
+    return [
+        F.col(amount_sum).cast("double").alias("sum_amount"),
+        F.try_divide(F.col(tip_sum).cast("double"), F.col(tip_count).cast("double")).alias("avg_tips"),
+    ]
 
 
 def daily_trips(trips: DataFrame) -> DataFrame:
@@ -64,8 +79,10 @@ def daily_trips(trips: DataFrame) -> DataFrame:
         .groupBy(
             F.to_date("tpep_pickup_datetime").alias("dt"), "vendor_id", "payment_type", "ratecode_id"
         )
-        .agg(F.sum("total_amount").alias("sum_amount"), F.avg("tip_amount").alias("avg_tips"))
+        .agg(exact_sum("total_amount").alias("_amount"), exact_sum("tip_amount").alias("_tips"),
+             F.count("tip_amount").alias("_tip_count"))
     )
+    daily = daily.select(*DAILY_KEYS, *daily_measures("_amount", "_tips", "_tip_count"))
     return daily.orderBy(F.col("dt").desc_nulls_last(), F.col("vendor_id").asc_nulls_first())
 
 
@@ -135,7 +152,8 @@ TYPED_TRIPS_SQL = _typed_trips_sql()
 DAILY_TRIPS_SQL = f"""
 WITH trips AS ({TYPED_TRIPS_SQL})
 SELECT CAST(tpep_pickup_datetime AS DATE) AS dt, vendor_id, payment_type, ratecode_id,
-       sum(total_amount) AS sum_amount, avg(tip_amount) AS avg_tips
+       CAST(sum(TRY_CAST(total_amount AS DECIMAL(38,6))) AS DOUBLE) AS sum_amount,
+       CAST(sum(TRY_CAST(tip_amount AS DECIMAL(38,6))) AS DOUBLE) / count(tip_amount) AS avg_tips
 FROM trips WHERE vendor_id IS NOT NULL
 GROUP BY ALL
 """

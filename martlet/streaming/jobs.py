@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlet.operators.dedupe import filled_count
 from martlet.plans.kimball import USER_ATTRS, dim_user_history, minutes_between
+from martlet.plans.taxi import daily_measures, exact_sum
 from martlet.sources.trips import TRIP_COLUMNS, typed_trip_columns
 from martlet.streaming.upserts import current_groups, current_rows, read_batches, write_batch
 
@@ -49,8 +50,9 @@ def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, o
                            max_files_per_trigger: int = 1, trigger: dict | None = None) -> None:
     """Maintain the daily trip mart from CSV files arriving in ``csv_dir``.
 
-    Partial sums (revenue, tip sum and tip count) per day and codes are kept
-    in Spark's streaming state; every micro-batch writes the groups it
+    Exact partial sums (revenue, tip sum as decimals, and tip count) per day
+    and codes are kept in Spark's streaming state, so batches combine without
+    rounding drift; every micro-batch writes the groups it
     changed. A trip in a later month's file updates its own pickup day.
     """
     text_schema = ", ".join(f"_c{i} string" for i in range(len(TRIP_COLUMNS)))
@@ -60,8 +62,8 @@ def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, o
     sums = trips.where(F.col("vendor_id").isNotNull()).groupBy(
         F.to_date("tpep_pickup_datetime").alias("dt"), "vendor_id", "payment_type", "ratecode_id"
     ).agg(
-        F.sum("total_amount").alias("sum_amount"),
-        F.sum("tip_amount").alias("tip_sum"),
+        exact_sum("total_amount").alias("amount_sum"),
+        exact_sum("tip_amount").alias("tip_sum"),
         F.count("tip_amount").alias("tip_count"),
     )
     _run(sums.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, output, b)),
@@ -70,8 +72,8 @@ def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, o
 
 def read_trips_daily(spark: SparkSession, output: str) -> DataFrame:
     rows = current_rows(spark, output, ["dt", "vendor_id", "payment_type", "ratecode_id"])
-    return rows.select("dt", "vendor_id", "payment_type", "ratecode_id", "sum_amount",
-                       F.try_divide(F.col("tip_sum"), F.col("tip_count").cast("double")).alias("avg_tips"))
+    return rows.select("dt", "vendor_id", "payment_type", "ratecode_id",
+                       *daily_measures("amount_sum", "tip_sum", "tip_count"))
 
 
 # --------------------------------------------------------------------------- session fact
