@@ -369,9 +369,47 @@ VAULT_TABLE_KEYS = {
 
 
 def vault_load_counts(t: GameTables) -> DataFrame:
-    from martlet.plans.kimball import row_counts
+    """Row count of each of the 23 tables the vault load writes, from their business content.
 
-    return row_counts(vault_tables(t, dt.datetime(2000, 1, 1), "counts"))
+    Hash keys and load stamps do not change counts, so they are left out; the
+    five reference hubs and the two group links are each counted with one
+    grouped aggregation. hub_promo includes its placeholder row.
+    """
+    spark = t.spark
+
+    def count(df: DataFrame, name: str, extra: int = 0) -> DataFrame:
+        return df.agg((F.count(F.lit(1)) + F.lit(extra)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+
+    starts = user_satellite_starts(t)
+    parts = [
+        count(hub_user_content(t.player_changes), "hub_user"),
+        count(hub_item_content(t.item_changes), "hub_item"),
+        count(hub_promo_content(t.promos), "hub_promo", extra=1),
+        reference_hubs_content(t.game_lookups, t.game_sessions).groupBy(F.col("hub").alias("table_name"))
+        .agg(F.count(F.lit(1)).alias("row_count")),
+        vault_links_content(t.item_changes, t.promos, t.game_lookups).groupBy(F.col("link").alias("table_name"))
+        .agg(F.count(F.lit(1)).alias("row_count")),
+        count(link_payment_content(t), "link_payment"),
+        count(link_purchase_content(t), "link_purchase"),
+        count(link_game_session_content(t), "link_game_session"),
+        count(starts["sat_user_info"], "sat_user_info"),
+        count(starts["sat_user_balance"], "sat_user_balance"),
+        count(starts["sat_user_progress"], "sat_user_progress"),
+        count(starts["sat_user_prediction"], "sat_user_prediction"),
+        count(sat_item_info_content(t.item_changes), "sat_item_info"),
+        count(sat_payment_info_content(t.payments), "sat_payment_info"),
+        count(sat_game_session_info_content(t.game_sessions), "sat_game_session_info"),
+        count(sat_purchase_info_content(t), "sat_purchase_info"),
+        count(sat_promo_info_content(t.promos), "sat_promo_info"),
+        count(pit_user_content(starts), "pit_user"),
+    ]
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.unionByName(part)
+    names = spark.createDataFrame([(n,) for n in VAULT_TABLE_KEYS], "table_name string")
+    return names.join(counted, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def run_vault_load(spark: SparkSession, t: GameTables, previous: str | None, target: str,
