@@ -90,7 +90,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, store: str) -> DataFrame:
 
     missing = (described.join(_stored_counts(spark, store), "content", "left_anti")
                .groupBy(F.col("content").alias("missing")).agg(F.min("doc_id").alias("one_id")))
-    texts = docs.join(missing, docs["doc_id"].eqNullSafe(missing["one_id"])).select("missing", docs["text"])
+    texts = docs.select("doc_id", "text").join(missing, F.col("doc_id").eqNullSafe(F.col("one_id")))
     counted = map_texts(texts, ["missing"], partial(_count, tokenizer, collapse), _STORED)
     # Of rows that share a doc_id, only those with the content looked for count.
     counted.where("content = row.missing").select("content", "n_tokens").write.mode("append").parquet(store)

@@ -8,6 +8,8 @@ so the model learns which sentences are to blame and can point at them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.words import ALPHANUMERIC, Words, hash_words, map_texts, mix
+from martlet.llm.words import ALPHANUMERIC, Words, blocks, hash_words, map_texts, mix, utf8
 
 #: Most labelled documents that training reads; they are chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 12_000
@@ -74,69 +76,93 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-z)), -np.expm1(-_sums(np.logaddexp(0, z), found.bounds))
 
 
-def fit(features: list[np.ndarray], lengths: list[np.ndarray], toxic: np.ndarray) -> Model:
+def _occurrences(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's distinct features, as documents and features."""
+    documents = np.broadcast_to(found.words.documents(), found.features.shape)
+    return np.divmod(np.unique(documents.astype(np.int64) << _BITS | found.features), 1 << _BITS)
+
+
+def choose_features(texts: DataFrame) -> np.ndarray:
+    """Features that are commoner in toxic documents than chance would have it (``texts``: toxic, text)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, (1 << _BITS) + 1), np.int64)  # documents by label; the last column counts them all
+        for block in blocks(batches, "text"):
+            toxic = block.column("toxic").to_numpy()
+            documents, features = _occurrences(sentences(utf8(block.column("text"))))
+            for label in (0, 1):
+                held[label] += np.bincount(features[toxic[documents] == label], minlength=held.shape[1])
+                held[label, -1] += (toxic == label).sum()
+        some = np.flatnonzero(held.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, *held[:, some])], ["feature", "other", "toxic"])
+
+    counts = (texts.select("toxic", "text").mapInArrow(count, "feature long, other long, toxic long")
+              .groupBy("feature").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
+    rows = np.array([tuple(r) for r in counts.where(f"toxic >= 3 or feature = {1 << _BITS}").collect()], np.int64)
+    feature, other, toxic = rows.reshape(-1, 3).T
+    every = feature == 1 << _BITS
+    rate = toxic[every].sum() / max(1, (toxic + other)[every].sum())
+    total = toxic + other
+    surprise = (toxic - rate * total) / np.sqrt(np.maximum(rate * (1 - rate) * total, 1e-9))
+    return np.sort(feature[(surprise > _SURPRISE) & ~every])
+
+
+def fit(chosen: np.ndarray, counts: np.ndarray, places: list[np.ndarray], toxic: np.ndarray) -> Model:
     """Fit the noisy-or of sentence scores to document labels.
 
-    ``features`` has a document's word features (a row for each kind), ``lengths`` the words of each of its sentences.
-    Only features that tell toxic from other documents beyond chance get a weight.
+    ``counts`` has each document's number of sentences; ``places`` where it has ``chosen`` features: a row of
+    sentence numbers and one of indexes into ``chosen``.
     """
-    size, kinds = 1 << _BITS, 2
-    sentence = np.repeat(np.arange(sum(map(len, lengths))), np.concatenate([np.zeros(0, np.int64), *lengths]))
-    document = np.repeat(np.arange(len(toxic)), [len(x) for x in lengths])
-    word_features = np.concatenate([np.zeros((kinds, 0), np.int32), *features], axis=1)
     if not toxic.any() or toxic.all():
-        return Model(np.zeros(size, np.float32), 20.0 if toxic.any() else -20.0)
-
-    pairs = np.unique(document[sentence].astype(np.int64) * size + word_features)
-    held, label = pairs % size, toxic[pairs // size].astype(bool)
-    with_toxic, with_other = np.bincount(held[label], minlength=size), np.bincount(held[~label], minlength=size)
-    total = with_toxic + with_other
-    rate = toxic.mean()
-    surprise = (with_toxic - rate * total) / np.sqrt(rate * (1 - rate) * np.maximum(total, 1))
-    chosen = (surprise > _SURPRISE) & (with_toxic >= 3)
-
-    kind, word = np.nonzero(chosen[word_features])
-    index = np.cumsum(chosen) - 1
-    column, row = index[word_features[kind, word]], sentence[word]
-    active, row = np.unique(row, return_inverse=True)  # all other sentences score the bias alone
-    owner = document[active]
-    quiet = np.bincount(document, minlength=len(toxic)) - np.bincount(owner, minlength=len(toxic))
-    point = np.append(np.zeros(int(chosen.sum())), -6.0)
+        return Model(np.zeros(1 << _BITS, np.float32), 20.0 if toxic.any() else -20.0)
+    owner = np.repeat(np.arange(len(toxic)), [p.shape[1] for p in places])
+    sentence, column = np.concatenate(places, axis=1)
+    active, row = np.unique((np.cumsum(counts) - counts)[owner] + sentence, return_inverse=True)
+    owner = np.searchsorted(np.cumsum(counts), active, "right")
+    quiet = counts - np.bincount(owner, minlength=len(toxic))  # sentences that score the bias alone
+    point = np.append(np.zeros(len(chosen)), -6.0)
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, _STEPS + 1):
         weights, bias = point[:-1], point[-1]
         z = np.clip(bias + np.bincount(row, weights[column], minlength=len(active)), -30, 30)
         none_toxic = np.bincount(owner, np.logaddexp(0, z), minlength=len(toxic)) + quiet * np.logaddexp(0, bias)
-        pull = np.where(toxic == 1, -1 / np.maximum(np.expm1(none_toxic), 1e-6), 1.0)  # of -log likelihood
+        pull = np.where(toxic == 1, -1 / np.maximum(np.expm1(np.minimum(none_toxic, 500)), 1e-6), 1.0)
         by_sentence = pull[owner] / (1 + np.exp(-z))
         gradient = np.append(np.bincount(column, by_sentence[row], minlength=len(weights)) + _DECAY * weights,
                              by_sentence.sum() + (pull * quiet).sum() / (1 + np.exp(-bias)))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         point = point - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(size, np.float32)
+    weights = np.zeros(1 << _BITS, np.float32)
     weights[chosen] = point[:-1]
     return Model(weights, float(point[-1]))
 
 
-def _describe(texts: list[bytes | None]) -> list[pa.Array]:
+def _find_places(chosen: np.ndarray, texts: list[bytes | None]) -> list[pa.Array]:
     found = sentences(texts)
-    features, lengths = [], []
-    for a, b in zip(found.bounds, found.bounds[1:], strict=False):
-        first = found.first[a : b + 1]
-        features.append(found.features[:, first[0] : first[-1]].tobytes())
-        lengths.append(np.diff(first).tobytes())
-    return [pa.array(features, pa.binary()), pa.array(lengths, pa.binary())]
+    index = np.full(1 << _BITS, -1, np.int32)
+    index[chosen] = np.arange(len(chosen))
+    sentence = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+    word, kind = np.nonzero(index[found.features.T] >= 0)
+    edges, places = np.searchsorted(word, found.words.bounds), []
+    for a, b, first in zip(edges, edges[1:], found.bounds, strict=False):
+        places.append(np.stack([sentence[word[a:b]] - first, index[found.features[kind[a:b], word[a:b]]]])
+                      .astype(np.int32).tobytes())
+    return [pa.array(np.diff(found.bounds)), pa.array(places, pa.binary())]
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
-    """Learn from at most ``most`` labelled documents (``labels``: doc_id, toxic); rows with a null are left out."""
-    chosen = (labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
+    """Learn from at most ``most`` labelled documents (``labels``: doc_id, toxic); rows with a null are left out.
+
+    Only the number of sentences and the places of telling words reach the driver, not the texts.
+    """
+    sample = (labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("long").alias("toxic"))
               .dropna().orderBy(F.xxhash64("label_id"), "label_id", "toxic").limit(most))
-    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["label_id"]).select("toxic", docs["text"])
-    rows = map_texts(texts, ["toxic"], _describe, "features binary, lengths binary").collect()
-    rows.sort(key=lambda r: (r.features, r.lengths))  # whatever order the tasks end in, the model is the same
-    return fit([np.frombuffer(r.features, np.int32).reshape(2, -1) for r in rows],
-               [np.frombuffer(r.lengths, np.int64) for r in rows], np.array([r.row.toxic for r in rows]))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"))
+    chosen = choose_features(texts)
+    rows = map_texts(texts, ["toxic"], partial(_find_places, chosen), "sentences long, places binary").collect()
+    rows.sort(key=lambda r: (r.sentences, r.row.toxic, r.places))  # the same model whatever order the tasks end in
+    return fit(chosen, np.array([r.sentences for r in rows], np.int64),
+               [np.frombuffer(r.places, np.int32).reshape(2, -1) for r in rows], np.array([r.row.toxic for r in rows]))
 
 
 def score_toxicity(docs: DataFrame, model: Model, carry: list[str] | None = None) -> DataFrame:
