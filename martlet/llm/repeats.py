@@ -91,7 +91,7 @@ def _name_seeds(window: int, ranges: int, key: tuple[pa.Scalar], docs: pa.Table)
     seeds = np.unique(Shard.read(docs, window).seeds)
     order, bounds = _by_range(seeds, ranges)
     held = np.flatnonzero(np.diff(bounds))
-    return pa.table({"range": held, "shard": [key[0].as_py()] * len(held),
+    return pa.table({"range": held, "shard": np.full(len(held), key[0].as_py()),
                      "hashes": pa.array([seeds[order[bounds[r] : bounds[r + 1]]].tobytes() for r in held], pa.binary())})
 
 
@@ -120,7 +120,7 @@ def _name_windows(window: int, ranges: int, key: tuple[pa.Scalar], docs: pa.Tabl
         hashes.append(shard.windows[at[own]].tobytes())
         first.append(ids[documents].tobytes())
         runs.append(counts.astype(np.int32).tobytes())
-    return pa.table({"range": held, "shard": [key[0].as_py()] * len(held), "hashes": pa.array(hashes, pa.binary()),
+    return pa.table({"range": held, "shard": np.full(len(held), key[0].as_py()), "hashes": pa.array(hashes, pa.binary()),
                      "documents": pa.array(first, pa.binary()), "runs": pa.array(runs, pa.binary())})
 
 
