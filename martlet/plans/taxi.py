@@ -191,12 +191,16 @@ def _line_checks(lines: DataFrame) -> DataFrame:
     )
 
 
+# From here on doubles are too far apart to hold cents.
+WHOLE_CENTS = 2.0**53 / 100
+
+
 def reject_reason() -> Column:
     return (
         F.when(F.col("short"), F.lit("short"))
         .when(F.col("pickup").isNull(), F.lit("bad_timestamp"))
         .when(~F.col("payment_ok"), F.lit("bad_payment"))
-        .when(F.col("tip").isNull() | F.isnan("tip"), F.lit("bad_tip"))
+        .when(F.col("tip").isNull() | F.isnan("tip") | (F.abs("tip") == float("inf")), F.lit("bad_tip"))
     )
 
 
@@ -211,14 +215,17 @@ def monthly_tips(lines: DataFrame, year: int = 2020) -> DataFrame:
     start = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     end = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     in_year = checked.where((F.col("pickup") >= start) & (F.col("pickup") < end))
+    huge = F.abs("tip") >= WHOLE_CENTS  # such a double has no cents to round
     per_month = in_year.groupBy(
         F.date_format("pickup", "yyyy-MM").alias("month"), F.col("payment_code").cast("int").alias("code")
-    ).agg(F.sum(scaled_round_half_even(F.col("tip"), 2)).alias("cents"), F.count("*").alias("trips"))
+    ).agg(F.sum(F.when(~huge, scaled_round_half_even(F.col("tip"), 2))).alias("cents"),
+          F.sum(F.when(huge, F.col("tip") * 100)).alias("huge_cents"), F.count("*").alias("trips"))
+    cents = F.coalesce(F.col("cents").cast("double"), F.lit(0.0)) + F.coalesce("huge_cents", F.lit(0.0))
     report = per_month.select(
         "month",
         "code",
         _lookup(PAYMENT_NAMES, F.col("code")).alias("payment_name"),
-        format_fixed(F.col("cents") / F.lit(100.0) / F.col("trips"), 3).alias("avg_tip"),
+        format_fixed(cents / F.lit(100.0) / F.col("trips"), 3).alias("avg_tip"),
     )
     return report.orderBy("month", "code").select("month", "payment_name", "avg_tip")
 

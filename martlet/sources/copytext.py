@@ -11,25 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Private-use characters stand in for escaped characters while splitting.
-_BACKSLASH = "\ue000"
-_PIPE = "\ue001"
+# A pipe and the field after it; a backslash takes the next character along.
+_FIELD = r"(?s)\|((?:[^|\\]++|\\.|\\$)*+)"
 
 
 def split_copy_fields(line: Column) -> Column:
     """Array of field values of one line, escapes resolved and ``\\N`` as NULL.
 
-    Escapes pair from the left: escaped backslashes are replaced first, then
-    escaped pipes, so every remaining pipe is a delimiter.
+    Escapes pair from the left, so a pipe after an escaped backslash is a delimiter.
     """
-    masked = F.regexp_replace(F.regexp_replace(line, r"\\\\", _BACKSLASH), r"\\\|", _PIPE)
-    raw = F.split(masked, r"\|", -1)
-    return F.transform(
-        raw,
-        lambda x: F.when(
-            x != F.lit("\\N"), F.replace(F.replace(x, F.lit(_PIPE), F.lit("|")), F.lit(_BACKSLASH), F.lit("\\"))
-        ),
-    )
+    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(raw, lambda x: F.when(x != F.lit("\\N"), F.regexp_replace(x, r"\\([\\|])", "$1")))
 
 
 def copy_fields(lines: DataFrame) -> DataFrame:
