@@ -156,15 +156,10 @@ def unique_purchases(purchases: DataFrame) -> DataFrame:
 def fact_purchase(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
                   player_changes: DataFrame) -> DataFrame:
     """One row per purchase with the applied promotion and the discounted total."""
-    from martlet.plans.rules import price_purchase
+    from martlet.plans.rules import priced_purchases
 
-    priced = price_purchase(purchases, item_changes, promos, player_changes).select(
-        F.col("purchase_id").alias("_pid"), "promo_id", "total_price"
-    )
-    base = unique_purchases(purchases)
-    joined = base.join(priced, base["purchase_id"] == priced["_pid"], "left")
-    return joined.select("purchase_id", "user_id", "item_id", "amount", "promo_id", "purchase_type",
-                         "total_price", "purchase_date")
+    return priced_purchases(purchases, item_changes, promos, player_changes).select(
+        "purchase_id", "user_id", "item_id", "amount", "promo_id", "purchase_type", "total_price", "purchase_date")
 
 
 # --------------------------------------------------------------------------- folder forms

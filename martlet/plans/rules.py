@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martlet.operators.history import asof_lookup, asof_range_join
 from martlet.operators.joins import broadcast_if_bounded
 from martlet.plans.kimball import (
+    PURCHASE_COLUMNS,
     GameTables,
     dim_item_history,
     user_version_starts,
@@ -41,6 +42,21 @@ def _target_met(target: Column, condition: Column) -> Column:
     return target.isNull() | F.coalesce(condition, F.lit(False))
 
 
+def _qualifies(offer: Column | None = None) -> Column:
+    """Whether a purchase in context meets a promotion of its group: columns, or the fields of ``offer``."""
+    def of(name: str) -> Column:
+        return F.col(name) if offer is None else offer[name]
+
+    day = F.to_date("purchase_date")
+    return (
+        (of("start_date") <= day) & (day <= of("end_date"))
+        & _target_met(of("target_country"), F.col("country") == of("target_country"))
+        & _target_met(of("target_rank"), F.col("rank") >= of("target_rank"))
+        & _target_met(of("target_account_age"),
+                      F.datediff(day, F.col("registration_date")) >= of("target_account_age"))
+    )
+
+
 def purchases_in_context(purchases: DataFrame, item_changes: DataFrame, player_changes: DataFrame) -> DataFrame:
     """Unique purchases with the item's group and prices and the player's state at purchase time."""
     base = unique_purchases(purchases)
@@ -54,16 +70,7 @@ def qualifying_offers(context: DataFrame, promos: DataFrame) -> DataFrame:
         "promo_id", F.col("group_id").alias("_promo_group"), "start_date", "end_date", "discount", "discount_type",
         "target_country", "target_rank", "target_account_age",
     ))
-    day = F.to_date("purchase_date")
-    cond = (
-        (F.col("group_id") == F.col("_promo_group"))
-        & (F.col("start_date") <= day) & (day <= F.col("end_date"))
-        & _target_met(F.col("target_country"), F.col("country") == F.col("target_country"))
-        & _target_met(F.col("target_rank"), F.col("rank") >= F.col("target_rank"))
-        & _target_met(F.col("target_account_age"),
-                      F.datediff(day, F.col("registration_date")) >= F.col("target_account_age"))
-    )
-    return context.join(offers, cond)
+    return context.join(offers, (F.col("group_id") == F.col("_promo_group")) & _qualifies())
 
 
 def eligible_pairs(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
@@ -83,42 +90,41 @@ def promo_eligibility_from_folder(spark: SparkSession, folder: str) -> DataFrame
     return promo_eligibility(t.purchases, t.item_changes, t.promos, t.player_changes)
 
 
-def price_purchase(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
-                   player_changes: DataFrame) -> DataFrame:
-    """Unit price at purchase time, best applicable promotion and exact discounted total.
+def priced_purchases(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
+                     player_changes: DataFrame) -> DataFrame:
+    """Every purchase once, with promo_id, unit_price and total_price beside its own columns.
 
     The promotion must qualify and discount the purchase's currency (or both);
     the largest discount wins, then the smallest promo_id. The total is
     amount * unit_price * (100 - discount) / 100 in exact decimals, rounded to
-    cents half away from zero. The promotion choice is aggregated per
-    purchase and joined back to the priced purchases.
+    cents half away from zero. The promotions of an item group travel as one
+    array, so the best one is picked in place: no purchase is multiplied by its
+    offers, aggregated again or joined back.
     """
     context = purchases_in_context(purchases, item_changes, player_changes)
-    # Prices need only the (broadcast) item lookup, not the player state.
-    with_prices = item_version_at(unique_purchases(purchases), item_changes, "purchase_date",
-                                  ["price_silver", "price_gold"])
-    priced = with_prices.select(
-        "purchase_id", "amount",
+    offers = broadcast_if_bounded(promos.groupBy(F.col("group_id").alias("_promo_group")).agg(F.collect_list(F.struct(
+        "promo_id", "start_date", "end_date", "discount", "discount_type", "target_country", "target_rank",
+        "target_account_age")).alias("_offers")), bounded_by=promos)
+    usable = F.filter("_offers", lambda offer: _qualifies(offer) & (
+        (offer["discount_type"] == F.col("purchase_type")) | (offer["discount_type"] == "both")))
+    best = F.array_max(F.transform(usable, lambda offer: F.struct(
+        offer["discount"].alias("discount"), (-offer["promo_id"]).alias("_rank"), offer["promo_id"].alias("promo_id"))))
+    chosen = context.join(offers, F.col("group_id") == F.col("_promo_group"), "left").select(
+        *PURCHASE_COLUMNS, best.alias("_best"),
         F.when(F.col("purchase_type") == "silver", F.col("price_silver"))
-        .when(F.col("purchase_type") == "gold", F.col("price_gold"))
-        .alias("unit_price"),
-    )
-    pairs = qualifying_offers(context, promos).where(
-        (F.col("discount_type") == F.col("purchase_type")) | (F.col("discount_type") == "both")
-    )
-    best = pairs.groupBy(F.col("purchase_id").alias("_pid")).agg(
-        F.max_by(F.struct("promo_id", "discount"), F.struct(F.col("discount"), -F.col("promo_id"))).alias("_best")
-    )
-    joined = priced.join(best, F.col("purchase_id") == F.col("_pid"), "left")
+        .when(F.col("purchase_type") == "gold", F.col("price_gold")).alias("unit_price"))
     discount = F.coalesce(F.col("_best.discount"), F.lit(0))
     exact = F.col("amount").cast("decimal(10,0)") * F.col("unit_price") * (F.lit(100) - discount).cast("decimal(10,0)")
     total = F.round(exact / F.lit(100).cast("decimal(3,0)"), 2).try_cast("decimal(15,2)")
-    return joined.select(
-        "purchase_id",
-        F.col("_best.promo_id").alias("promo_id"),
-        F.col("unit_price").cast("decimal(15,2)").alias("unit_price"),
-        total.alias("total_price"),
-    )
+    return chosen.select(*PURCHASE_COLUMNS, F.col("_best.promo_id").alias("promo_id"),
+                         F.col("unit_price").cast("decimal(15,2)").alias("unit_price"), total.alias("total_price"))
+
+
+def price_purchase(purchases: DataFrame, item_changes: DataFrame, promos: DataFrame,
+                   player_changes: DataFrame) -> DataFrame:
+    """Unit price at purchase time, best applicable promotion and exact discounted total of every purchase."""
+    return priced_purchases(purchases, item_changes, promos, player_changes).select(
+        "purchase_id", "promo_id", "unit_price", "total_price")
 
 
 def price_purchase_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,8 @@ from martlet.operators.dedupe import earliest_per_key, latest_per_key
 from martlet.operators.history import VALID_FROM, VALID_TO, asof_lookup, collapse_versions, version_starts
 from martlet.operators.joins import broadcast_if_bounded
 from martlet.operators.sequence import fill_from_neighbours, running_total, time_bucket
-from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment, unique_purchases
-from martlet.plans.rules import item_version_at, price_purchase
+from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment
+from martlet.plans.rules import item_version_at, priced_purchases
 from martlet.sources.sinks import write_append_only
 
 # Hub key of the placeholder promotion linked to purchases without one.
@@ -48,14 +48,17 @@ REFERENCE_HUBS = [
 
 def email_at(events: DataFrame, player_changes: DataFrame, ts: str, alias: str = "email") -> DataFrame:
     """Add the player's email at ``ts``: from the row with the greatest (changed_at, seq)
-    at or before it, else from the player's earliest row; NULL for unknown players."""
+    at or before it, else from the player's earliest row; NULL for unknown players.
+
+    The earliest row's email holds from the beginning of time, so one as-of
+    lookup finds both and a busy player's events are never joined on user_id.
+    """
     per_instant = latest_per_key(player_changes, ["user_id", "changed_at"], ["seq"], ["email"])
-    found = asof_lookup(events, per_instant.withColumnRenamed("email", "_email_then"), ["user_id"], ts,
-                        "changed_at", ["_email_then"])
     first = earliest_per_key(player_changes, ["user_id"], ["changed_at", "seq"], ["email"]).select(
-        F.col("user_id").alias("_first_user"), F.col("email").alias("_email_first"))
-    joined = found.join(first, F.col("user_id") == F.col("_first_user"), "left")
-    return joined.select(*events.columns, F.coalesce("_email_then", "_email_first").alias(alias))
+        "user_id", F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz").alias("changed_at"), "email")
+    versions = per_instant.unionByName(first).withColumnRenamed("email", "_email_then")
+    found = asof_lookup(events, versions, ["user_id"], ts, "changed_at", ["_email_then"])
+    return found.select(*events.columns, F.col("_email_then").alias(alias))
 
 
 def _lookup(game_lookups: DataFrame, kind: str, key: str, name: str) -> DataFrame:
@@ -117,20 +120,22 @@ def link_payment_content(t: GameTables) -> DataFrame:
     return joined.select("payment_id", "email", "method_name", "currency_code")
 
 
-def link_purchase_content(t: GameTables) -> DataFrame:
-    base = unique_purchases(t.purchases).select("purchase_id", "user_id", "item_id", "purchase_date")
+def _priced(t: GameTables) -> DataFrame:
+    return priced_purchases(t.purchases, t.item_changes, t.promos, t.player_changes)
+
+
+def link_purchase_content(t: GameTables, priced: DataFrame | None = None) -> DataFrame:
+    """Purchases by business keys; ``priced`` takes the priced purchases where they are stored already."""
+    base = (priced or _priced(t)).select("purchase_id", "user_id", "item_id", "purchase_date", "promo_id")
     with_email = email_at(base, t.player_changes, "purchase_date")
     with_item = item_version_at(with_email, t.item_changes, "purchase_date", ["name"])
     first_names = broadcast_if_bounded(
         earliest_per_key(dim_item_history(t.item_changes), ["item_id"], [VALID_FROM], ["name"]).select(
             F.col("item_id").alias("_iid"), F.col("name").alias("_first_name")),
         bounded_by=t.item_changes)
-    with_item = with_item.join(first_names, F.col("item_id") == F.col("_iid"), "left")
-    promo = price_purchase(t.purchases, t.item_changes, t.promos, t.player_changes).select(
-        F.col("purchase_id").alias("_pid"), "promo_id")
     offers = broadcast_if_bounded(t.promos.select(F.col("promo_id").alias("_promo"), F.col("name").alias("promo_name"),
                                                   F.col("start_date").alias("promo_start_date")))
-    joined = (with_item.join(promo, F.col("purchase_id") == F.col("_pid"), "left")
+    joined = (with_item.join(first_names, F.col("item_id") == F.col("_iid"), "left")
               .join(offers, F.col("promo_id") == F.col("_promo"), "left"))
     return joined.select("purchase_id", "email", F.coalesce("name", "_first_name").alias("item_name"), "promo_name",
                          "promo_start_date")
@@ -181,12 +186,8 @@ def sat_game_session_info_content(game_sessions: DataFrame) -> DataFrame:
     return fact_game_session(game_sessions).select("user_id", "start_time", "end_time", "duration")
 
 
-def sat_purchase_info_content(t: GameTables) -> DataFrame:
-    base = unique_purchases(t.purchases)
-    priced = price_purchase(t.purchases, t.item_changes, t.promos, t.player_changes).select(
-        F.col("purchase_id").alias("_pid"), "total_price")
-    joined = base.join(priced, F.col("purchase_id") == F.col("_pid"), "left")
-    return joined.select("purchase_id", "amount", "purchase_type", "total_price", "purchase_date")
+def sat_purchase_info_content(t: GameTables, priced: DataFrame | None = None) -> DataFrame:
+    return (priced or _priced(t)).select("purchase_id", "amount", "purchase_type", "total_price", "purchase_date")
 
 
 def sat_promo_info_content(promos: DataFrame) -> DataFrame:

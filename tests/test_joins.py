@@ -13,12 +13,12 @@ def test_broadcast_only_within_the_proven_bound(spark, capsys):
     try:
         big = spark.range(1000).withColumnRenamed("id", "k")
         small = spark.range(10).withColumnRenamed("id", "k")
-        marked = big.join(broadcast_if_bounded(small, max_rows=10), "k")
+        marked = big.join(broadcast_if_bounded(small, max_bytes=80), "k")
         assert "BroadcastHashJoin" in plan_text(marked, capsys)
-        refused = big.join(broadcast_if_bounded(small, max_rows=9), "k")
+        refused = big.join(broadcast_if_bounded(small, max_bytes=79), "k")
         assert "BroadcastHashJoin" not in plan_text(refused, capsys)
         derived = small.groupBy("k").count()
-        assert "BroadcastHashJoin" in plan_text(big.join(broadcast_if_bounded(derived, 10, bounded_by=small), "k"),
+        assert "BroadcastHashJoin" in plan_text(big.join(broadcast_if_bounded(derived, 80, bounded_by=small), "k"),
                                                  capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
