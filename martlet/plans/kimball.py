@@ -8,11 +8,16 @@ rows or correct earlier ones; each builder states which row wins.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.plans import sqlcheck as _sql
 from martlet.operators.dedupe import filled_count, latest_per_key
 from martlet.operators.history import collapse_versions, version_starts
+from martlet.session import new_folder
 from martlet.sources.sinks import write_parquet
 from martlet.sources.tables import read_table
 
@@ -227,8 +232,8 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def kimball_load_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the ten tables the dimensional load builds."""
-    return row_counts(kimball_tables(GameTables(spark, folder)))
+    """Load the dimensional model into a new shared folder; row counts of the written tables."""
+    return run_kimball_load(spark, folder, new_folder(spark, "kimball"))
 
 
 # Storage partitioning of the facts (by month of the event).
@@ -238,13 +243,11 @@ FACT_PARTITIONS = {"fct_payment": "payment_date", "fct_purchase": "purchase_date
 def run_kimball_load(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
     """Build and write all ten tables into a new snapshot folder below ``warehouse``.
 
-    Each run writes a complete new snapshot and then records it as current by
-    writing a small pointer table last; readers follow the pointer, so a
-    failed run leaves the previous snapshot readable and a rerun on the same
+    Each run writes a complete new snapshot and then appends it to a small list
+    of snapshots; readers take the latest (``current_snapshot``), so a run that
+    fails at any moment leaves the previous one readable and a rerun on the same
     input produces the same tables. Returns the row counts read back.
     """
-    import uuid
-
     snapshot = f"{warehouse.rstrip('/')}/snapshot={uuid.uuid4().hex}"
     tables = kimball_tables(GameTables(spark, folder))
     for name, df in tables.items():
@@ -255,13 +258,18 @@ def run_kimball_load(spark: SparkSession, folder: str, warehouse: str) -> DataFr
             write_parquet(df, f"{snapshot}/{name}")
     written = {name: spark.read.parquet(f"{snapshot}/{name}") for name in tables}
     counts = row_counts(written)
-    write_parquet(spark.createDataFrame([(snapshot,)], "snapshot string"), f"{warehouse.rstrip('/')}/_current")
+    entry = spark.createDataFrame([(time.time_ns(), snapshot)], "written_at long, snapshot string")
+    entry.coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/_snapshots")
     return counts
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+def current_snapshot(spark: SparkSession, warehouse: str) -> str:
+    """Folder of the latest complete snapshot."""
+    entries = spark.read.parquet(f"{warehouse.rstrip('/')}/_snapshots")
+    return entries.agg(F.max_by("snapshot", "written_at")).first()[0]
 
-from martlet.plans import sqlcheck as _sql  # noqa: E402
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 DIM_USER_HISTORY_SQL = f"SELECT * FROM {_sql.DIM_USER_HISTORY}"
 DIM_USER_CURRENT_SQL = (

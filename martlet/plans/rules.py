@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.plans import sqlcheck as _sql
 from martlet.operators.history import asof_lookup, asof_range_join
 from martlet.operators.joins import broadcast_if_bounded
 from martlet.plans.kimball import (
@@ -257,8 +258,6 @@ def integrity_audit_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
-from martlet.plans import sqlcheck as _sql  # noqa: E402
-
 PROMO_ELIGIBILITY_SQL = f"SELECT purchase_id, promo_id FROM {_sql.ELIGIBLE}"
 PRICE_PURCHASE_SQL = f"SELECT * FROM {_sql.PRICE_PURCHASE}"
 SESSION_ATTRIBUTION_SQL = f"SELECT * FROM {_sql.SESSION_ATTRIBUTION}"

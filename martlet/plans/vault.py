@@ -16,13 +16,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.plans import sqlcheck as _sql
 from martlet.functions.keys import hash_key
 from martlet.operators.dedupe import earliest_per_key, latest_per_key
 from martlet.operators.history import VALID_FROM, VALID_TO, asof_lookup, collapse_versions, version_starts
 from martlet.operators.joins import broadcast_if_bounded
 from martlet.operators.sequence import fill_from_neighbours, running_total, time_bucket
-from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment
+from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment, row_counts
 from martlet.plans.rules import item_version_at, priced_purchases
+from martlet.session import new_folder, stored
 from martlet.sources.sinks import write_append_only
 
 # Hub key of the placeholder promotion linked to purchases without one.
@@ -308,8 +310,12 @@ def _hub(df: DataFrame, key: str, business: list[str]) -> DataFrame:
     return df.select(hash_key(*business).alias(key), *df.columns)
 
 
-def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str) -> dict[str, DataFrame]:
-    """All 23 tables with hash keys, ``load_dttm`` and ``source_id``."""
+def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
+                 priced: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Hubs, links and satellites with hash keys, ``load_dttm`` and ``source_id``.
+
+    The point-in-time table follows from the stored satellites (``run_vault_load``).
+    """
     refs = reference_hubs_content(t.game_lookups, t.game_sessions)
     links = vault_links_content(t.item_changes, t.promos, t.game_lookups)
     sats = user_satellites(t)
@@ -332,7 +338,7 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str) -> dict[
     tables["link_payment"] = link_payment_content(t).select(
         hash_key("payment_id").alias("payment_hk"), hash_key("email").alias("user_hk"),
         hash_key("method_name").alias("payment_method_hk"), hash_key("currency_code").alias("currency_hk"))
-    tables["link_purchase"] = link_purchase_content(t).select(
+    tables["link_purchase"] = link_purchase_content(t, priced).select(
         hash_key("purchase_id").alias("purchase_hk"), hash_key("email").alias("user_hk"),
         hash_key("item_name").alias("item_hk"),
         F.when(F.col("promo_name").isNull() & F.col("promo_start_date").isNull(), F.lit(NO_PROMO_KEY))
@@ -347,12 +353,15 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str) -> dict[
         hash_key("payment_id").alias("payment_hk"), "*")
     tables["sat_game_session_info"] = sat_game_session_info_content(t.game_sessions).select(
         hash_key("user_id", "start_time").alias("game_session_hk"), "*")
-    tables["sat_purchase_info"] = sat_purchase_info_content(t).select(hash_key("purchase_id").alias("purchase_hk"), "*")
+    tables["sat_purchase_info"] = sat_purchase_info_content(t, priced).select(
+        hash_key("purchase_id").alias("purchase_hk"), "*")
     tables["sat_promo_info"] = sat_promo_info_content(t.promos).select(
         hash_key("name", "start_date").alias("promo_hk"), "*")
-    tables["pit_user"] = pit_user_content(user_satellite_starts(t)).select(hash_key("email").alias("user_hk"), "*")
-    stamp = F.lit(load_dttm).cast("timestamp_ntz")
-    return {n: df.withColumn("load_dttm", stamp).withColumn("source_id", F.lit(source_id)) for n, df in tables.items()}
+    return {name: _stamped(df, load_dttm, source_id) for name, df in tables.items()}
+
+
+def _stamped(df: DataFrame, load_dttm: dt.datetime, source_id: str) -> DataFrame:
+    return df.select("*", F.lit(load_dttm).cast("timestamp_ntz").alias("load_dttm"), F.lit(source_id).alias("source_id"))
 
 
 VAULT_TABLE_KEYS = {
@@ -369,64 +378,39 @@ VAULT_TABLE_KEYS = {
 }
 
 
-def vault_load_counts(t: GameTables) -> DataFrame:
-    """Row count of each of the 23 tables the vault load writes, from their business content.
+APPEND_ONLY = [name for name in VAULT_TABLE_KEYS if name.startswith(("hub_", "link_"))]
+VERSIONED = [name for name, keys in VAULT_TABLE_KEYS.items() if VALID_FROM in keys and name != "pit_user"]
 
-    Hash keys and load stamps do not change counts, so they are left out; the
-    five reference hubs and the two group links are each counted with one
-    grouped aggregation. hub_promo includes its placeholder row.
-    """
-    spark = t.spark
-
-    def count(df: DataFrame, name: str, extra: int = 0) -> DataFrame:
-        return df.agg((F.count(F.lit(1)) + F.lit(extra)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-
-    starts = user_satellite_starts(t)
-    parts = [
-        count(hub_user_content(t.player_changes), "hub_user"),
-        count(hub_item_content(t.item_changes), "hub_item"),
-        count(hub_promo_content(t.promos), "hub_promo", extra=1),
-        reference_hubs_content(t.game_lookups, t.game_sessions).groupBy(F.col("hub").alias("table_name"))
-        .agg(F.count(F.lit(1)).alias("row_count")),
-        vault_links_content(t.item_changes, t.promos, t.game_lookups).groupBy(F.col("link").alias("table_name"))
-        .agg(F.count(F.lit(1)).alias("row_count")),
-        count(link_payment_content(t), "link_payment"),
-        count(link_purchase_content(t), "link_purchase"),
-        count(link_game_session_content(t), "link_game_session"),
-        count(starts["sat_user_info"], "sat_user_info"),
-        count(starts["sat_user_balance"], "sat_user_balance"),
-        count(starts["sat_user_progress"], "sat_user_progress"),
-        count(starts["sat_user_prediction"], "sat_user_prediction"),
-        count(sat_item_info_content(t.item_changes), "sat_item_info"),
-        count(sat_payment_info_content(t.payments), "sat_payment_info"),
-        count(sat_game_session_info_content(t.game_sessions), "sat_game_session_info"),
-        count(sat_purchase_info_content(t), "sat_purchase_info"),
-        count(sat_promo_info_content(t.promos), "sat_promo_info"),
-        count(pit_user_content(starts), "pit_user"),
-    ]
-    counted = parts[0]
-    for part in parts[1:]:
-        counted = counted.unionByName(part)
-    names = spark.createDataFrame([(n,) for n in VAULT_TABLE_KEYS], "table_name string")
-    return names.join(counted, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+
+def _closed_periods(versions: DataFrame) -> DataFrame:
+    """End every version where its key's next one starts, also where a later load brought that one."""
+    key = versions.columns[0]
+    ended = fill_from_neighbours(versions.drop(VALID_TO).withColumn("_bucket", time_bucket(VALID_FROM)), [key],
+                                 [VALID_FROM], "_bucket", VALID_FROM, VALID_TO, "backward", inclusive=False)
+    return ended.select(*versions.columns)
 
 
 def run_vault_load(spark: SparkSession, t: GameTables, previous: str | None, target: str,
                    load_dttm: dt.datetime, source_id: str) -> DataFrame:
-    """Write the vault to the new folder ``target`` from the raw tables and the previous load.
-
-    Rows already stored under the same table key keep their stored values,
-    ``load_dttm`` and ``source_id``; only new keys are appended, so loading the
-    same batch again adds no rows. Satellite rows whose business content
-    changed (a closed period, a corrected payment) replace the stored row. The
-    previous folder is only read, never written, so a failed load leaves it
-    intact and a restart simply writes ``target`` again. Returns row counts.
+    """Write the vault to the new folder ``target`` from a batch of raw tables and the previous load.
+
+    Stored hub and link rows never change; satellite rows whose content changed
+    (a corrected payment) are replaced, and a new version ends the one stored
+    before it. All other rows keep their ``load_dttm`` and ``source_id``, so
+    loading the same batch again adds no rows. The point-in-time table is built
+    from the stored satellites. The previous folder is only read, so a failed
+    load leaves it intact and a restart simply writes ``target`` again. Returns
+    row counts of the 23 tables.
+
+    A late change is placed between the stored versions; a version that only
+    repeated its predecessor was not stored and does not reappear after it.
     """
-    from martlet.plans.kimball import row_counts
-
-    written = write_append_only(spark, vault_tables(t, load_dttm, source_id), VAULT_TABLE_KEYS, previous, target)
+    batch = vault_tables(t, load_dttm, source_id, stored(_priced(t), "priced-purchases"))
+    written = write_append_only(spark, batch, VAULT_TABLE_KEYS, previous, target, APPEND_ONLY,
+                                dict.fromkeys(VERSIONED, (VALID_TO, _closed_periods)))
+    pit = pit_user_content(written).select(hash_key("email").alias("user_hk"), "*")
+    written |= write_append_only(spark, {"pit_user": _stamped(pit, load_dttm, source_id)}, VAULT_TABLE_KEYS, previous,
+                                 target)
     return row_counts(written)
 
 
@@ -512,13 +496,12 @@ def user_vault_snapshot_from_folder(spark: SparkSession, folder: str) -> DataFra
 
 
 def vault_load_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return vault_load_counts(GameTables(spark, folder))
+    """Load the whole vault into a new shared folder; row counts of the written tables."""
+    return run_vault_load(spark, GameTables(spark, folder), None, new_folder(spark, "vault"), dt.datetime.now(), folder)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
-from martlet.plans import sqlcheck as _sql  # noqa: E402
-
 
 def _email_at_sql(alias: str, ts: str) -> str:
     return f"""coalesce(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; they are applied only where the session leaves
 # them unset, so a cluster's own configuration always wins.
@@ -22,13 +24,17 @@ def build_session(master: str = "local[*]", app: str = "martlet", **conf: str) -
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Path of an unused folder on storage that driver and executors share.
 
-    Jobs that cut lineage or keep streaming progress write below it. It must be
-    set by the deployment (tests set their own temporary folder).
+    It lies below ``spark.checkpoint.dir``, or in the warehouse folder where that is not set.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several tables need to a new shared folder and read them back, so they are derived once."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

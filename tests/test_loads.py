@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martlet.plans import anchor, kimball, vault
 from martlet.plans.kimball import GameTables
+from martlet.sources.sinks import write_append_only
 
 
 def counts(df) -> dict[str, int]:
@@ -14,11 +15,12 @@ def counts(df) -> dict[str, int]:
 
 def test_kimball_load_writes_ten_tables_and_rerun_is_identical(spark, sf001, scratch):
     first = counts(kimball.run_kimball_load(spark, sf001, f"{scratch}/wh"))
-    assert len(first) == 10 and first["dim_user_actual"] == first["dim_user_actual"] > 0
-    assert first == counts(kimball.kimball_load_from_folder(spark, sf001))
+    assert len(first) == 10 and first["dim_user_historical"] > first["dim_user_actual"] > 0
+    before = kimball.current_snapshot(spark, f"{scratch}/wh")
     second = counts(kimball.run_kimball_load(spark, sf001, f"{scratch}/wh"))
     assert first == second
-    current = spark.read.parquet(f"{scratch}/wh/_current").first()["snapshot"]
+    current = kimball.current_snapshot(spark, f"{scratch}/wh")
+    assert current != before
     assert spark.read.parquet(f"{current}/fct_payment").select("month").distinct().count() > 1
 
 
@@ -26,13 +28,31 @@ def test_vault_reload_adds_nothing_and_keeps_load_stamps(spark, sf001, scratch):
     t = GameTables(spark, sf001)
     first = counts(vault.run_vault_load(spark, t, None, f"{scratch}/v1", dt.datetime(2025, 1, 1), "full"))
     assert len(first) == 23
-    assert first["hub_promo"] == counts(vault.vault_load_from_folder(spark, sf001))["hub_promo"]
+    assert first["hub_promo"] == vault.hub_promo_from_folder(spark, sf001).count() + 1
+    assert first["pit_user"] == vault.pit_user_from_folder(spark, sf001).count()
     second = counts(vault.run_vault_load(spark, t, f"{scratch}/v1", f"{scratch}/v2", dt.datetime(2025, 2, 1), "again"))
     assert first == second
     stamps = spark.read.parquet(f"{scratch}/v2/hub_user").select("source_id").distinct().collect()
     assert [r[0] for r in stamps] == ["full"]
 
 
+def test_a_vault_batch_with_only_new_rows_keeps_and_closes_history(spark, scratch):
+    """Versions loaded in two batches equal those of one load, with the first batch's stamps."""
+    def load(rows, stamp, before, after):
+        versions = spark.createDataFrame([(k, dt.datetime(2024, *day), None, value) for k, day, value in rows],
+                                         "user_hk string, valid_from_dttm timestamp_ntz, valid_to_dttm timestamp_ntz, rank int")
+        batch = vault._stamped(versions, dt.datetime(2025, 1, stamp), "made up")
+        done = write_append_only(spark, {"s": batch}, {"s": ["user_hk", "valid_from_dttm"]}, before, after,
+                                 complete={"s": ("valid_to_dttm", vault._closed_periods)})["s"]
+        return sorted((r[0], r[1].month, r[2] and r[2].month, r[3], r[4].day) for r in done.collect())
+
+    load([("a", (1, 1), 1), ("b", (1, 1), 7)], 1, None, f"{scratch}/1")
+    expected = [("a", 1, 2, 1, 1), ("a", 2, 4, 2, 2), ("a", 4, None, 3, 2), ("b", 1, None, 7, 1)]
+    late_and_new = [("a", (4, 1), 3), ("a", (2, 1), 2)]
+    assert load(late_and_new, 2, f"{scratch}/1", f"{scratch}/2") == expected
+    assert load(late_and_new, 3, f"{scratch}/2", f"{scratch}/3") == expected
+
+
 def test_hash_keys_depend_only_on_business_keys(spark, sf001):
     t = GameTables(spark, sf001)
     a = vault.vault_tables(t, dt.datetime(2025, 1, 1), "a")["hub_user"].select("user_hk", "email")
@@ -41,13 +61,6 @@ def test_hash_keys_depend_only_on_business_keys(spark, sf001):
     assert a.select("user_hk").distinct().count() == a.count()
 
 
-def test_anchor_load_has_28_tables_and_lookup_rows(spark, sf001):
-    got = counts(anchor.anchor_load_from_folder(spark, sf001))
-    assert len(got) == 28
-    lookups = spark.read.parquet(f"{sf001}/game_lookups.parquet")
-    assert got["a_currency_code"] == lookups.where(F.col("kind") == "currency").count()
-
-
 def test_models_agree_on_a_player_when_loaded_as_changed(spark, sf001):
     """With load time equal to change time, Kimball, Vault and Anchor give the same current player."""
     changes = spark.read.parquet(f"{sf001}/player_changes.parquet").withColumn("loaded_at", F.col("changed_at"))
@@ -75,6 +88,8 @@ def test_anchor_reload_adds_nothing(spark, sf001, scratch):
     t = GameTables(spark, sf001)
     first = counts(anchor.run_anchor_load(spark, t, None, f"{scratch}/a1", dt.datetime(2025, 1, 1), "full"))
     assert len(first) == 28
+    lookups = spark.read.parquet(f"{sf001}/game_lookups.parquet")
+    assert first["a_currency_code"] == lookups.where(F.col("kind") == "currency").count()
     second = counts(anchor.run_anchor_load(spark, t, f"{scratch}/a1", f"{scratch}/a2", dt.datetime(2025, 2, 1), "again"))
     assert first == second
     assert [r[0] for r in spark.read.parquet(f"{scratch}/a2/a_user").select("source_id").distinct().collect()] == ["full"]
