@@ -60,7 +60,9 @@ def future_gold(t: GameTables, start: dt.datetime, days: int) -> DataFrame:
 
 
 def training_set(t: GameTables, cutoff: dt.datetime, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    feats = player_features(t, cutoff)
+    """Features at ``cutoff`` and the gold bought afterwards, of players registered by then."""
+    registered = dim_user_current(t.player_changes).where(F.col("registration_date") <= F.lit(cutoff.date()))
+    feats = player_features(t, cutoff).join(registered.select("user_id"), "user_id", "left_semi")
     labels = future_gold(t, cutoff, horizon_days)
     return feats.join(labels, "user_id", "left").fillna(0.0, ["label"])
 

@@ -68,11 +68,10 @@ def daily_measures(amount_sum: str, tip_sum: str, tip_count: str) -> list[Column
     ]
 
 
-def daily_trips(trips: DataFrame) -> DataFrame:
-    """Revenue and mean tip per pickup day, vendor text, payment type and rate code.
+def daily_totals(trips: DataFrame) -> DataFrame:
+    """Revenue and mean tip per pickup day, vendor text, payment type and rate code, in no order.
 
     Trips without a vendor are dropped; NULL day, payment or rate form groups.
-    Ordered by day descending (NULL last), then vendor.
     """
     daily = (
         trips.where(F.col("vendor_id").isNotNull())
@@ -82,8 +81,12 @@ def daily_trips(trips: DataFrame) -> DataFrame:
         .agg(exact_sum("total_amount").alias("_amount"), exact_sum("tip_amount").alias("_tips"),
              F.count("tip_amount").alias("_tip_count"))
     )
-    daily = daily.select(*DAILY_KEYS, *daily_measures("_amount", "_tips", "_tip_count"))
-    return daily.orderBy(F.col("dt").desc_nulls_last(), F.col("vendor_id").asc_nulls_first())
+    return daily.select(*DAILY_KEYS, *daily_measures("_amount", "_tips", "_tip_count"))
+
+
+def daily_trips(trips: DataFrame) -> DataFrame:
+    """The daily totals by day descending (NULL last), then vendor."""
+    return daily_totals(trips).orderBy(F.col("dt").desc_nulls_last(), F.col("vendor_id").asc_nulls_first())
 
 
 def daily_trips_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +110,7 @@ def label_daily_trips(daily: DataFrame) -> DataFrame:
 
 
 def daily_trips_labelled_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return label_daily_trips(daily_trips_from_folder(spark, folder))
+    return label_daily_trips(daily_totals(trips_csv_from_folder(spark, folder)))
 
 
 def run_daily_trips(spark: SparkSession, csv_path: str, result_path: str, labelled_path: str | None = None) -> None:

@@ -9,6 +9,9 @@ represented in its canonical type becomes NULL instead of failing the read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,18 +83,27 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*out)
 
 
+def _by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files below ``paths`` in groups that share their column types; only file footers are read."""
+    files = [unquote(f) for f in spark.read.parquet(*paths).inputFiles()]
+    if len(files) < 2:
+        return [list(paths)]
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema.json(), files), strict=True):
+            groups.setdefault(schema, []).append(file)
+    return list(groups.values())
+
+
 def read_flights(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read flight Parquet files or folders, each with its own schema, into the canonical schema.
+    """Read flight Parquet files or folders into the canonical schema.
 
-    Files whose producers chose different types are read separately (a single
-    read would have to reconcile the schemas) and unioned by name.
+    Producers may choose different types within one folder. Files that agree
+    are read together, so the plan has a branch per set of types, not per file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    frames = [conform(spark.read.parquet(p), FLIGHT_COLUMNS) for p in paths]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    frames = [conform(spark.read.parquet(*group), FLIGHT_COLUMNS) for group in _by_schema(spark, paths)]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_airlines(spark: SparkSession, path: str) -> DataFrame:

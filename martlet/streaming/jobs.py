@@ -165,7 +165,7 @@ def read_payments_revenue(spark: SparkSession, output: str, game_lookups: DataFr
         F.sum("d_payments").alias("payments"), F.sum("d_revenue").cast("decimal(25,2)").alias("revenue"),
         F.sum("d_gold").alias("gold"))
     names = game_lookups.where(F.col("kind") == "currency").groupBy("id").agg(F.max("name").alias("code"))
-    joined = daily.join(F.broadcast(names), F.col("currency_id") == F.col("id"), "left")
+    joined = daily.join(names, F.col("currency_id") == F.col("id"), "left")
     per_code = joined.groupBy("day", F.coalesce("code", F.lit("unknown")).alias("currency_code")).agg(
         F.sum("payments").alias("payments"), F.sum("revenue").cast("decimal(25,2)").alias("revenue"),
         F.sum("gold").alias("gold"))

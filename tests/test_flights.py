@@ -113,3 +113,13 @@ def test_scan_reads_only_needed_columns(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<TAIL_NUMBER:string>" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_one_folder_may_hold_files_of_different_types(spark, scratch):
+    from martlet.sources.flights import read_flights
+
+    for air_time, number in (("12", "7"), ("12.5D", "'7A'"), ("13", "8")):
+        spark.sql(f"SELECT {air_time} AS AIR_TIME, {number} AS FLIGHT_NUMBER").write.mode("append").parquet(
+            f"{scratch}/mixed flights")
+    got = read_flights(spark, f"{scratch}/mixed flights").select("AIR_TIME", "FLIGHT_NUMBER").collect()
+    assert sorted(map(tuple, got)) == [(12.0, "7"), (12.5, "7A"), (13.0, "8")]
