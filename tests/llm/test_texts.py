@@ -104,6 +104,35 @@ def test_license_notices(documents):
         1: (["MIT"], [1]), 2: (["CC-BY-NC-4.0"], [0]), 3: ([], []), 4: ([], []), 5: (["CC-BY-4.0"], [0]), 6: ([], [])}
 
 
+#: Headers as they stand in source files; the names in them are made up.
+GPL = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+       "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your "
+       "option) any later version.")
+MIT = (" * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated "
+       'documentation files (the "Software"), to deal\n * in the Software without restriction, including without '
+       "limitation the rights\n * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n * copies of "
+       "the Software, and to permit persons to whom the Software is\n * furnished to do so, subject to the following "
+       "conditions:")
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+       "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+       "   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above "
+       "copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other "
+       "materials provided with the distribution.\n\n")
+NAMES = ("3. Neither the name of Apache Widgets Inc. nor the names of its\n   contributors may be used to endorse or promote "
+         "products derived from\n   this software without specific prior written permission.\n\n")
+AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND ANY EXPRESS\nOR IMPLIED WARRANTIES ARE DISCLAIMED.'
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    (f"/*\n * Copyright\n{MIT}\n */", [("MIT", 2)]), (f"#!/bin/sh\n{GPL}", [("GPL-3.0-or-later", 2)]),
+    ("// Licensed under the GNU General Public License,\n// version 2.", [("GPL-2.0", 0)]),
+    ("-- Licensed under the Apache\n-- License, Version\n-- 2.0 (the", [("Apache-2.0", 0)]),
+    (BSD + AS_IS, [("BSD-2-Clause", 0)]), (BSD + NAMES + AS_IS, [("BSD-3-Clause", 0)])])
+def test_license_notices_wrapped_over_lines(documents, text, expected):
+    notices = find_licenses(documents([(1, text)])).first().notices
+    assert [(n.license, n.line) for n in notices] == expected
+
+
 def test_toxicity_finds_the_sentence(spark, documents):
     """The insult is made up."""
     rng = random.Random(4)
