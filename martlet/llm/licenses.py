@@ -87,6 +87,8 @@ _CUE = re.compile(rb"licen[sc]|hereby\W+granted|permission\W+is|permission\W+to\
 #: Bytes before and after a cue that are searched.
 _REACH = 1000
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+_TAG_NAME = r"[a-z0-9][\w.+-]*"
+_TAG = re.compile(rf"spdx-license-identifier:[ \t]*\(*({_TAG_NAME}(?:[ \t)]+(?:and|or|with)[ \t(]+{_TAG_NAME})*)", re.I)
 #: What turns a notice that follows on the same line into its opposite.
 _DENIED = re.compile(r"\b(?:not|never|no longer|\w+n['’]t)[^\w.,;:!?]+(?:\w+[ \t]+){0,4}$")
 #: Names of copyright holders inside a notice, which known notices leave out.
@@ -163,8 +165,21 @@ def _saved(passage: str, compressor: zstandard.ZstdCompressor) -> tuple[int, flo
     return less, round(less / alone, 4)
 
 
+def _tagged(text: str) -> list[Notice]:
+    """Licenses named by SPDX tags, each part of an expression on its own."""
+    out = []
+    for tag in _TAG.finditer(text):
+        for name in re.split(r"[ \t)]+(?:and|or)[ \t(]+", tag[1], flags=re.I):
+            name = re.sub(r"[ \t]+with[ \t]+", " WITH ", name.rstrip("."), flags=re.I)
+            name = re.sub(r"-only\b", "", re.sub(r"(GPL-[\d.]+)\+", r"\1-or-later", name))
+            saved = _saved(tag[0].lower(), _knowing(f"SPDX-License-Identifier: {name}"))[1]
+            out.append(Notice(name, *tag.span(), saved, [], []))
+    return out
+
+
 def find_notices(text: str) -> list[Notice]:
     """The license notices in a text, in text order."""
+    tagged = _tagged(text)
     holders = [h.span(h.lastindex) for h in _HOLDERS.finditer(text)]
     found = [(_word(w[0].lower()), *w.span()) for w in _WORD.finditer(text)
              if not any(a <= w.start() < b for a, b in holders)]
@@ -187,7 +202,7 @@ def find_notices(text: str) -> list[Notice]:
                     high = min(high, at[i + len(places)])
                 if fit := _align(text, found, template, low, min(high, len(words))):
                     fitting.append(fit)
-    out: list[Notice] = []
+    out = tagged
     for _, _, notice in sorted(fitting, key=lambda f: (-f[0], f[1])):
         if all(notice.end <= o.start or notice.start >= o.end for o in out):
             out = [*out, notice]

@@ -133,6 +133,19 @@ def test_license_notices_wrapped_over_lines(documents, text, expected):
     assert [(n.license, n.line) for n in notices] == expected
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("Released under the MIT License. Do not remove this notice.", ["MIT"]), (" ".join(MIT.replace("*", "").split()), ["MIT"]),
+    ("Licensed under the Apache License, Version 2.0 and the MIT License, without any warranty.", ["Apache-2.0", "MIT"]),
+    ("sky " * 3000 + "Licensed under CC BY-NC 4.0. " + "not any " * 3000 + "sky. Released under the MIT License.",
+     ["CC-BY-NC-4.0", "MIT"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("SPDX-License-Identifier: (GPL-2.0-only OR Apache-2.0)", ["GPL-2.0", "Apache-2.0"]),
+    ("DO NOT EDIT\nReleased under the MIT License.", ["MIT"]), ("This is not released under the MIT License.", []),
+    ("GNU General Public License, version 2.1", [])])
+def test_license_notices_among_other_words(documents, text, expected):
+    assert [n.license for n in find_licenses(documents([(1, text)])).first().notices] == expected
+
+
 def test_toxicity_finds_the_sentence(spark, documents):
     """The insult is made up."""
     rng = random.Random(4)
