@@ -2,8 +2,10 @@
 
 Only whole documents are labelled, but a few sentences make a document toxic. Every sentence gets a probability from
 the words in it, and a document is toxic if at least one sentence is: the sentences' probabilities are combined by
-noisy-or, 1 - (1 - p1)(1 - p2)... . Training fits the word weights to the documents' labels through this combination,
-so the model learns which sentences are to blame and can point at them.
+noisy-or, 1 - (1 - p0)(1 - p1)(1 - p2)... . Sentences without telling words have probability 0, so that a long text is
+no likelier toxic than a short one; p0, the same for every document, stands for what the words don't tell. Training
+fits the word weights to the documents' labels through this combination, so the model learns which sentences are to
+blame and can point at them.
 """
 
 from __future__ import annotations
@@ -64,16 +66,26 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def _evidence(total: np.ndarray, bias: float) -> np.ndarray:
+    """-log(1 - p) of sentences by the total weight of their words: 0 without any weight."""
+    return np.logaddexp(0, bias + np.clip(total, 0, 60)) - np.logaddexp(0, bias)
+
+
 class Model(NamedTuple):
-    """Weights of word features, and the score of a sentence without any."""
+    """Weights of word features, how much weight makes a sentence toxic (negated), and the score of a clean document."""
 
     weights: np.ndarray
     bias: float
+    document: float
 
     def score(self, found: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities of the sentences and of the documents."""
-        z = np.clip(self.bias + _sums(self.weights[found.features].sum(axis=0), found.first), -30, 30)
-        return 1 / (1 + np.exp(-z)), -np.expm1(-_sums(np.logaddexp(0, z), found.bounds))
+        weights = self.weights[found.features].sum(axis=0)
+        telling = np.flatnonzero(weights)  # sums over these alone are exact 0 elsewhere
+        sentence = np.searchsorted(found.first, telling, "right") - 1
+        evidence = _evidence(np.bincount(sentence, weights[telling], minlength=len(found.first) - 1), self.bias)
+        by_document = _sums(evidence, found.bounds) + np.logaddexp(0, self.document) * (np.diff(found.bounds) > 0)
+        return -np.expm1(-evidence), -np.expm1(-by_document)
 
 
 def _occurrences(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
@@ -114,27 +126,29 @@ def fit(chosen: np.ndarray, counts: np.ndarray, places: list[np.ndarray], toxic:
     sentence numbers and one of indexes into ``chosen``.
     """
     if not toxic.any() or toxic.all():
-        return Model(np.zeros(1 << _BITS, np.float32), 20.0 if toxic.any() else -20.0)
+        return Model(np.zeros(1 << _BITS, np.float32), -6.0, 20.0 if toxic.any() else -20.0)
     owner = np.repeat(np.arange(len(toxic)), [p.shape[1] for p in places])
     sentence, column = np.concatenate(places, axis=1)
     active, row = np.unique((np.cumsum(counts) - counts)[owner] + sentence, return_inverse=True)
     owner = np.searchsorted(np.cumsum(counts), active, "right")
-    quiet = counts - np.bincount(owner, minlength=len(toxic))  # sentences that score the bias alone
-    point = np.append(np.zeros(len(chosen)), -6.0)
+    point = np.append(np.zeros(len(chosen)), [-6.0, -6.0])
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, _STEPS + 1):
-        weights, bias = point[:-1], point[-1]
-        z = np.clip(bias + np.bincount(row, weights[column], minlength=len(active)), -30, 30)
-        none_toxic = np.bincount(owner, np.logaddexp(0, z), minlength=len(toxic)) + quiet * np.logaddexp(0, bias)
+        weights, bias, document = point[:-2], point[-2], point[-1]
+        total = np.bincount(row, weights[column], minlength=len(active))
+        none_toxic = np.bincount(owner, _evidence(total, bias), minlength=len(toxic))
+        none_toxic += np.logaddexp(0, document) * (counts > 0)
         pull = np.where(toxic == 1, -1 / np.maximum(np.expm1(np.minimum(none_toxic, 500)), 1e-6), 1.0)
-        by_sentence = pull[owner] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(column, by_sentence[row], minlength=len(weights)) + _DECAY * weights,
-                             by_sentence.sum() + (pull * quiet).sum() / (1 + np.exp(-bias)))
+        by_sentence = np.where(total >= 0, pull[owner], 0.0)
+        slope = 1 / (1 + np.exp(-bias - np.clip(total, 0, 60)))
+        gradient = np.concatenate([
+            np.bincount(column, (by_sentence * slope)[row], minlength=len(weights)) + _DECAY * weights,
+            [(by_sentence * (slope - 1 / (1 + np.exp(-bias)))).sum(), pull[counts > 0].sum() / (1 + np.exp(-document))]])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         point = point - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(1 << _BITS, np.float32)
-    weights[chosen] = point[:-1]
-    return Model(weights, float(point[-1]))
+    weights[chosen] = point[:-2]
+    return Model(weights, float(point[-2]), float(point[-1]))
 
 
 def _find_places(chosen: np.ndarray, texts: list[bytes | None]) -> list[pa.Array]:

@@ -146,6 +146,16 @@ def test_license_notices_among_other_words(documents, text, expected):
     assert [n.license for n in find_licenses(documents([(1, text)])).first().notices] == expected
 
 
+def test_long_clean_text_is_not_toxic(spark, documents):
+    """The insult is made up. Some toxic documents hold no telling word."""
+    rows = [(k, "sun and moon. " * 5 + "you blorgface. " * (k % 4 == 0)) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0 or k % 40 == 1)) for k in range(400)], "doc_id long, toxic int")
+    model = toxicity.train(documents(rows), labels)
+    long = [(1, "sun and moon. " * 50_000), (2, "sun and moon. " * 50_000 + "you blorgface.")]
+    scores = {r.row.doc_id: r.score for r in toxicity.score_toxicity(documents(long), model).collect()}
+    assert scores[1] < 0.2 and scores[2] >= toxicity.THRESHOLD
+
+
 def test_toxicity_finds_the_sentence(spark, documents):
     """The insult is made up."""
     rng = random.Random(4)
