@@ -8,11 +8,14 @@ touched, so a bad delivery leaves the previous contents in place.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.session import new_folder
 from martlet.sources.copytext import copy_fields, split_copy_fields
 from martlet.sources.tables import read_table
 
@@ -176,35 +179,60 @@ def latest_delivery(lines: DataFrame) -> int:
 
 
 def reload_tables_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Load status of the latest delivery (the report ``reload_tables`` returns)."""
+    """Load the latest delivery into the tables of a new database in the shared folder; the report of that load."""
     lines = read_table(spark, folder, "copy_lines")
-    return delivery_report(lines, latest_delivery(lines))
+    location = new_folder(spark, "catalog")
+    database = f"catalog_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    return reload_tables(spark, lines, latest_delivery(lines), database)
 
 
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the six tables as Parquet catalog tables if they do not exist yet."""
+    """Create the six tables if they do not exist yet.
+
+    Each is a view of the load that ``current_load`` names last, over a Parquet table (``<table>_loads``) that holds
+    the rows of every load. One new row in ``current_load`` therefore switches all six at once.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION '{location}'" if location else ""))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.current_load (written_at BIGINT, load STRING) USING parquet")
     for table, specs in TABLE_SPECS.items():
+        if spark.catalog.tableExists(f"{database}.{table}"):
+            if spark.catalog.getTable(f"{database}.{table}").tableType != "VIEW":
+                raise ValueError(f"{database}.{table} is a table of its own, which can't be switched with the others")
+            continue
         cols = ", ".join(f"{s.name} {s.ddl_type}" for s in specs)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table}_loads ({cols}, load STRING) USING parquet "
+                  "PARTITIONED BY (load)")
+        spark.sql(f"CREATE VIEW {database}.{table} AS SELECT {', '.join(s.name for s in specs)} "
+                  f"FROM {database}.{table}_loads "
+                  f"WHERE load = (SELECT max_by(load, written_at) FROM {database}.current_load)")
 
 
 def reload_tables(spark: SparkSession, lines: DataFrame, load_id: int, database: str) -> DataFrame:
     """Create the tables if missing, then replace all six from one delivery, or none.
 
     Every line of the delivery is validated first. Only when no line breaks a
-    rule are the tables overwritten; otherwise they keep their contents. A
-    rerun with the same delivery produces the same tables. Returns the report.
+    rule are its rows written, next to those of earlier loads; the tables show
+    them all at once when the last one is complete, and keep their contents if
+    anything fails before. A rerun with the same delivery produces the same
+    tables. Returns the report, with the rows counted in what was written.
     """
     create_tables(spark, database)
     delivery = lines.where(F.col("load_id") == F.lit(load_id)).cache()
     try:
-        report = delivery_report(delivery, load_id).cache()
-        rows = report.collect()  # six rows
+        report = delivery_report(delivery, load_id)
+        rows = [r.asDict() for r in report.collect()]  # six rows
         if all(r["status"] == "loaded" for r in rows):
+            load = uuid.uuid4().hex
             for table in TABLE_SPECS:
-                typed_rows(delivery, table).write.insertInto(f"{database}.{table}", overwrite=True)
-        return spark.createDataFrame(rows, report.schema)
+                typed_rows(delivery, table).withColumn("load", F.lit(load)).write.insertInto(f"{database}.{table}_loads")
+            for r in rows:
+                written = spark.table(f"{database}.{r['table_name']}_loads").where(F.col("load") == load).count()
+                if written != r["rows"]:
+                    raise RuntimeError(f"{r['table_name']}: {written} of {r['rows']} rows were written")
+            switch = spark.createDataFrame([(time.time_ns(), load)], "written_at bigint, load string")
+            switch.coalesce(1).write.insertInto(f"{database}.current_load")
+        return spark.createDataFrame([tuple(r.values()) for r in rows], report.schema)
     finally:
         delivery.unpersist()
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans import bulkload
@@ -72,6 +73,37 @@ def test_reload_all_or_nothing_and_repeatable(spark, scratch):
     assert spark.table(f"{db}.region").count() == 2 and spark.table(f"{db}.customer").count() == 1
 
 
+def test_failed_reload_changes_no_table(spark, scratch, monkeypatch):
+    db = f"load_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/{db}'")
+    lines = copy_df(spark, delivery(1) + delivery(2, "CHANGED") + [(2, "customer.txt", 2, "2|C|A|0|P|1.50|SEG|c|")])
+    bulkload.reload_tables(spark, lines, 1, db)
+    whole = bulkload.typed_rows
+
+    def fail_at_third(frame, table):
+        if table == list(bulkload.TABLE_SPECS)[2]:
+            raise OSError("disk full")
+        return whole(frame, table)
+
+    monkeypatch.setattr(bulkload, "typed_rows", fail_at_third)
+    with pytest.raises(OSError, match="disk full"):
+        bulkload.reload_tables(spark, lines, 2, db)
+    assert spark.table(f"{db}.customer").count() == 1
+    monkeypatch.undo()
+    bulkload.reload_tables(spark, lines, 2, db)
+    assert spark.table(f"{db}.customer").count() == 2
+    assert "CHANGED" in {r["r_name"].strip() for r in spark.table(f"{db}.region").collect()}
+
+
+def test_reload_from_folder_fills_tables(spark, scratch):
+    copy_df(spark, delivery(1) + delivery(2, "LATEST")).write.parquet(f"{scratch}/copy_lines.parquet")
+    before = {d.name for d in spark.catalog.listDatabases()}
+    report = {r["table_name"]: r["rows"] for r in bulkload.reload_tables_from_folder(spark, scratch).collect()}
+    (db,) = {d.name for d in spark.catalog.listDatabases()} - before
+    assert report == {t: spark.table(f"{db}.{t}").count() for t in bulkload.TABLE_SPECS}
+    assert "LATEST" in {r["r_name"].strip() for r in spark.table(f"{db}.region").collect()}
+
+
 def test_bulkload_queries_match_sql(spark, sf001, same_as_sql):
     same_as_sql(bulkload.copy_text_parse_from_folder(spark, sf001), bulkload.COPY_TEXT_PARSE_SQL, sf001)
     same_as_sql(bulkload.load_line_violations_from_folder(spark, sf001), bulkload.LOAD_LINE_VIOLATIONS_SQL, sf001)
