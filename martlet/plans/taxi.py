@@ -54,14 +54,21 @@ DAILY_KEYS = ["dt", "vendor_id", "payment_type", "ratecode_id"]
 # Money is summed as decimals: exact, so the result does not depend on the order in
 # which partial sums from different tasks (or stream batches) are combined.
 MONEY = "decimal(38,6)"
+# Sums of smaller amounts fit MONEY for 10^14 rows.
+LARGE_AMOUNT = 1e18
 
 
 def exact_sum(col: str) -> Column:
-    return F.sum(F.col(col).try_cast(MONEY))
+    """Sum of a double column: exact for amounts that MONEY holds, plus a double sum of all others."""
+    value = F.col(col)
+    fits = (F.abs(value) < LARGE_AMOUNT) & (value.try_cast(MONEY).cast("double") == value)
+    exact = F.sum(F.when(fits, value.try_cast(MONEY))).cast("double")
+    others = F.sum(F.when(~fits, value))
+    return F.coalesce(exact + others, exact, others)
 
 
 def daily_measures(amount_sum: str, tip_sum: str, tip_count: str) -> list[Column]:
-    """sum_amount and avg_tips (as doubles) from exact sums and the tip count."""
+    """sum_amount and avg_tips (as doubles) from the sums and the tip count."""
     return [
         F.col(amount_sum).cast("double").alias("sum_amount"),
         F.try_divide(F.col(tip_sum).cast("double"), F.col(tip_count).cast("double")).alias("avg_tips"),
@@ -152,11 +159,19 @@ def _typed_trips_sql(source: str = "trip_lines") -> str:
 
 TYPED_TRIPS_SQL = _typed_trips_sql()
 
+
+def _exact_sum_sql(col: str) -> str:
+    fits = f"abs({col}) < 1e18 AND CAST(TRY_CAST({col} AS DECIMAL(38,6)) AS DOUBLE) = {col}"
+    exact = f"CAST(sum(CASE WHEN {fits} THEN TRY_CAST({col} AS DECIMAL(38,6)) END) AS DOUBLE)"
+    others = f"sum(CASE WHEN NOT ({fits}) THEN {col} END)"
+    return f"coalesce({exact} + {others}, {exact}, {others})"
+
+
 DAILY_TRIPS_SQL = f"""
 WITH trips AS ({TYPED_TRIPS_SQL})
 SELECT CAST(tpep_pickup_datetime AS DATE) AS dt, vendor_id, payment_type, ratecode_id,
-       CAST(sum(TRY_CAST(total_amount AS DECIMAL(38,6))) AS DOUBLE) AS sum_amount,
-       CAST(sum(TRY_CAST(tip_amount AS DECIMAL(38,6))) AS DOUBLE) / count(tip_amount) AS avg_tips
+       {_exact_sum_sql("total_amount")} AS sum_amount,
+       {_exact_sum_sql("tip_amount")} / count(tip_amount) AS avg_tips
 FROM trips WHERE vendor_id IS NOT NULL
 GROUP BY ALL
 """

@@ -99,3 +99,12 @@ def test_typed_load_and_tip_report_from_files(spark, scratch):
     taxi.run_monthly_tips(spark, scratch + "/yellow_tripdata_2020-01.csv", f"{scratch}/report")
     report = sorted(tuple(r) for r in spark.read.csv(f"{scratch}/report").collect())
     assert report == [("2020-01", "Cash", "1.000"), ("2020-01", "Credit card", "2.670"), ("2020-02", "Credit card", "0.100")]
+
+
+def test_daily_totals_keep_huge_and_tiny_amounts(spark):
+    rows = [("a", 1e33, 0.0000004), ("a", 5.5, 0.0000002), ("b", 0.1, None), ("b", 0.2, None), ("c", None, 1.0)]
+    trips = spark.createDataFrame(rows, "vendor_id string, total_amount double, tip_amount double").selectExpr(
+        "*", "TIMESTAMP_NTZ'2020-01-01 00:00:00' AS tpep_pickup_datetime", "1 AS payment_type", "1 AS ratecode_id")
+    got = {r["vendor_id"]: (r["sum_amount"], r["avg_tips"]) for r in taxi.daily_totals(trips).collect()}
+    assert got["a"][0] == 1e33 and abs(got["a"][1] - 0.0000003) < 1e-15
+    assert got["b"] == (0.3, None) and got["c"] == (None, 1.0)
