@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connect
@@ -140,6 +140,26 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return pairs.mapInArrow(partial(_compare, radius), "a long, b long")
 
 
+def _members(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Every row's doc_id, content (a hash of its text), fingerprint and group: component_id, size and the row to keep."""
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    rows = map_texts(hashed, ["doc_id", "content"], partial(_fingerprints, shingle), "fingerprint long")
+    rows = cut_lineage(rows.select("row.doc_id", "row.content", "fingerprint"))
+    prints = cut_lineage(rows.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first"), F.min(_rank()).alias("keep"), F.count("*").alias("size")))
+    roots = connect(link_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
+    members = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = members.groupBy("root").agg(
+        F.min("first").alias("component_id"), F.min("keep").alias("keep"), F.sum("size").alias("size"))
+    groups = members.select("fingerprint", "root").join(groups, "root").drop("root")
+    return rows.join(groups, "fingerprint")
+
+
+def _rank() -> Column:
+    """Order of the rows of a group: by doc_id with nulls last, then by content."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most ``radius`` differing bits.
 
@@ -148,14 +168,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -
     row: doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of the group. Null doc_ids never
     name a group unless it has no other.
     """
-    rows = map_texts(docs, ["doc_id"], partial(_fingerprints, shingle), "fingerprint long")
-    rows = cut_lineage(rows.select("row.doc_id", "fingerprint"))
-    prints = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = connect(link_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
-    members = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = members.join(groups, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(
+    return _members(docs, shingle, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -165,6 +178,21 @@ def near_copies_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id, in the columns it came with."""
-    gone = near_copies(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """One document of each group of near copies, that with the smallest doc_id, in the columns it came with.
+
+    Documents are told apart by doc_id and text together, so one that shares its doc_id with a copy stays.
+    """
+    rows = _members(docs, SHINGLE, RADIUS).where("size > 1")
+    rows = cut_lineage(rows.select("doc_id", "content", _rank().eqNullSafe(F.col("keep")).alias("kept")))
+    gone = rows.where("NOT kept").select("doc_id", "content").distinct()
+    repeated = rows.where("kept").groupBy("doc_id", "content").count().where("count > 1").select("doc_id", "content")
+    if repeated.isEmpty():
+        return docs.join(*_matching(docs, gone), "left_anti")
+    once = docs.join(*_matching(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(*_matching(docs, gone.union(repeated)), "left_anti").union(once)
+
+
+def _matching(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows (doc_id, content), and the condition that a document is one of them."""
+    named = rows.select(F.col("doc_id").alias("match_id"), F.col("content").alias("match_content"))
+    return named, docs["doc_id"].eqNullSafe(named["match_id"]) & (F.xxhash64(docs["text"]) == named["match_content"])

@@ -115,3 +115,10 @@ def test_empty_tables(documents):
     none = documents(made_up_texts()).limit(0)
     for operator in (exact_copies, near_copies, remove_repeats, without_exact_copies, without_near_copies):
         assert operator(none).count() == 0
+
+
+def test_near_copies_leave_one_row_of_each_group(documents):
+    one, other, third = ("alpha beta gamma delta", "quite another text about rain", "some third thing in the snow")
+    rows = [(1, one), (2, one), (2, other), (None, one), (None, third), (None, third), (7, "seven seas"), (7, "seven seas")]
+    kept = without_near_copies(documents(rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, one), (2, other), (None, third), (7, "seven seas")], key=repr)
