@@ -174,8 +174,38 @@ def delivery_report(lines: DataFrame, load_id: int) -> DataFrame:
     )
 
 
-def latest_delivery(lines: DataFrame) -> int:
-    return int(lines.agg(F.max("load_id")).first()[0])
+def latest_delivery(lines: DataFrame) -> int | None:
+    """The greatest load_id, or None without any lines."""
+    return lines.agg(F.max("load_id")).first()[0]
+
+
+def latest_valid_delivery(lines: DataFrame) -> int | None:
+    """The greatest load_id without an invalid line, or None if there is none."""
+    bad = line_violations(lines).select("load_id").distinct()
+    return latest_delivery(lines.select("load_id").distinct().join(bad, "load_id", "left_anti"))
+
+
+def cheapest_suppliers(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per part and region: the supplier with the lowest cost (the smallest key on ties), that cost, and all suppliers.
+
+    Takes partsupp, supplier, nation and region. Offers without a cost, or whose supplier has no region, don't count.
+    """
+    offers = tables["partsupp"].where("ps_supplycost IS NOT NULL").groupBy("ps_partkey", "ps_suppkey").agg(
+        F.min("ps_supplycost").alias("cost"))
+    places = tables["supplier"].join(tables["nation"], F.col("s_nationkey") == F.col("n_nationkey")).join(
+        tables["region"], F.col("n_regionkey") == F.col("r_regionkey")).select("s_suppkey", F.rtrim("r_name").alias("region")).distinct()
+    found = offers.join(places, F.col("ps_suppkey") == F.col("s_suppkey"))
+    best = found.groupBy("region", F.col("ps_partkey").alias("part_key")).agg(
+        F.min(F.struct("cost", "s_suppkey")).alias("best"), F.count("*").alias("suppliers"))
+    return best.select("region", "part_key", F.col("best.s_suppkey").alias("supplier_key"), F.col("best.cost").alias("min_cost"), "suppliers")
+
+
+def cheapest_suppliers_from_folder(spark: SparkSession, folder: str, load_id: int | None = None) -> DataFrame:
+    """``cheapest_suppliers`` of one delivery (default: the latest without an invalid line)."""
+    lines = read_table(spark, folder, "copy_lines")
+    load_id = latest_valid_delivery(lines) if load_id is None else load_id
+    delivery = lines.where(F.col("load_id") == F.lit(load_id))
+    return cheapest_suppliers({table: typed_rows(delivery, table) for table in ("partsupp", "supplier", "nation", "region")})
 
 
 def reload_tables_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +238,7 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
                   f"WHERE load = (SELECT max_by(load, written_at) FROM {database}.current_load)")
 
 
-def reload_tables(spark: SparkSession, lines: DataFrame, load_id: int, database: str) -> DataFrame:
+def reload_tables(spark: SparkSession, lines: DataFrame, load_id: int | None, database: str) -> DataFrame:
     """Create the tables if missing, then replace all six from one delivery, or none.
 
     Every line of the delivery is validated first. Only when no line breaks a
@@ -218,6 +248,8 @@ def reload_tables(spark: SparkSession, lines: DataFrame, load_id: int, database:
     tables. Returns the report, with the rows counted in what was written.
     """
     create_tables(spark, database)
+    if load_id is None:  # nothing was delivered
+        return spark.createDataFrame([(t, "unchanged", 0, 0) for t in TABLE_SPECS], "table_name string, status string, rows long, invalid long")
     delivery = lines.where(F.col("load_id") == F.lit(load_id)).cache()
     try:
         report = delivery_report(delivery, load_id)
@@ -276,3 +308,21 @@ FROM (SELECT load_id, file_name, line_no, {_SPLIT_SQL} AS f FROM copy_lines WHER
 
 
 LOAD_LINE_VIOLATIONS_SQL = _violations_sql()
+
+
+def _fields_sql(table: str, columns: dict[int, str]) -> str:
+    picked = ", ".join(f"f[{i}] AS {name}" for i, name in columns.items())
+    return f"(SELECT {picked} FROM (SELECT load_id, file_name, {_SPLIT_SQL} AS f FROM good) WHERE file_name = '{table}.txt')"
+
+
+CHEAPEST_SUPPLIERS_SQL = f"""
+WITH good AS (SELECT * FROM copy_lines WHERE load_id = (
+  SELECT max(load_id) FROM copy_lines WHERE load_id NOT IN (SELECT load_id FROM ({LOAD_LINE_VIOLATIONS_SQL})))),
+o AS (SELECT DISTINCT rtrim(r.name, ' ') AS region, p.part::INT AS part_key, s.supp::INT AS supplier_key, p.cost::DECIMAL(15,2) AS cost
+      FROM {_fields_sql("partsupp", {1: "part", 2: "supp", 4: "cost"})} p
+      JOIN {_fields_sql("supplier", {1: "supp", 4: "nation"})} s ON p.supp::INT = s.supp::INT
+      JOIN {_fields_sql("nation", {1: "nation", 3: "region"})} n ON s.nation::INT = n.nation::INT
+      JOIN {_fields_sql("region", {1: "region", 2: "name"})} r ON n.region::INT = r.region::INT WHERE p.cost IS NOT NULL)
+SELECT region, part_key, arg_min(supplier_key, (cost, supplier_key)) AS supplier_key, min(cost) AS min_cost,
+       count(DISTINCT supplier_key) AS suppliers FROM o GROUP BY region, part_key
+"""

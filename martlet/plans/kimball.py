@@ -256,7 +256,8 @@ def run_kimball_load(spark: SparkSession, folder: str, warehouse: str) -> DataFr
             write_parquet(df.withColumn("month", month), f"{snapshot}/{name}", partition_by=("month",))
         else:
             write_parquet(df, f"{snapshot}/{name}")
-    written = {name: spark.read.parquet(f"{snapshot}/{name}") for name in tables}
+    # Read by the known columns: a partitioned table without rows has no files to take them from.
+    written = {name: spark.read.schema(df.schema).parquet(f"{snapshot}/{name}") for name, df in tables.items()}
     counts = row_counts(written)
     entry = spark.createDataFrame([(time.time_ns(), snapshot)], "written_at long, snapshot string")
     entry.coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/_snapshots")

@@ -80,15 +80,22 @@ def predict_ltv(model, features: DataFrame) -> DataFrame:
     return scored.select("user_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_gold"), *FEATURES)
 
 
-def data_end(t: GameTables) -> dt.datetime:
-    """The latest activity instant in the facts (a single aggregated value)."""
+def data_end(t: GameTables) -> dt.datetime | None:
+    """The latest payment's time (a single aggregated value), None without payments."""
     row = fact_payment(t.payments).agg(F.max("payment_date")).first()[0]
     return row
 
 
 def ltv_prediction(t: GameTables, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per current player: gold bought so far and predicted gold over the next ``horizon_days``."""
+    """Per current player: gold bought so far and predicted gold over the next ``horizon_days``.
+
+    Without any payment there is nothing to learn from, and every player has 0.
+    """
     end = data_end(t)
+    if end is None:
+        zero = F.lit(0.0)
+        return dim_user_current(t.player_changes).select("user_id", F.lit(0).cast("bigint").alias("gold_bought"),
+                                                         zero.alias("predicted_gold_next"), zero.alias("predicted_ltv"))
     cutoff = end - dt.timedelta(days=horizon_days)
     model = fit_ltv_model(training_set(t, cutoff, horizon_days))
     scored = predict_ltv(model, player_features(t, end + dt.timedelta(microseconds=1)))

@@ -8,8 +8,10 @@ fields past the 18th are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +84,32 @@ def read_trip_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         *typed_trip_columns([F.col(f"_c{i}") for i in range(len(TRIP_COLUMNS))]),
     )
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of every file; ``starts`` is a file's code in lines of its first split, else 0."""
+    before = np.zeros(1, np.int64)
+    for batch in batches:
+        starts = np.concatenate([before, batch.column("starts").to_numpy()])
+        before = starts[-1:]
+        header = (starts[1:] != starts[:-1]) & (starts[1:] != 0)
+        yield batch.select(["file_name", "line"]).filter(pa.array(~header))
+
+
+def read_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips from all lines of a folder's CSV files but the first of each, blank ones included.
+
+    Unlike ``read_trip_csv``, which leaves out blank lines, this keeps every line as a row. Files can be of any size:
+    only the split that begins a file drops a line. Quote marks are ordinary characters and fields past the 18th are
+    ignored. A delivery that was cut into several files may lie in a folder ``file_name=<name>``, which names its trips.
+    """
+    lines = spark.read.text(folder)
+    if "file_name" in lines.columns:  # read again, so that a name like 2020 stays text
+        lines = spark.read.schema("value string, file_name string").text(folder)
+    else:
+        lines = lines.withColumn("file_name", F.col("_metadata.file_name"))
+    code = F.xxhash64("_metadata.file_path").bitwiseOR(F.lit(1))
+    starts = F.when(F.col("_metadata.file_block_start") == 0, code).otherwise(F.lit(0).cast("long"))
+    kept = lines.select("file_name", F.col("value").alias("line"), starts.alias("starts")).mapInArrow(
+        _without_headers, "file_name string, line string")
+    return trips_from_lines(kept.withColumn("line_no", F.lit(1)))

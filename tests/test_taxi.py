@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 from martlet.plans import taxi
-from martlet.sources.trips import read_trip_csv, trips_from_lines
+from martlet.sources.trips import read_trip_csv, read_trip_folder, trips_from_lines
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
           "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,"
@@ -108,3 +108,24 @@ def test_daily_totals_keep_huge_and_tiny_amounts(spark):
     got = {r["vendor_id"]: (r["sum_amount"], r["avg_tips"]) for r in taxi.daily_totals(trips).collect()}
     assert got["a"][0] == 1e33 and abs(got["a"][1] - 0.0000003) < 1e-15
     assert got["b"] == (0.3, None) and got["c"] == (None, 1.0)
+
+
+def test_folder_of_csv_files_keeps_every_line(spark, scratch):
+    """Made-up files: blank lines, a repeated header text, odd line ends, many extra fields, and a file read in splits."""
+    header = ",".join(f"h{i}" for i in range(18))
+    texts = {"a.csv": f"{header}\n1,2020-01-02 03:04:05\n\n{header}\n\"2\"\r3\r\n4" + ",9" * 5000 + "\n", "b.csv": header,
+             "large.csv": header + "\n" + "".join(f"{i % 7},2020-01-02 03:04:05,,1\n" for i in range(20_000))}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="") as file:
+            file.write(text)
+    small = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        trips = read_trip_folder(spark, scratch)
+        assert trips.rdd.getNumPartitions() > 8
+        counts = {r["file_name"]: r["count"] for r in trips.groupBy("file_name").count().collect()}
+        vendors = [r[0] for r in trips.where("file_name = 'a.csv'").select("vendor_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+    assert counts == {"a.csv": 6, "large.csv": 20_000}
+    assert sorted(map(str, vendors)) == sorted(["1", "None", "h0", '"2"', "3", "4"])
