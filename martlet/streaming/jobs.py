@@ -25,7 +25,15 @@ from martlet.operators.dedupe import filled_count
 from martlet.plans.kimball import USER_ATTRS, dim_user_history, minutes_between
 from martlet.plans.taxi import daily_measures, exact_sum
 from martlet.sources.trips import TRIP_COLUMNS, typed_trip_columns
-from martlet.streaming.upserts import current_groups, current_rows, read_batches, write_batch
+from martlet.streaming.upserts import (
+    current_groups,
+    current_rows,
+    fold_batches,
+    latest_groups,
+    latest_rows,
+    read_batches,
+    write_batch,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -70,8 +78,11 @@ def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, o
          checkpoint, trigger)
 
 
+TRIP_GROUP = ["dt", "vendor_id", "payment_type", "ratecode_id"]
+
+
 def read_trips_daily(spark: SparkSession, output: str) -> DataFrame:
-    rows = current_rows(spark, output, ["dt", "vendor_id", "payment_type", "ratecode_id"])
+    rows = current_rows(spark, output, TRIP_GROUP)
     return rows.select("dt", "vendor_id", "payment_type", "ratecode_id",
                        *daily_measures("amount_sum", "tip_sum", "tip_count"))
 
@@ -198,3 +209,31 @@ def read_player_history(spark: SparkSession, output: str) -> DataFrame:
     rows = current_groups(spark, output, ["user_id"])
     return rows.select("user_id", *USER_ATTRS, "valid_from_dttm", "valid_to_dttm")
 
+
+# --------------------------------------------------------------------------- compaction
+
+def _summed_deltas(deltas: DataFrame, game_lookups: DataFrame) -> DataFrame:
+    """One row per day and currency code: under the code's smallest id, or none where the code isn't known."""
+    codes = game_lookups.where(F.col("kind") == "currency").groupBy("id").agg(F.max("name").alias("code"))
+    named = codes.groupBy("code").agg(F.min("id").alias("first")).join(codes, "code").select("first", F.col("id").alias("currency_id"))
+    sums = deltas.join(named, "currency_id", "left").groupBy("day", F.col("first").alias("currency_id")).agg(
+        *[F.sum(c).cast(deltas.schema[c].dataType if c != "d_revenue" else "decimal(25,2)").alias(c)
+          for c in ("d_payments", "d_revenue", "d_gold")])
+    return sums.where("d_payments <> 0")
+
+
+def compact_stream_tables(spark: SparkSession, trips: str, sessions: str, payments: str, players: str,
+                          game_lookups: DataFrame) -> DataFrame:
+    """Rewrite the tables of the four jobs so that each current row is stored once; their readers get the same rows.
+
+    The streams may run meanwhile and go on afterwards. Superseded files stay on disk, unread. Returns each table's rows
+    and how many files a reader opens before and after.
+    """
+    kept = {
+        "trips_stream_daily": (trips, lambda rows: latest_rows(rows, TRIP_GROUP)),
+        "sessions_stream_upsert": (sessions, lambda rows: latest_rows(rows, ["user_id", "start_time"])),
+        "payments_stream_revenue": (payments, lambda rows: _summed_deltas(rows, game_lookups)),
+        "player_changes_stream_scd2": (players, lambda rows: latest_groups(rows, ["user_id"])),
+    }
+    counts = [(name, *fold_batches(spark, table, current)) for name, (table, current) in kept.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count long, files_before long, files_after long")

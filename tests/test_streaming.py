@@ -90,3 +90,52 @@ def test_trips_stream_matches_daily_mart(spark, small, scratch):
     deliver(False)
     jobs.run_trips_daily_stream(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out", max_files_per_trigger=3)
     same(jobs.read_trips_daily(spark, f"{scratch}/out"), daily_trips(trips_from_lines(lines)))
+
+
+def test_streams_go_on_after_compaction(spark, small, scratch):
+    """Compacted half-way: readers get the same rows, later batches are applied, and compacting again keeps every row."""
+    lookups = spark.read.parquet(f"{small}/game_lookups.parquet")
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in ("game_sessions", "payments", "player_changes")}
+    lines = spark.read.parquet(f"{small}/trip_lines.parquet")
+    out = {name: f"{scratch}/{name}/out" for name in ("trips", *tables)}
+
+    def run(part: int) -> None:
+        parts = {name: halves(rows)[part] for name, rows in tables.items()}
+        for name, rows in parts.items():
+            rows.repartition(3).write.parquet(f"{scratch}/{name}/in/delivery={part}")
+        chosen = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(2)) == part).where("line_no <= 200")
+        chosen.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line").write.partitionBy(
+            "file_name").mode("append").text(f"{scratch}/trips/in")
+        jobs.run_trips_daily_stream(spark, f"{scratch}/trips/in", f"{scratch}/trips/ck", out["trips"], max_files_per_trigger=5)
+        jobs.run_sessions_stream(spark, f"{scratch}/game_sessions/in", f"{scratch}/game_sessions/ck", out["game_sessions"])
+        jobs.run_payments_revenue_stream(spark, f"{scratch}/payments/in", f"{scratch}/payments/ck", out["payments"])
+        jobs.run_player_scd2_stream(spark, f"{scratch}/player_changes/in", f"{scratch}/player_changes/ck", f"{scratch}/log",
+                                    out["player_changes"])
+
+    def readers():
+        return [jobs.read_trips_daily(spark, out["trips"]), jobs.read_sessions(spark, out["game_sessions"]),
+                jobs.read_payments_revenue(spark, out["payments"], lookups), jobs.read_player_history(spark, out["player_changes"])]
+
+    def state():
+        return [sorted(map(repr, df.collect())) for df in readers()]
+
+    def compact():
+        rows = jobs.compact_stream_tables(spark, *out.values(), lookups).collect()
+        assert [r["row_count"] for r in rows] == [df.count() for df in readers()]
+        assert all(r["files_after"] <= r["files_before"] for r in rows)
+        return rows
+
+    run(0)
+    before = state()
+    compact()
+    assert state() == before
+    run(1)
+    same(jobs.read_sessions(spark, out["game_sessions"]), fact_game_session(tables["game_sessions"]))
+    same(jobs.read_player_history(spark, out["player_changes"]), dim_user_history(tables["player_changes"]))
+    same(jobs.read_trips_daily(spark, out["trips"]), daily_trips(trips_from_lines(lines.where("line_no <= 200"))))
+    whole = state()
+    compact()
+    assert state() == whole
+    assert sum(r["payments"] for r in readers()[2].collect()) == tables["payments"].select("payment_id").distinct().count()
+    compact()
+    assert state() == whole
