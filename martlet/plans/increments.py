@@ -137,6 +137,20 @@ def vault_increment_from_folder(spark: SparkSession, folder: str, day: str = DAY
     return add_to_vault(store, loaded_between(t, date, date + dt.timedelta(days=1)), dt.datetime.now(), day)
 
 
+def replay_vault(store: TableStore, t: GameTables, until: dt.date) -> None:
+    """Feed the vault day by day in the order of arrival, up to and without ``until``.
+
+    Every day is one batch and its own state of the store, which names the batches it holds. A replay that stopped goes
+    on with the first day that isn't among them.
+    """
+    if not store.tables:
+        start_vault(store, loaded_between(t, None, dt.date(1000, 1, 1)), dt.datetime.now(), "fixed")
+    days = reduce(DataFrame.union, [getattr(t, name).select(F.to_date("loaded_at").alias("day")) for name in LOGS]).distinct()
+    for day in sorted(r["day"] for r in days.where(F.col("day") < F.lit(until)).collect()):  # one row per calendar day
+        if f"{LOGS[0]}@{day}" not in store.tables:
+            add_to_vault(store, loaded_between(t, day, day + dt.timedelta(days=1)), dt.datetime.now(), str(day))
+
+
 # --------------------------------------------------------------------------- dimensional model
 
 def start_kimball(store: TableStore, t: GameTables, batch: str) -> None:

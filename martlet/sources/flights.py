@@ -8,11 +8,12 @@ represented in its canonical type becomes NULL instead of failing the read.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,16 +84,34 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*out)
 
 
-def _by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """The files below ``paths`` in groups that share their column types; only file footers are read."""
-    files = [unquote(f) for f in spark.read.parquet(*paths).inputFiles()]
-    if len(files) < 2:
-        return [list(paths)]
+def _by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """All rows below ``paths`` as a table per set of column types.
+
+    One Spark job reads the footers of all files and merges their columns. Where types disagree, the files are halved
+    in the order of their names and tried again, so jobs grow with how often the types change along the names, and not
+    with the number of files.
+    """
     groups: dict[str, list[str]] = {}
-    with ThreadPoolExecutor(16) as pool:
-        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema.json(), files), strict=True):
-            groups.setdefault(schema, []).append(file)
-    return list(groups.values())
+
+    def merged(part: Sequence[str]) -> DataFrame | None:
+        try:
+            return spark.read.option("mergeSchema", "true").parquet(*part)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception.getMessage()):
+                raise
+            return None
+
+    def collect(files: list[str]) -> None:
+        if rows := merged(files):
+            groups.setdefault(rows.schema.json(), []).extend(files)
+        else:
+            collect(files[: len(files) // 2])
+            collect(files[len(files) // 2 :])
+
+    if whole := merged(paths):
+        return [whole]
+    collect(sorted(unquote(f) for f in spark.read.parquet(*paths).inputFiles()))
+    return [spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*files) for schema, files in groups.items()]
 
 
 def read_flights(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -102,8 +121,7 @@ def read_flights(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     are read together, so the plan has a branch per set of types, not per file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    frames = [conform(spark.read.parquet(*group), FLIGHT_COLUMNS) for group in _by_schema(spark, paths)]
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(DataFrame.unionByName, [conform(rows, FLIGHT_COLUMNS) for rows in _by_schema(spark, paths)])
 
 
 def read_airlines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans import flights
-from martlet.sources.flights import FLIGHT_COLUMNS, conform
+from martlet.sources.flights import FLIGHT_COLUMNS, conform, read_flights
 
 COLS = "AIRLINE string, TAIL_NUMBER string, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string, AIR_TIME double, " \
        "DEPARTURE_DELAY double, DAY_OF_WEEK int, DIVERTED int, CANCELLED int, CANCELLATION_REASON string, DISTANCE int"
@@ -116,10 +116,23 @@ def test_scan_reads_only_needed_columns(spark, sf001, capsys):
 
 
 def test_one_folder_may_hold_files_of_different_types(spark, scratch):
-    from martlet.sources.flights import read_flights
-
     for air_time, number in (("12", "7"), ("12.5D", "'7A'"), ("13", "8")):
         spark.sql(f"SELECT {air_time} AS AIR_TIME, {number} AS FLIGHT_NUMBER").write.mode("append").parquet(
             f"{scratch}/mixed flights")
     got = read_flights(spark, f"{scratch}/mixed flights").select("AIR_TIME", "FLIGHT_NUMBER").collect()
     assert sorted(map(tuple, got)) == [(12.0, "7"), (12.5, "7A"), (13.0, "8")]
+
+
+def test_footers_are_read_in_a_few_jobs(spark, scratch):
+    """Forty made-up files of two producers: the number of Spark jobs follows the producers, not the files."""
+    spark.range(20).selectExpr("CAST(id AS INT) AS AIR_TIME", "'1' AS FLIGHT_NUMBER").repartition(20).write.parquet(f"{scratch}/in/a")
+    spark.range(20).selectExpr("CAST(id AS DOUBLE) AS AIR_TIME", "id AS FLIGHT_NUMBER").repartition(20).write.parquet(f"{scratch}/in/b")
+    context = spark.sparkContext
+    context.setJobGroup("footers", "reading footers")
+    try:
+        flights = read_flights(spark, [f"{scratch}/in/a", f"{scratch}/in/b"])
+        jobs = len(context.statusTracker().getJobIdsForGroup("footers"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 12
+    assert flights.agg({"AIR_TIME": "sum"}).first()[0] == 380.0 and flights.schema["AIR_TIME"].dataType.simpleString() == "double"

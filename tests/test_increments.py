@@ -93,3 +93,14 @@ def test_a_stopped_load_changes_nothing(spark, scratch):
     assert TableStore(spark, scratch).read("t").where("value = 'b'").count() == 0
     store.commit()
     assert TableStore(spark, scratch).read("t").where("value = 'b'").count() == 7
+
+
+def test_a_replay_goes_on_where_it_stopped(spark, game, scratch):
+    days = increments.loaded_between(game, dt.date(2024, 12, 28), dt.date(2024, 12, 30))
+    increments.replay_vault(TableStore(spark, f"{scratch}/v"), days, dt.date(2024, 12, 29))
+    store = TableStore(spark, f"{scratch}/v")
+    assert "payments@2024-12-28" in store.tables and "payments@2024-12-29" not in store.tables
+    increments.replay_vault(store, days, dt.date(2024, 12, 31))
+    vault.run_vault_load(spark, days, None, f"{scratch}/whole", NOW, "whole")
+    for name in vault.VAULT_TABLE_KEYS:
+        assert_equal(store.read(name), spark.read.parquet(f"{scratch}/whole/{name}"))
