@@ -7,12 +7,13 @@ close relatives are told apart by what differs between them.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ FAMILIES = {
     "indo-aryan": "hi bn ur pa gu mr ne",
 }
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+#: Texts whose vectors are held in memory at once.
+_ROWS = 512
 #: Lower-cased letters keep their byte, everything else is a gap.
 _LETTERS = np.full(256, 32, np.uint32)
 _LETTERS[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
@@ -151,8 +154,12 @@ def _has_letter(text: bytes | None) -> bool:
 
 
 def _describe(texts: list[bytes | None]) -> list[pa.Array]:
-    vectors = trigrams(texts).astype(np.float16)
-    return [pa.array([v.tobytes() if _has_letter(t) else None for t, v in zip(texts, vectors, strict=True)], pa.binary())]
+    vectors = (v.astype(np.float16).tobytes() for part in _parts(texts) for v in trigrams(part))
+    return [pa.array([v if _has_letter(t) else None for t, v in zip(texts, vectors, strict=True)], pa.binary())]
+
+
+def _parts(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    return (texts[k : k + _ROWS] for k in range(0, len(texts), _ROWS))
 
 
 def identify_language(docs: DataFrame, model: Model, carry: list[str] | None = None) -> DataFrame:
@@ -164,7 +171,7 @@ def identify_language(docs: DataFrame, model: Model, carry: list[str] | None = N
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 16 KB for each pair of related languages
 
     def compute(texts: list[bytes | None]) -> list[pa.Array]:
-        names, scores = shared.value.predict(trigrams(texts))
+        names, scores = (np.concatenate(x) for x in zip(*[shared.value.predict(trigrams(part)) for part in _parts(texts)], strict=True))
         known = [_has_letter(t) for t in texts]
         return [pa.array([n if k else UNKNOWN for n, k in zip(names, known, strict=True)], pa.string()),
                 pa.array(np.where(known, scores, 0.0))]

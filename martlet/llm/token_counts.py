@@ -73,6 +73,16 @@ def _stored_counts(spark: SparkSession, store: str) -> DataFrame:
     return stored.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
 
+def texts_of(hashed: DataFrame, missing: DataFrame) -> DataFrame:
+    """One text for each distinct content in ``missing``, found by the doc_id and hash of a row that has it.
+
+    Rows that share a doc_id, or have none, are told apart by the hash, so no text is fetched for another's content.
+    """
+    wanted = missing.groupBy(F.col("content").alias("missing")).agg(F.min(F.struct("doc_id", "raw")).alias("one"))
+    found = hashed["doc_id"].eqNullSafe(F.col("one.doc_id")) & (hashed["raw"] == F.col("one.raw"))
+    return hashed.join(wanted, found).select("text", "missing")
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, store: str) -> DataFrame:
     """The number of tokens of every whole text, without begin, end or added special tokens; a null text has none.
 
@@ -85,14 +95,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, store: str) -> DataFrame:
     with open(tokenizer, "rb") as file:
         store = f"{store.rstrip('/')}/tokenizer-{hashlib.file_digest(file, 'sha256').hexdigest()}"
     collapse = _drops_white_space(tokenizer)
-    described = map_texts(docs, ["doc_id"], partial(_describe, collapse), "content binary, n_bytes long")
-    described = cut_lineage(described.select("row.doc_id", "content", "n_bytes"))
-
-    missing = (described.join(_stored_counts(spark, store), "content", "left_anti")
-               .groupBy(F.col("content").alias("missing")).agg(F.min("doc_id").alias("one_id")))
-    texts = docs.select("doc_id", "text").join(missing, F.col("doc_id").eqNullSafe(F.col("one_id")))
-    counted = map_texts(texts, ["missing"], partial(_count, tokenizer, collapse), _STORED)
-    # Of rows that share a doc_id, only those with the content looked for count.
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("raw"))
+    described = map_texts(hashed, ["doc_id", "raw"], partial(_describe, collapse), "content binary, n_bytes long")
+    described = cut_lineage(described.select("row.doc_id", "row.raw", "content", "n_bytes"))
+
+    missing = described.join(_stored_counts(spark, store), "content", "left_anti")
+    counted = map_texts(texts_of(hashed, missing), ["missing"], partial(_count, tokenizer, collapse), _STORED)
+    # Should two texts share both doc_id and hash, only the one with the content looked for counts.
     counted.where("content = row.missing").select("content", "n_tokens").write.mode("append").parquet(store)
     return described.join(_stored_counts(spark, store), "content").select("doc_id", "n_bytes", "n_tokens")
 

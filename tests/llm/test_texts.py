@@ -203,3 +203,17 @@ def test_archives_round_trip(spark):
     got = resolve_revisits(read_archives(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_texts_without_doc_ids_are_fetched_once(documents):
+    """Made-up texts, all without doc_id: as many are encoded as there are different ones."""
+    from pyspark.sql import functions as F
+
+    from martlet.llm.token_counts import texts_of
+
+    hashed = documents([(None, f"text number {k}") for k in range(300)]).select("doc_id", "text", F.xxhash64("text").alias("raw"))
+    assert texts_of(hashed, hashed.withColumn("content", F.col("text"))).count() == 300
+
+
+def test_number_signs_are_no_letters():
+    assert not any(language._has_letter(t.encode()) for t in ("½", "²", "Ⅷ", "12_3", "")) and language._has_letter("x½".encode())
