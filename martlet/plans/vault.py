@@ -392,8 +392,9 @@ def _closed_periods(versions: DataFrame) -> DataFrame:
 
 def run_vault_load(spark: SparkSession, t: GameTables, previous: str | None, target: str,
                    load_dttm: dt.datetime, source_id: str) -> DataFrame:
-    """Write the vault to the new folder ``target`` from a batch of raw tables and the previous load.
+    """Write the vault to the new folder ``target`` from all raw rows so far, on top of the previous load.
 
+    ``t`` must hold the history of everyone in it; ``increments.add_to_vault`` takes only the new rows of a day.
     Stored hub and link rows never change; satellite rows whose content changed
     (a corrected payment) are replaced, and a new version ends the one stored
     before it. All other rows keep their ``load_dttm`` and ``source_id``, so
