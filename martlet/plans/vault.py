@@ -221,9 +221,12 @@ def prediction_points(t: GameTables) -> DataFrame:
         F.col("ltv_year").cast("bigint").alias("ltv_year"))
 
 
-def sat_user_prediction_content(t: GameTables) -> DataFrame:
-    """Observed lifetime and trailing-year gold per email, versioned at each payment instant."""
-    points = prediction_points(t).withColumn("_bucket", time_bucket(VALID_FROM))
+def sat_user_prediction_content(t: GameTables, points: DataFrame | None = None) -> DataFrame:
+    """Observed lifetime and trailing-year gold per email, versioned at each payment instant.
+
+    ``points`` takes the ``prediction_points`` where they are stored already.
+    """
+    points = (prediction_points(t) if points is None else points).withColumn("_bucket", time_bucket(VALID_FROM))
     closed = fill_from_neighbours(points, ["email"], [VALID_FROM], "_bucket", VALID_FROM, VALID_TO, "backward",
                                   inclusive=False)
     return closed.select("email", VALID_FROM, VALID_TO, "ltv", "ltv_year")
@@ -273,12 +276,12 @@ def user_satellite_starts(t: GameTables) -> dict[str, DataFrame]:
     }
 
 
-def user_satellites(t: GameTables) -> dict[str, DataFrame]:
+def user_satellites(t: GameTables, points: DataFrame | None = None) -> dict[str, DataFrame]:
     return {
         "sat_user_info": sat_user_info_content(t.player_changes),
         "sat_user_progress": sat_user_progress_content(t.player_changes),
         "sat_user_balance": sat_user_balance_content(t.player_changes),
-        "sat_user_prediction": sat_user_prediction_content(t),
+        "sat_user_prediction": sat_user_prediction_content(t, points),
     }
 
 
@@ -318,7 +321,7 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
     """
     refs = reference_hubs_content(t.game_lookups, t.game_sessions)
     links = vault_links_content(t.item_changes, t.promos, t.game_lookups)
-    sats = user_satellites(t)
+    sats = user_satellites(t, stored(prediction_points(t), "prediction-points"))  # keeps the plan short
     placeholder = t.promos.sparkSession.createDataFrame(
         [(NO_PROMO_KEY, None, None)], "promo_hk string, name string, start_date date")
     tables: dict[str, DataFrame] = {
