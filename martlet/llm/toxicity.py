@@ -24,8 +24,7 @@ from martlet.llm.words import ALPHANUMERIC, Words, blocks, hash_words, map_texts
 #: Most labelled documents that training reads; they are chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 12_000
 THRESHOLD = 0.7
-_BITS = 18
-_STEM_BYTES = 4
+_STEM_BYTES = 6
 #: Standard deviations by which a feature must be commoner in toxic documents than chance would have it.
 _SURPRISE = 4.0
 _STEPS, _DECAY = 300, 0.05
@@ -55,9 +54,8 @@ def sentences(texts: list[bytes | None]) -> Sentences:
     for k in range(_STEM_BYTES):
         at = words.starts + k
         stems = stems << np.uint64(8) | np.where(at < words.ends, raw[at], 0).astype(np.uint64)
-    features = (np.stack([words.codes, mix(stems)]) >> np.uint64(64 - _BITS)).astype(np.int32)
     first = np.flatnonzero(opens)
-    return Sentences(words, features, np.append(first, count), np.searchsorted(first, words.bounds))
+    return Sentences(words, np.stack([words.codes, mix(stems)]), np.append(first, count), np.searchsorted(first, words.bounds))
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -71,16 +69,24 @@ def _evidence(total: np.ndarray, bias: float) -> np.ndarray:
     return np.logaddexp(0, bias + np.clip(total, 0, 60)) - np.logaddexp(0, bias)
 
 
+def _find(chosen: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The index in ``chosen`` (sorted) of each feature, -1 for those that aren't in it."""
+    at = np.searchsorted(chosen, features)
+    return np.where(np.append(chosen, np.uint64(0))[at] == features, at, -1) if len(chosen) else np.full(at.shape, -1)
+
+
 class Model(NamedTuple):
-    """Weights of word features, how much weight makes a sentence toxic (negated), and the score of a clean document."""
+    """Telling features (sorted), their weights, how much weight makes a sentence toxic (negated), and the score of a
+    clean document."""
 
+    chosen: np.ndarray
     weights: np.ndarray
     bias: float
     document: float
 
     def score(self, found: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities of the sentences and of the documents."""
-        weights = self.weights[found.features].sum(axis=0)
+        weights = np.append(self.weights, 0)[_find(self.chosen, found.features)].sum(axis=0)
         telling = np.flatnonzero(weights)  # sums over these alone are exact 0 elsewhere
         sentence = np.searchsorted(found.first, telling, "right") - 1
         evidence = _evidence(np.bincount(sentence, weights[telling], minlength=len(found.first) - 1), self.bias)
@@ -88,31 +94,29 @@ class Model(NamedTuple):
         return -np.expm1(-evidence), -np.expm1(-by_document)
 
 
-def _occurrences(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's distinct features, as documents and features."""
-    documents = np.broadcast_to(found.words.documents(), found.features.shape)
-    return np.divmod(np.unique(documents.astype(np.int64) << _BITS | found.features), 1 << _BITS)
-
-
 def choose_features(texts: DataFrame) -> np.ndarray:
     """Features that are commoner in toxic documents than chance would have it (``texts``: toxic, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, (1 << _BITS) + 1), np.int64)  # documents by label; the last column counts them all
         for block in blocks(batches, "text"):
-            toxic = block.column("toxic").to_numpy()
-            documents, features = _occurrences(sentences(utf8(block.column("text"))))
-            for label in (0, 1):
-                held[label] += np.bincount(features[toxic[documents] == label], minlength=held.shape[1])
-                held[label, -1] += (toxic == label).sum()
-        some = np.flatnonzero(held.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, *held[:, some])], ["feature", "other", "toxic"])
+            toxic = block.column("toxic").to_numpy() == 1
+            found = sentences(utf8(block.column("text")))
+            features, place = np.unique(found.features, return_inverse=True)
+            documents = np.broadcast_to(found.words.documents(), found.features.shape)
+            document, place = np.divmod(np.unique(documents * max(1, len(features)) + place.reshape(documents.shape)),
+                                        max(1, len(features)))
+            held = [np.bincount(place[toxic[document] == label], minlength=len(features)) for label in (False, True)]
+            yield pa.RecordBatch.from_arrays(  # the row without a feature counts all documents
+                [pa.array([None, *features.view(np.int64).tolist()], pa.int64()),
+                 pa.array(np.append((~toxic).sum(), held[0])), pa.array(np.append(toxic.sum(), held[1]))],
+                ["feature", "other", "toxic"])
 
     counts = (texts.select("toxic", "text").mapInArrow(count, "feature long, other long, toxic long")
               .groupBy("feature").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
-    rows = np.array([tuple(r) for r in counts.where(f"toxic >= 3 or feature = {1 << _BITS}").collect()], np.int64)
-    feature, other, toxic = rows.reshape(-1, 3).T
-    every = feature == 1 << _BITS
+    rows = counts.where("toxic >= 3 or feature is null").toArrow()
+    every = rows["feature"].is_null().to_numpy()
+    feature = rows["feature"].fill_null(0).to_numpy().astype(np.int64).view(np.uint64)
+    other, toxic = (rows[c].to_numpy() for c in ("other", "toxic"))
     rate = toxic[every].sum() / max(1, (toxic + other)[every].sum())
     total = toxic + other
     surprise = (toxic - rate * total) / np.sqrt(np.maximum(rate * (1 - rate) * total, 1e-9))
@@ -126,7 +130,7 @@ def fit(chosen: np.ndarray, counts: np.ndarray, places: list[np.ndarray], toxic:
     sentence numbers and one of indexes into ``chosen``.
     """
     if not toxic.any() or toxic.all():
-        return Model(np.zeros(1 << _BITS, np.float32), -6.0, 20.0 if toxic.any() else -20.0)
+        return Model(chosen[:0], np.zeros(0), -6.0, 20.0 if toxic.any() else -20.0)
     owner = np.repeat(np.arange(len(toxic)), [p.shape[1] for p in places])
     sentence, column = np.concatenate(places, axis=1)
     active, row = np.unique((np.cumsum(counts) - counts)[owner] + sentence, return_inverse=True)
@@ -146,20 +150,17 @@ def fit(chosen: np.ndarray, counts: np.ndarray, places: list[np.ndarray], toxic:
             [(by_sentence * (slope - 1 / (1 + np.exp(-bias)))).sum(), pull[counts > 0].sum() / (1 + np.exp(-document))]])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         point = point - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(1 << _BITS, np.float32)
-    weights[chosen] = point[:-2]
-    return Model(weights, float(point[-2]), float(point[-1]))
+    return Model(chosen, point[:-2], float(point[-2]), float(point[-1]))
 
 
 def _find_places(chosen: np.ndarray, texts: list[bytes | None]) -> list[pa.Array]:
     found = sentences(texts)
-    index = np.full(1 << _BITS, -1, np.int32)
-    index[chosen] = np.arange(len(chosen))
+    index = _find(chosen, found.features.T)
     sentence = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
-    word, kind = np.nonzero(index[found.features.T] >= 0)
+    word, kind = np.nonzero(index >= 0)
     edges, places = np.searchsorted(word, found.words.bounds), []
     for a, b, first in zip(edges, edges[1:], found.bounds, strict=False):
-        places.append(np.stack([sentence[word[a:b]] - first, index[found.features[kind[a:b], word[a:b]]]])
+        places.append(np.stack([sentence[word[a:b]] - first, index[word[a:b], kind[a:b]]])
                       .astype(np.int32).tobytes())
     return [pa.array(np.diff(found.bounds)), pa.array(places, pa.binary())]
 
@@ -185,7 +186,7 @@ def score_toxicity(docs: DataFrame, model: Model, carry: list[str] | None = None
     Returns a row per document: the carried columns in the struct ``row`` (doc_id by default), ``score`` (0 to 1; 0
     for texts without words) and ``sentences``, those likelier toxic than not, with their scores, in text order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a weight for each of 2**18 features
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # telling words of a bounded sample
 
     def compute(texts: list[bytes | None]) -> list[pa.Array]:
         found = sentences(texts)
