@@ -1,14 +1,20 @@
-"""License notices found by their wording and confirmed by conditional compression.
+"""License notices found by conditional compression and confirmed by their wording.
 
-The text around every word that notices use is searched for known notices, whatever its line breaks and comment marks.
-A passage is taken for a known notice if the words that tell licenses apart (names, versions, clauses) are the same and
-most of the others are there; what stands before or after it doesn't matter. The passage is then compressed on its own
-and again with the known notice as a zstandard raw dictionary: where several notices fit, the one that saves most wins.
+The text around every word that notices use is cut into blocks. Each block is compressed on its own and again with every
+known notice as a zstandard raw dictionary: a notice that stands in the block saves most of the bytes it saves on its
+own wording. The notices that save enough are then compared with the block word by word, whatever its line breaks and
+comment marks. A passage is taken for a notice if the words that tell licenses apart (names, versions, clauses) are the
+same and most of the others are there; what stands before or after it doesn't matter. Where several notices are
+confirmed for one passage, the one that saves most on the passage wins.
+
+Limits: text more than 1000 bytes away from such a word isn't searched, nor are notices found that are stretched over
+more than 2048 characters. SPDX tags name their license themselves, so they are read, not ranked.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -101,15 +107,26 @@ _FILLERS = frozenset(
     "shared software source terms text that the these this to under unported use used version with work you your v".split())
 #: Least share of a notice's words that must be there, and most words between two telling ones besides its own.
 _SHARE, _SLACK = 0.7, 10
+#: Characters from one block to the next; a block is twice as long, so that a notice lies whole in one of them.
+_STEP = 2048
+#: Least share of the bytes a notice saves on its own wording that it must save on a block, less some bytes. Notices put
+#: into blocks of other text saved 0.2 and more. Among other notices, whose words repeat, short ones cost up to 7 bytes.
+_SAVES, _SPARED = 0.1, 12
+#: The same settings for every notice, whatever its length, so that sizes can be compared.
+_SETTINGS = zstandard.ZstdCompressionParameters(
+    window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=4, target_length=32,
+    strategy=zstandard.STRATEGY_GREEDY, write_content_size=0)
 
 
 class Template(NamedTuple):
-    """A known notice: its words, the places of the telling ones among them, and a compressor that knows it."""
+    """A known notice: its words, the places of the telling ones among them, a compressor that knows it, and the bytes
+    that this saves on the notice itself."""
 
     license: str
     words: list[str]
     places: list[int]
     compressor: zstandard.ZstdCompressor
+    saves: int
 
     @property
     def numbered(self) -> bool:
@@ -140,7 +157,8 @@ def _words(text: str) -> list[str]:
 
 def _knowing(notice: str) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(dict_data=known)
+    known.precompute_compress(compression_params=_SETTINGS)
+    return zstandard.ZstdCompressor(dict_data=known, compression_params=_SETTINGS)
 
 
 @lru_cache(maxsize=1)
@@ -151,16 +169,27 @@ def _templates() -> tuple[dict[tuple[str, bool], list[Template]], frozenset[str]
         for notice in notices:
             words = _words(notice)
             places = [k for k, w in enumerate(words) if w not in _FILLERS]
-            template = Template(license_id, words, places, _knowing(notice))
+            knowing = _knowing(notice)
+            template = Template(license_id, words, places, knowing, _saved(notice.lower(), knowing)[0])
             by_first[words[places[0]], template.numbered].append(template)
             telling.update(words[k] for k in places)
     return dict(by_first), frozenset(telling)
 
 
+@lru_cache(maxsize=1)
+def _knowing_nothing() -> zstandard.ZstdCompressor:
+    return _knowing("\0" * 64)
+
+
+def _folded(passage: str) -> bytes:
+    """A passage without line breaks and comment marks."""
+    return " ".join(re.sub(r"[^\w.,:;()\"'/-]+", " ", passage).split()).encode()
+
+
 def _saved(passage: str, compressor: zstandard.ZstdCompressor) -> tuple[int, float]:
     """Bytes that a known notice saves when the passage is compressed, and their share."""
-    folded = " ".join(re.sub(r"[^\w.,:;()\"'/-]+", " ", passage).split()).encode()
-    alone = len(zstandard.ZstdCompressor().compress(folded))
+    folded = _folded(passage)
+    alone = len(_knowing_nothing().compress(folded))
     less = alone - len(compressor.compress(folded))
     return less, round(less / alone, 4)
 
@@ -177,19 +206,27 @@ def _tagged(text: str) -> list[Notice]:
     return out
 
 
-def find_notices(text: str) -> list[Notice]:
-    """The license notices in a text, in text order."""
-    tagged = _tagged(text)
-    holders = [h.span(h.lastindex) for h in _HOLDERS.finditer(text)]
-    found = [(_word(w[0].lower()), *w.span()) for w in _WORD.finditer(text)
-             if not any(a <= w.start() < b for a, b in holders)]
+def _ranked(block: str) -> dict[tuple[str, bool], list[Template]]:
+    """The known notices that save enough when the block is compressed, best first, by first telling word."""
+    folded = _folded(block.lower())
+    alone = len(_knowing_nothing().compress(folded))
+    saved = [(alone - len(t.compressor.compress(folded)), t) for ts in _templates()[0].values() for t in ts]
+    winners = defaultdict(list)
+    for _, t in sorted(((less, t) for less, t in saved if less >= _SAVES * t.saves - _SPARED), key=lambda s: -s[0]):
+        winners[t.words[t.places[0]], t.numbered].append(t)
+    return winners
+
+
+def _confirmed(text: str, found: list[tuple[str, int, int]],
+               winners: dict[tuple[str, bool], list[Template]]) -> list[Notice]:
+    """Where the words of a block (with their spans in ``text``) are those of a known notice, best savings first."""
+    telling = _templates()[1]
     words = [w for w, _, _ in found]
-    by_first, telling = _templates()
     fitting: list[tuple[int, int, Notice]] = []
     for numbered in (False, True):
         at = [k for k, w in enumerate(words) if w in telling and (numbered or not w[0].isdigit())]
         for i, first in enumerate(at):
-            for template in by_first.get((words[first], numbered), ()):
+            for template in winners.get((words[first], numbered), ()):
                 places = at[i : i + len(template.places)]
                 if [words[k] for k in places] != [template.words[k] for k in template.places]:
                     continue
@@ -202,10 +239,26 @@ def find_notices(text: str) -> list[Notice]:
                     high = min(high, at[i + len(places)])
                 if fit := _align(text, found, template, low, min(high, len(words))):
                     fitting.append(fit)
-    out = tagged
-    for _, _, notice in sorted(fitting, key=lambda f: (-f[0], f[1])):
-        if all(notice.end <= o.start or notice.start >= o.end for o in out):
-            out = [*out, notice]
+    return [notice for _, _, notice in sorted(fitting, key=lambda f: (-f[0], f[1]))]
+
+
+def find_notices(text: str) -> list[Notice]:
+    """The license notices in a text, in text order."""
+    out = _tagged(text)
+    holders = [h.span(h.lastindex) for h in _HOLDERS.finditer(text)]
+    plain = "".join(text[a:b] + " " * (d - b) for (a, b), d in zip(
+        zip([0, *(h[1] for h in holders)], [*(h[0] for h in holders), len(text)], strict=True),
+        [*(h[1] for h in holders), len(text)], strict=True))
+    found = [(_word(w[0].lower()), *w.span()) for w in _WORD.finditer(plain)]
+    starts = [start for _, start, _ in found]
+    for at in range(0, max(1, len(text) - _STEP), _STEP):
+        last = at + 2 * _STEP >= len(text)
+        block = found[bisect_left(starts, at) : bisect_left(starts, at + 2 * _STEP)]
+        near = [o for o in out if o.end > at]
+        for notice in _confirmed(text, block, _ranked(plain[at : at + 2 * _STEP])):
+            if (last or notice.start < at + _STEP) and all(notice.end <= o.start or notice.start >= o.end for o in near):
+                near.append(notice)
+                out.append(notice)
     return sorted(out, key=lambda n: n.start)
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from martlet.llm import language, toxicity
 from martlet.llm.archives import read_archives, resolve_revisits, write_archives
 from martlet.llm.contamination import find_benchmark_text, without_benchmark_text
-from martlet.llm.licenses import find_licenses, identify_notice
+from martlet.llm.licenses import find_licenses, find_notices, identify_notice
 from martlet.llm.packing import pack
 from martlet.llm.storage import new_folder
 from martlet.llm.token_counts import count_tokens
@@ -146,6 +146,16 @@ def test_license_notices_among_other_words(documents, text, expected):
     assert [n.license for n in find_licenses(documents([(1, text)])).first().notices] == expected
 
 
+def test_many_license_notices_in_one_text():
+    """A file of third-party notices: every notice is found, in its place."""
+    notices = [(BSD + NAMES + AS_IS, "BSD-3-Clause"), (MIT, "MIT"), (GPL, "GPL-3.0-or-later"),
+               ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("sky " * 700, None)]
+    rng = random.Random(2)
+    chosen = [rng.choice(notices) for _ in range(600)]
+    found = find_notices("\n\n".join(f"Part {k}, by its authors\n\n{text}" for k, (text, _) in enumerate(chosen)))
+    assert [n.license for n in found] == [license_id for _, license_id in chosen if license_id]
+
+
 def test_long_clean_text_is_not_toxic(spark, documents):
     """The insult is made up. Some toxic documents hold no telling word."""
     rows = [(k, "sun and moon. " * 5 + "you blorgface. " * (k % 4 == 0)) for k in range(400)]
@@ -156,6 +166,16 @@ def test_long_clean_text_is_not_toxic(spark, documents):
     assert scores[1] < 0.2 and scores[2] >= toxicity.THRESHOLD
 
 
+def test_many_different_clean_words_are_not_toxic(spark, documents, data_root):
+    """The words are random letters."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 10))) for _ in range(100_000)]
+    rows = [(n, " ".join(w + "." * (k % 12 == 11) for k, w in enumerate(words[:n]))) for n in (1_000, 20_000, 100_000)]
+    scores = toxicity.score_toxicity(documents(rows), toxicity.train(docs, labels)).collect()
+    assert max(r.score for r in scores) < 0.2
+
+
 def test_toxicity_finds_the_sentence(spark, documents):
     """The insult is made up."""
     rng = random.Random(4)
