@@ -10,6 +10,8 @@ never pairs every event of a player with every version.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,57 +194,55 @@ def _any_null(df: DataFrame) -> Column:
     return cond
 
 
-def integrity_audit(t: GameTables) -> DataFrame:
-    """Violation counts of keys, references, required values and value sets in the raw tables.
+def _violations(rows: DataFrame, found: dict[tuple[str, str], Column]) -> DataFrame:
+    """A row per (table, rule) with the sum of its column over all rows, 0 if there are none."""
+    counts = [F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                       F.coalesce(F.sum(count.cast("bigint")), F.lit(0)).alias("violations"))
+              for (table, rule), count in found.items()]
+    return rows.agg(F.array(*counts).alias("counts")).selectExpr("inline(counts)")
+
+
+def _row_rules(df: DataFrame, table: str, keys: list[str], **rules: Column) -> DataFrame:
+    """Repeated keys and the rows that break each of ``rules``, in one pass over the table."""
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(c).alias(r) for r, c in rules.items()])
+    return _violations(groups, {(table, "duplicate_key"): F.col("n") - 1, **{(table, r): F.col(r) for r in rules}})
+
 
-    Reference checks are left-anti joins against distinct key sets; every
-    count is an aggregate, so nothing is collected per row.
+def _unknown(known: Column, reference: DataFrame, **tables: tuple[DataFrame, str, str]) -> DataFrame:
+    """Rows whose key (table: rows, column, rule) is null or not in ``reference``, for all tables in one shuffle.
+
+    References and referring rows are counted per key together, without a join, so a key that very many rows share is
+    summed up before the shuffle.
     """
-    lookups = t.game_lookups
-    users = t.player_changes.select("user_id").distinct()
-    items = t.item_changes.select("item_id").distinct()
-    methods = lookups.where(F.col("kind") == "payment_method").select(F.col("id").alias("method_id")).distinct()
-    platforms = lookups.where(F.col("kind") == "platform").select(F.col("name").alias("platform")).distinct()
-    groups = lookups.where(F.col("kind") == "item_group").select(F.col("id").alias("group_id")).distinct()
-
-    def count(df: DataFrame, table: str, rule: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-    def duplicates(df: DataFrame, keys: list[str], table: str) -> DataFrame:
-        agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        return agg.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations")
-
-    def unknown(df: DataFrame, ref: DataFrame, key: str) -> DataFrame:
-        return df.where(F.col(key).isNotNull()).join(ref, key, "left_anti").unionByName(
-            df.where(F.col(key).isNull()))
-
-    p, pay, s = t.purchases, t.payments, t.game_sessions
+    rows = reference.select(known.alias("key"), F.lit("").alias("source"))
+    for table, (df, column, _) in tables.items():
+        rows = rows.unionByName(df.select(F.col(column).alias("key"), F.lit(table).alias("source")))
+    keys = rows.groupBy("key").agg(*[F.count_if(F.col("source") == s).alias(f"n_{s}") for s in ("", *tables)])
+    missing = F.col("key").isNull() | (F.col("n_") == 0)
+    return _violations(keys, {(t, rule): F.when(missing, F.col(f"n_{t}")) for t, (_, _, rule) in tables.items()})
+
+
+def integrity_audit(t: GameTables) -> DataFrame:
+    """Violation counts of keys, references, required values and value sets in the raw tables."""
+    lookups = {kind: t.game_lookups.where(F.col("kind") == kind) for kind in ("payment_method", "platform", "item_group")}
+    items, promos = t.item_changes, t.promos
     parts = [
-        duplicates(p, ["purchase_id"], "purchases"),
-        count(unknown(p, users, "user_id"), "purchases", "unknown_user"),
-        count(unknown(p, items, "item_id"), "purchases", "unknown_item"),
-        count(p.where(_any_null(p)), "purchases", "null_value"),
-        count(p.where(~F.coalesce(F.col("purchase_type").isin("silver", "gold"), F.lit(False))), "purchases",
-              "bad_value"),
-        duplicates(pay, ["payment_id"], "payments"),
-        count(unknown(pay, users, "user_id"), "payments", "unknown_user"),
-        count(unknown(pay, methods, "method_id"), "payments", "unknown_method"),
-        count(pay.where(_any_null(pay)), "payments", "null_value"),
-        duplicates(s, ["user_id", "start_time"], "game_sessions"),
-        count(unknown(s, users, "user_id"), "game_sessions", "unknown_user"),
-        count(unknown(s, platforms, "platform"), "game_sessions", "bad_value"),
-        count(t.player_changes.where(_any_null(t.player_changes)), "player_changes", "null_value"),
-        count(t.item_changes.where(F.col("price_silver").isNull() & F.col("price_gold").isNull()), "item_changes",
-              "no_price"),
-        count(t.promos.where(F.col("end_date") < F.col("start_date")), "promos", "bad_period"),
-        count(unknown(t.promos, groups, "group_id"), "promos", "unknown_group"),
+        _row_rules(t.purchases, "purchases", ["purchase_id"], null_value=_any_null(t.purchases),
+                   bad_value=~F.coalesce(F.col("purchase_type").isin("silver", "gold"), F.lit(False))),
+        _row_rules(t.payments, "payments", ["payment_id"], null_value=_any_null(t.payments)),
+        _row_rules(t.game_sessions, "game_sessions", ["user_id", "start_time"]),
+        _unknown(F.col("user_id"), t.player_changes, purchases=(t.purchases, "user_id", "unknown_user"),
+                 payments=(t.payments, "user_id", "unknown_user"),
+                 game_sessions=(t.game_sessions, "user_id", "unknown_user")),
+        _unknown(F.col("item_id"), items, purchases=(t.purchases, "item_id", "unknown_item")),
+        _unknown(F.col("id"), lookups["payment_method"], payments=(t.payments, "method_id", "unknown_method")),
+        _unknown(F.col("name"), lookups["platform"], game_sessions=(t.game_sessions, "platform", "bad_value")),
+        _unknown(F.col("id"), lookups["item_group"], promos=(promos, "group_id", "unknown_group")),
+        _violations(t.player_changes, {("player_changes", "null_value"): _any_null(t.player_changes)}),
+        _violations(items, {("item_changes", "no_price"): F.col("price_silver").isNull() & F.col("price_gold").isNull()}),
+        _violations(promos, {("promos", "bad_period"): F.col("end_date") < F.col("start_date")}),
     ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_integrity_audit(spark: SparkSession, folder: str, audit_path: str) -> None:
