@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.operators.joins import broadcast_if_bounded
 from martlet.session import new_folder
 from martlet.sources.copytext import copy_fields, split_copy_fields
 from martlet.sources.tables import read_table
@@ -185,6 +186,37 @@ def latest_valid_delivery(lines: DataFrame) -> int | None:
     return latest_delivery(lines.select("load_id").distinct().join(bad, "load_id", "left_anti"))
 
 
+def catalogue_changes(lines: DataFrame) -> DataFrame:
+    """What each delivery adds, changes and removes against the one before, file by file and key by key.
+
+    The key is a line's first field, in partsupp.txt its first two. A key has changed if the deliveries' sets of lines
+    with it differ. Every line is compared with its own copy in the other delivery, so a key with very many lines is
+    spread over tasks.
+    """
+    fields = split_copy_fields(F.col("line"))
+    paired = F.col("file_name") == "partsupp.txt"
+    keyed = lines.select("load_id", "file_name", "line", F.get(fields, 0).alias("key_1"),
+                         F.when(paired, F.get(fields, 1)).alias("key_2"))
+    keyed = keyed.where(F.col("key_1").isNotNull() & (~paired | F.col("key_2").isNotNull()))
+    in_order = Window.orderBy("load_id")  # a row per delivery
+    loads = lines.select("load_id").distinct().select(
+        "load_id", F.lead("load_id").over(in_order).alias("next"), (F.row_number().over(in_order) == 1).alias("first"))
+    sides = F.array(F.struct(F.when(~F.col("first"), F.col("load_id")).alias("load_id"), F.lit(True).alias("new")),
+                    F.struct(F.col("next").alias("load_id"), F.lit(False).alias("new")))
+    roles = loads.select(F.col("load_id").alias("of"), F.explode(sides).alias("role")).select("of", "role.*").dropna()
+    compared = keyed.withColumnRenamed("load_id", "of").join(broadcast_if_bounded(roles), "of")
+    key = ["load_id", "file_name", "key_1", "key_2"]
+    by_line = compared.groupBy(*key, "line").agg(F.bool_or("new").alias("new"), F.bool_or(~F.col("new")).alias("old"))
+    by_key = by_line.groupBy(*key).agg(F.bool_or("new").alias("new"), F.bool_or("old").alias("old"),
+                                       F.bool_or(F.col("new") != F.col("old")).alias("differs"))
+    change = F.when(~F.col("old"), "added").when(~F.col("new"), "removed").otherwise("changed")
+    return by_key.where("differs").select(*key, change.alias("change"))
+
+
+def catalogue_changes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue_changes(read_table(spark, folder, "copy_lines"))
+
+
 def cheapest_suppliers(tables: dict[str, DataFrame]) -> DataFrame:
     """Per part and region: the supplier with the lowest cost (the smallest key on ties), that cost, and all suppliers.
 
@@ -326,3 +358,20 @@ o AS (SELECT DISTINCT rtrim(r.name, ' ') AS region, p.part::INT AS part_key, s.s
 SELECT region, part_key, arg_min(supplier_key, (cost, supplier_key)) AS supplier_key, min(cost) AS min_cost,
        count(DISTINCT supplier_key) AS suppliers FROM o GROUP BY region, part_key
 """
+
+CATALOGUE_CHANGES_SQL = f"""
+WITH loads AS (SELECT load_id, lag(load_id) OVER (ORDER BY load_id) AS before FROM (SELECT DISTINCT load_id FROM copy_lines)),
+fields AS (SELECT load_id, file_name, line, {_SPLIT_SQL} AS f FROM copy_lines),
+keyed AS (
+  SELECT load_id, file_name, f[1] AS key_1, CASE WHEN file_name = 'partsupp.txt' THEN f[2] END AS key_2,
+         list_sort(list(DISTINCT line)) AS lines
+  FROM fields WHERE f[1] IS NOT NULL AND (file_name <> 'partsupp.txt' OR f[2] IS NOT NULL) GROUP BY ALL),
+new AS (SELECT l.load_id AS at, k.* FROM keyed k JOIN loads l ON k.load_id = l.load_id WHERE l.before IS NOT NULL),
+old AS (SELECT l.load_id AS at, k.* FROM keyed k JOIN loads l ON k.load_id = l.before)
+SELECT coalesce(n.at, o.at) AS load_id, coalesce(n.file_name, o.file_name) AS file_name,
+       coalesce(n.key_1, o.key_1) AS key_1, coalesce(n.key_2, o.key_2) AS key_2,
+       CASE WHEN o.at IS NULL THEN 'added' WHEN n.at IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM new n FULL JOIN old o ON n.at = o.at AND n.file_name = o.file_name AND n.key_1 = o.key_1
+  AND n.key_2 IS NOT DISTINCT FROM o.key_2
+WHERE n.lines IS DISTINCT FROM o.lines
+"""

@@ -9,7 +9,7 @@ small reference tables; those are broadcast only after their size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.numeric import safe_corr
@@ -303,3 +303,66 @@ def run_top_routes(spark: SparkSession, flights_path: str, result_path: str, k:
 
 def run_airport_delays(spark: SparkSession, flights_path: str, result_path: str, threshold: float = 1000) -> None:
     write_parquet(airport_delays(read_flights(spark, flights_path), threshold), result_path)
+
+
+# --------------------------------------------------------------------------- late aircraft
+
+_TURNAROUND = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY", "airport"]
+
+
+def delay_knock_on(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """How often flights leave each airport late after their aircraft came in late, and after it came in on time.
+
+    A flight's inbound is the last other flight of the same aircraft and date that was due at its origin by its scheduled
+    departure; of flights due at the same time, the one with the greatest delay. Flights due after midnight are nobody's
+    inbound. Equal rows are one flight.
+
+    Arrivals are counted per time and delay and departures per time before they are put in order, so the rows of one
+    aircraft, day and airport stay few even if a placeholder tail number holds a large part of all flights.
+    """
+    rows = flights.distinct().where("TAIL_NUMBER <> ''")
+    arrival, departure, delay = F.col("SCHEDULED_ARRIVAL"), F.col("SCHEDULED_DEPARTURE"), F.col("ARRIVAL_DELAY")
+    came = arrival.isNotNull() & delay.isNotNull() & ~F.coalesce(arrival < departure, F.lit(False))
+    arrivals = (rows.where(came).groupBy(*_TURNAROUND[:-1], F.col("DESTINATION_AIRPORT").alias("airport"),
+                                         arrival.alias("at"), delay.alias("delay")).agg(F.count("*").alias("n")))
+    # A round trip without duration is due when it leaves: it must not count as its own inbound.
+    own = F.when(came & (F.col("ORIGIN_AIRPORT") == F.col("DESTINATION_AIRPORT")) & (arrival == departure), delay)
+    departures = (rows.where(departure.isNotNull() & F.col("DEPARTURE_DELAY").isNotNull())
+                  .groupBy(*_TURNAROUND[:-1], F.col("ORIGIN_AIRPORT").alias("airport"), departure.alias("at"), own.alias("own"))
+                  .agg(F.count("*").alias("n"), F.count_if(F.col("DEPARTURE_DELAY") >= late_minutes).alias("n_late")))
+    by_delay = Window.partitionBy(*_TURNAROUND).orderBy("at", "delay")
+    other = F.when(F.col("n") > 1, F.col("delay")).otherwise(F.lag("delay").over(by_delay))
+    events = arrivals.select(*_TURNAROUND, "at", F.struct("delay", other.alias("other")).alias("last")).unionByName(
+        departures, allowMissingColumns=True)
+    until = (Window.partitionBy(*_TURNAROUND).orderBy("at", F.col("last").isNull(), "last.delay")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = events.withColumn("last", F.last("last", ignorenulls=True).over(until)).where("n is not null")
+    inbound = F.when(F.col("own") == F.col("last.delay"), F.col("last.other")).otherwise(F.col("last.delay"))
+    turned = found.withColumn("late_in", inbound >= late_minutes).where("late_in is not null")
+    sums = turned.groupBy(F.col("airport").alias("ORIGIN_AIRPORT")).agg(
+        F.sum("n").alias("turnarounds"), F.sum(F.when(F.col("late_in"), F.col("n")).otherwise(0)).alias("late_in"),
+        F.sum(F.when(F.col("late_in"), F.col("n_late")).otherwise(0)).alias("late_both"), F.sum("n_late").alias("late_out"))
+    return sums.select("ORIGIN_AIRPORT", "turnarounds", "late_in",
+                       F.try_divide("late_both", "late_in").alias("late_after_late"),
+                       F.try_divide(F.col("late_out") - F.col("late_both"), F.col("turnarounds") - F.col("late_in"))
+                       .alias("late_after_punctual"))
+
+
+def delay_knock_on_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_knock_on(_flights(spark, folder))
+
+
+DELAY_KNOCK_ON_SQL = """
+WITH f AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM flights WHERE TAIL_NUMBER <> '')),
+pairs AS (
+  SELECT d.id, d.ORIGIN_AIRPORT, d.DEPARTURE_DELAY >= 15 AS late_out, a.ARRIVAL_DELAY >= 15 AS late,
+         row_number() OVER (PARTITION BY d.id ORDER BY a.SCHEDULED_ARRIVAL DESC, a.ARRIVAL_DELAY DESC) AS k
+  FROM f d JOIN f a ON a.TAIL_NUMBER = d.TAIL_NUMBER AND a.YEAR = d.YEAR AND a.MONTH = d.MONTH AND a.DAY = d.DAY
+    AND a.DESTINATION_AIRPORT = d.ORIGIN_AIRPORT AND a.id <> d.id AND a.SCHEDULED_ARRIVAL <= d.SCHEDULED_DEPARTURE
+  WHERE a.ARRIVAL_DELAY IS NOT NULL AND d.DEPARTURE_DELAY IS NOT NULL
+    AND NOT coalesce(a.SCHEDULED_ARRIVAL < a.SCHEDULED_DEPARTURE, false))
+SELECT ORIGIN_AIRPORT, count(*) AS turnarounds, count(*) FILTER (WHERE late) AS late_in,
+       avg(CAST(late_out AS INTEGER)) FILTER (WHERE late) AS late_after_late,
+       avg(CAST(late_out AS INTEGER)) FILTER (WHERE NOT late) AS late_after_punctual
+FROM pairs WHERE k = 1 GROUP BY ORIGIN_AIRPORT
+"""

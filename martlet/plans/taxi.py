@@ -299,3 +299,36 @@ FROM c WHERE short OR pickup IS NULL OR NOT payment_ok OR NOT tip_ok
 """
 
 __all__ = ["TRIP_NAMES"]
+
+
+# --------------------------------------------------------------------------- trips between zones
+
+def zone_trip_times(trips: DataFrame) -> DataFrame:
+    """Exact median duration, distance and fare of the trips from each zone to each other, and the duration that nine in
+    ten trips don't exceed.
+
+    Trips need both zones and a drop-off after the pickup. Negative fares are refunds or disputes and don't count.
+    Percentiles keep one count per distinct value, so a pair of zones with very many trips is counted before the shuffle.
+    """
+    elapsed = F.expr("timestampdiff(MICROSECOND, tpep_pickup_datetime, tpep_dropoff_datetime)")
+    known = trips.where("pulocation_id is not null and dolocation_id is not null").withColumn("minutes", elapsed / 6e7)
+    return known.where("minutes > 0").groupBy("pulocation_id", "dolocation_id").agg(
+        F.count("*").alias("trips"), F.median("minutes").alias("median_minutes"),
+        F.expr("percentile_disc(0.9) within group (order by minutes)").alias("p90_minutes"),
+        F.median("trip_distance").alias("median_distance"),
+        F.median(F.when(F.col("fare_amount") >= 0, F.col("fare_amount"))).alias("median_fare"))
+
+
+def zone_trip_times_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return zone_trip_times(trips_csv_from_folder(spark, folder))
+
+
+ZONE_TRIP_TIMES_SQL = f"""
+WITH trips AS (
+  SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 6e7 AS minutes FROM ({TYPED_TRIPS_SQL})
+  WHERE pulocation_id IS NOT NULL AND dolocation_id IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime)
+SELECT pulocation_id, dolocation_id, count(*) AS trips, median(minutes) AS median_minutes,
+       quantile_disc(minutes, 0.9) AS p90_minutes, median(trip_distance) AS median_distance,
+       median(fare_amount) FILTER (WHERE fare_amount >= 0) AS median_fare
+FROM trips GROUP BY pulocation_id, dolocation_id
+"""
