@@ -44,17 +44,19 @@ def hashed(texts: list[bytes | None]) -> Words:
 
 def windows_of(ids: list[object], texts: list[bytes | None], window: int) -> Windows:
     """All windows of the items, equal ones once; an item shorter than a window is one window."""
-    words, held = hashed(texts), defaultdict(set)
+    words, held, place = hashed(texts), defaultdict(set), {}
     for i, (a, b) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
         item = [words.data[s:e] for s, e in zip(words.starts[a:b], words.ends[a:b], strict=True)]
         for k in range(max(1, len(item) - window + 1) if item else 0):
-            held[tuple(item[k : k + window])].add(i)
+            held[found := tuple(item[k : k + window])].add(i)
+            place.setdefault(found, a + k)
     by_length = sorted(held, key=lambda w: (min(len(w), SHINGLE), len(w)))
+    all_codes = {size: sequence_codes(words.codes, size) for size in range(1, SHINGLE + 1)}
     shingles: dict[int, list[np.ndarray]] = defaultdict(list)
     for w in by_length:
         size = min(len(w), SHINGLE)
-        codes = sequence_codes(hash_words([b" ".join(w)], ALPHANUMERIC).codes, size)
-        shingles[size].append(np.pad(codes, (0, window - len(codes)), "edge"))
+        codes = all_codes[size][place[w] : place[w] + len(w) - size + 1]
+        shingles[size].append(codes[np.minimum(np.arange(window), len(codes) - 1)])  # the last one fills the row
     return Windows(by_length, [sorted(held[w]) for w in by_length], ids,
                    {k: np.array(v, np.uint64) for k, v in shingles.items()})
 
