@@ -7,6 +7,7 @@ by Spark's text writer, whose line separator is the end of a record, so their co
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -81,7 +82,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def records(content: bytes) -> Iterator[dict]:
-    """The page records of an uncompressed archive file; payloads are found by their stated length."""
+    """The page records of an archive file, gzipped or not; payloads are found by their stated length."""
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = content.find(b"WARC/")
     while at >= 0:
         body = content.index(b"\r\n\r\n", at) + 4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -224,6 +225,12 @@ def test_archives_round_trip(spark):
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
 
+    os.makedirs(zipped := new_folder(spark, "zipped"))
+    for k, file in enumerate(spark.read.format("binaryFile").load(folder).collect()):
+        with gzip.open(f"{zipped}/{k}.warc.gz", "wb") as out:
+            out.write(file.content)
+    assert sorted(read_archives(spark, zipped).collect(), key=repr) == sorted(read_archives(spark, folder).collect(), key=repr)
+
 
 def test_texts_without_doc_ids_are_fetched_once(documents):
     """Made-up texts, all without doc_id: as many are encoded as there are different ones."""
