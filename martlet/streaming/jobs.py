@@ -9,6 +9,9 @@ unfinished batch: nothing is lost and nothing is counted twice.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then
 stop); pass ``{"processingTime": "1 minute"}`` to run continuously.
+``max_files_per_trigger`` defaults to a share of the folder's files, so that a
+backlog takes a bounded number of batches however many files it has: a batch
+has a fixed price, whatever its size.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ from martlet.streaming.upserts import (
 )
 
 AVAILABLE_NOW = {"availableNow": True}
+# Most batches that the files found at the start are dealt over.
+BACKLOG_BATCHES = 16
 
 GAME_SESSION_DDL = ("user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, duration int, "
                     "game_mode string, platform string, loaded_at timestamp_ntz")
@@ -47,6 +52,13 @@ PLAYER_CHANGE_DDL = ("user_id bigint, nickname string, email string, registratio
                      "changed_at timestamp_ntz, seq bigint, loaded_at timestamp_ntz")
 
 
+def _files_per_batch(spark: SparkSession, folder: str, wanted: int | None) -> int:
+    """``wanted``, or so many files that all those in ``folder`` fit in ``BACKLOG_BATCHES`` batches."""
+    if wanted is not None:
+        return wanted
+    return max(1, -(-len(spark.read.format("binaryFile").load(folder).inputFiles()) // BACKLOG_BATCHES))
+
+
 def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
     query = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     query.awaitTermination()
@@ -55,7 +67,7 @@ def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
 # --------------------------------------------------------------------------- daily taxi mart
 
 def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, output: str,
-                           max_files_per_trigger: int = 1, trigger: dict | None = None) -> None:
+                           max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Maintain the daily trip mart from CSV files arriving in ``csv_dir``.
 
     Exact partial sums (revenue, tip sum as decimals, and tip count) per day
@@ -65,7 +77,7 @@ def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, o
     """
     text_schema = ", ".join(f"_c{i} string" for i in range(len(TRIP_COLUMNS)))
     raw = (spark.readStream.option("header", "true").option("quote", "\u0000")
-           .option("maxFilesPerTrigger", max_files_per_trigger).schema(text_schema).csv(csv_dir))
+           .option("maxFilesPerTrigger", _files_per_batch(spark, csv_dir, max_files_per_trigger)).schema(text_schema).csv(csv_dir))
     trips = raw.select(*typed_trip_columns([F.col(f"_c{i}") for i in range(len(TRIP_COLUMNS))]))
     sums = trips.where(F.col("vendor_id").isNotNull()).groupBy(
         F.to_date("tpep_pickup_datetime").alias("dt"), "vendor_id", "payment_type", "ratecode_id"
@@ -90,13 +102,14 @@ def read_trips_daily(spark: SparkSession, output: str) -> DataFrame:
 # --------------------------------------------------------------------------- session fact
 
 def run_sessions_stream(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                        max_files_per_trigger: int = 1, trigger: dict | None = None) -> None:
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Upsert the session fact from arriving session rows.
 
     Spark's state keeps, per session, the closed row if one has arrived (else
     the open row), so a late or repeated open row never reopens a session.
     """
-    rows = (spark.readStream.schema(GAME_SESSION_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = (spark.readStream.schema(GAME_SESSION_DDL)
+            .option("maxFilesPerTrigger", _files_per_batch(spark, source_dir, max_files_per_trigger))
             .parquet(source_dir))
     best = (rows.withColumn("_closed", F.col("end_time").isNotNull())
             .withColumn("_filled", filled_count("game_mode", "platform"))
@@ -151,13 +164,14 @@ def _payment_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 
 def run_payments_revenue_stream(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                                max_files_per_trigger: int = 1, trigger: dict | None = None) -> None:
+                                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Maintain daily revenue per currency from arriving payment rows with repeats and corrections.
 
     Per-payment state (the counted version) lives in the streaming
     checkpoint; each micro-batch appends the day-level changes it causes.
     """
-    rows = (spark.readStream.schema(PAYMENT_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = (spark.readStream.schema(PAYMENT_DDL)
+            .option("maxFilesPerTrigger", _files_per_batch(spark, source_dir, max_files_per_trigger))
             .parquet(source_dir))
     prepared = rows.select(
         "payment_id", "currency_id", "currency_amount", "gold_amount",
@@ -186,14 +200,15 @@ def read_payments_revenue(spark: SparkSession, output: str, game_lookups: DataFr
 # --------------------------------------------------------------------------- versioned players
 
 def run_player_scd2_stream(spark: SparkSession, source_dir: str, checkpoint: str, log_table: str, output: str,
-                           max_files_per_trigger: int = 1, trigger: dict | None = None) -> None:
+                           max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Maintain the versioned player dimension from arriving player changes, late ones included.
 
     Each micro-batch appends its rows to the retained change log and rebuilds
     the versions of the players it touches from their log rows up to that
     batch; a late change thus splits or replaces the versions around it.
     """
-    rows = (spark.readStream.schema(PLAYER_CHANGE_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = (spark.readStream.schema(PLAYER_CHANGE_DDL)
+            .option("maxFilesPerTrigger", _files_per_batch(spark, source_dir, max_files_per_trigger))
             .parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

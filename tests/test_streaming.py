@@ -139,3 +139,15 @@ def test_streams_go_on_after_compaction(spark, small, scratch):
     assert sum(r["payments"] for r in readers()[2].collect()) == tables["payments"].select("payment_id").distinct().count()
     compact()
     assert state() == whole
+
+
+def test_many_small_files_take_few_batches(spark, scratch):
+    """A backlog of files is dealt over a bounded number of batches, and every file counts."""
+    header = ",".join(f"c{i}" for i in range(18))
+    os.makedirs(f"{scratch}/in")
+    for i in range(40):
+        with open(f"{scratch}/in/{i}.csv", "w") as f:
+            f.write(f"{header}\n1,2020-01-{i % 2 + 1:02} 10:00:00,2020-01-01 10:10:00,1,1.5,1,N,1,2,1,5,0,0,1,0,0,7.5,0\n")
+    jobs.run_trips_daily_stream(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+    assert 1 < len([name for name in os.listdir(f"{scratch}/out") if name.startswith("batch_id=")]) <= 16
+    assert [r["sum_amount"] for r in jobs.read_trips_daily(spark, f"{scratch}/out").collect()] == [150.0, 150.0]
