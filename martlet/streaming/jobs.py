@@ -16,13 +16,8 @@ has a fixed price, whatever its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlet.operators.dedupe import filled_count
 from martlet.plans.kimball import USER_ATTRS, dim_user_history, minutes_between
@@ -129,59 +124,46 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- payment revenue
 
-_DELTA_SCHEMA = "day date, currency_id bigint, d_payments bigint, d_revenue decimal(15,2), d_gold bigint"
-_STATE_SCHEMA = "loaded_us long, day date, currency_id long, amount string, gold long"
+def _payment_changes(versions: DataFrame) -> DataFrame:
+    """What each payment of a batch adds to its day, and takes from the day where it was counted before.
 
+    ``versions`` has every payment's versions so far, in the order in which they replace each other, each with the time
+    of the batch that brought it, and the time ``now`` of this batch.
+    """
+    counted = versions.select(
+        F.array_max("versions").alias("new"),
+        F.array_max(F.filter("versions", lambda v: v["rank"]["arrived"] != -F.col("now"))).alias("old"), "now")
+    changed = counted.where(F.col("new.rank.arrived") == -F.col("now"))
 
-def _payment_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per payment: emit the change of its daily contribution when a newer row arrives.
+    def side(version: str, sign: int) -> Column:
+        return F.when(F.col(version).isNotNull(), F.struct(
+            F.col(f"{version}.day").alias("day"), F.col(f"{version}.currency_id").alias("currency_id"),
+            F.lit(sign).cast("long").alias("payments"), (F.col(f"{version}.currency_amount") * sign).alias("revenue"),
+            (F.col(f"{version}.gold_amount") * sign).alias("gold")))
 
-    The state holds the counted version of the payment. A correction emits
-    the old contribution negated and the new one; repeats and older rows
-    emit nothing.
-    """
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["loaded_us"].idxmax()]
-            if newest is None or row["loaded_us"] > newest["loaded_us"]:
-                newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["loaded_us"]:
-        return
-    out = []
-    if old is not None:
-        out.append({"day": old[1], "currency_id": old[2], "d_payments": -1, "d_revenue": -Decimal(old[3]),
-                    "d_gold": -int(old[4])})
-    amount = newest["currency_amount"]
-    currency = None if pd.isna(newest["currency_id"]) else int(newest["currency_id"])
-    out.append({"day": newest["day"], "currency_id": currency, "d_payments": 1, "d_revenue": amount,
-                "d_gold": int(newest["gold_amount"])})
-    state.update((int(newest["loaded_us"]), newest["day"], currency, str(amount), int(newest["gold_amount"])))
-    yield pd.DataFrame(out, columns=["day", "currency_id", "d_payments", "d_revenue", "d_gold"])
+    sides = changed.select(F.explode(F.array_compact(F.array(side("old", -1), side("new", 1)))).alias("c")).select("c.*")
+    return sides.groupBy("day", "currency_id").agg(
+        F.sum("payments").alias("d_payments"), F.sum("revenue").cast("decimal(25,2)").alias("d_revenue"),
+        F.sum("gold").alias("d_gold"))
 
 
 def run_payments_revenue_stream(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
                                 max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Maintain daily revenue per currency from arriving payment rows with repeats and corrections.
 
-    Per-payment state (the counted version) lives in the streaming
-    checkpoint; each micro-batch appends the day-level changes it causes.
+    The versions of each payment live in the streaming checkpoint; each micro-batch appends the day-level changes it
+    causes. A correction takes the old contribution back and adds the new one; repeats and older rows change nothing.
     """
     rows = (spark.readStream.schema(PAYMENT_DDL)
             .option("maxFilesPerTrigger", _files_per_batch(spark, source_dir, max_files_per_trigger))
             .parquet(source_dir))
-    prepared = rows.select(
-        "payment_id", "currency_id", "currency_amount", "gold_amount",
-        F.to_date("payment_date").alias("day"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)").alias("loaded_us"),
-    )
-    deltas = prepared.groupBy("payment_id").applyInPandasWithState(
-        _payment_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.outputMode("append").foreachBatch(lambda df, b: write_batch(df, output, b)),
-         checkpoint, trigger)
+    # The batch's own time, which Spark keeps for a replay. Negative: of equally new versions the first one stays.
+    now = F.unix_micros(F.current_timestamp())
+    version = F.struct(F.struct("loaded_at", "arrived").alias("rank"), F.to_date("payment_date").alias("day"),
+                       "currency_id", "currency_amount", "gold_amount")
+    versions = rows.withColumn("arrived", -now).groupBy("payment_id").agg(F.collect_set(version).alias("versions")).withColumn("now", now)
+    _run(versions.writeStream.outputMode("update").foreachBatch(
+        lambda df, b: write_batch(_payment_changes(df), output, b)), checkpoint, trigger)
 
 
 def read_payments_revenue(spark: SparkSession, output: str, game_lookups: DataFrame) -> DataFrame:

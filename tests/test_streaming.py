@@ -151,3 +151,23 @@ def test_many_small_files_take_few_batches(spark, scratch):
     jobs.run_trips_daily_stream(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
     assert 1 < len([name for name in os.listdir(f"{scratch}/out") if name.startswith("batch_id=")]) <= 16
     assert [r["sum_amount"] for r in jobs.read_trips_daily(spark, f"{scratch}/out").collect()] == [150.0, 150.0]
+
+
+def test_payment_batches_store_changes_per_day(spark, scratch):
+    """A batch stores one row per day and currency; corrections move amounts, repeats and older rows change nothing."""
+    def deliver(name: str, *rows: tuple) -> None:
+        values = ", ".join(f"({p}, 1, 1, {c}, {a}, 10, TIMESTAMP_NTZ'2024-01-0{d} 09:00:00', TIMESTAMP_NTZ'2024-01-05 {h}:00:00')"
+                           for p, c, a, d, h in rows)
+        ddl = jobs.PAYMENT_DDL.split(", ")
+        casts = [f"CAST(col{i + 1} AS {c.split(' ')[1]}) AS {c.split(' ')[0]}" for i, c in enumerate(ddl)]
+        spark.sql(f"SELECT {', '.join(casts)} FROM VALUES {values}").coalesce(1).write.parquet(f"{scratch}/in/delivery={name}")
+        jobs.run_payments_revenue_stream(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+
+    deliver("a", (1, 1, 5, 1, 10), (2, 1, 7, 1, 10), (3, "NULL", 2, 1, 10), (3, "NULL", 2, 1, 10))
+    assert spark.read.parquet(f"{scratch}/out/batch_id=0").count() == 2
+    deliver("b", (1, 1, 6, 2, 12), (2, 1, 7, 1, 10))
+    deliver("c", (1, 1, 9, 3, 11), (3, "NULL", 4, 1, 13))
+    lookups = spark.createDataFrame([("currency", 1, "USD")], "kind string, id long, name string")
+    found = {(r["day"].day, r["currency_code"]): (r["payments"], int(r["revenue"]), r["gold"])
+             for r in jobs.read_payments_revenue(spark, f"{scratch}/out", lookups).collect()}
+    assert found == {(1, "USD"): (1, 7, 10), (1, "unknown"): (1, 4, 10), (2, "USD"): (1, 6, 10)}
