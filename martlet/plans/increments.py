@@ -52,10 +52,12 @@ def loaded_between(t: GameTables, start: dt.date | None, end: dt.date) -> GameRo
     return GameRows(t.spark, **{name: part(name) for name in LOGS}, **{name: getattr(t, name) for name in FIXED})
 
 
-def _keep_raw(store: TableStore, t: GameTables, batch: str) -> None:
-    """Keep a batch's raw rows; the same batch again takes the place of its former rows."""
+def _keep_raw(store: TableStore, t: GameTables, batch: str) -> GameRows:
+    """Keep a batch's raw rows and read them back; the same batch again takes the place of its former rows."""
     for name in LOGS:
         store.put(f"{name}@{batch}", getattr(t, name))
+    return GameRows(store.spark, **{name: store.read(f"{name}@{batch}") for name in LOGS},
+                    **{name: getattr(t, name) for name in FIXED})
 
 
 def _raw(store: TableStore, name: str) -> DataFrame:
@@ -114,7 +116,7 @@ def add_to_vault(store: TableStore, batch: GameTables, load_dttm: dt.datetime, s
     Afterwards all 23 tables hold what one load of all rows gives; rows whose content is the same keep their load
     stamps. All tables switch at once. Returns the rows added and removed and the size of each table.
     """
-    _keep_raw(store, batch, source_id)
+    batch = _keep_raw(store, batch, source_id)
     rows, emails = _touched(store, batch)
     priced = stored(vault._priced(rows), "priced-purchases")
     tables = vault.vault_tables(rows, load_dttm, source_id, priced)
@@ -167,7 +169,7 @@ def add_to_kimball(store: TableStore, batch: GameTables, name: str) -> DataFrame
     Afterwards all ten tables hold what one load of all rows gives. Returns the rows added, removed and changed and the
     size of each table.
     """
-    _keep_raw(store, batch, name)
+    batch = _keep_raw(store, batch, name)
     rows, _ = _touched(store, batch)
     tables = kimball.kimball_tables(rows)
     changes = {}

@@ -69,8 +69,11 @@ class TableStore:
 
         ``scope`` has some of the key columns; every stored row that matches it is to be as in ``fresh``, and goes if
         its key isn't there (default: the keys of ``fresh``). A stored row whose content is the same stays with its
-        load stamps. With ``only_add`` stored rows never change. Only the few rows in scope are shuffled.
+        load stamps. With ``only_add`` stored rows never change. Only the few rows in scope are shuffled: ``fresh`` is
+        written first, as only the size of written rows is known well enough to ship their keys to the stored ones.
         """
+        write_parquet(fresh, f"{self.run}/fresh-{name}")
+        fresh = self.spark.read.parquet(f"{self.run}/fresh-{name}")
         current, columns = self.read(name), fresh.columns
         scope = broadcast_if_bounded(fresh.select(*keys).distinct() if scope is None else scope)
         old = current.join(scope, scope.columns, "left_semi")
