@@ -104,3 +104,24 @@ def test_a_replay_goes_on_where_it_stopped(spark, game, scratch):
     vault.run_vault_load(spark, days, None, f"{scratch}/whole", NOW, "whole")
     for name in vault.VAULT_TABLE_KEYS:
         assert_equal(store.read(name), spark.read.parquet(f"{scratch}/whole/{name}"))
+
+
+def test_update_derives_new_rows_once(spark, scratch):
+    """The new rows of a table are derived once, however often the comparison with the stored ones reads them."""
+    store, derived = TableStore(spark, f"{scratch}/once"), spark.sparkContext.accumulator(0)
+
+    def count(value: int) -> int:
+        derived.add(1)
+        return value
+
+    store.put("t", spark.range(5).select("id", F.lit(0).cast("long").alias("value")))
+    fresh = spark.range(3, 7, 1, 1).select(F.udf(count, "long")("id").alias("id"), F.lit(1).cast("long").alias("value"))
+    assert store.update("t", fresh, ["id"]) == (2, 0, 2)
+    assert derived.value == 4
+    assert {r["id"]: r["value"] for r in store.read("t").collect()} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 1, 6: 1}
+
+
+def test_attribute_history_compares_whole_rows(game):
+    """Rows are split into attributes only after they were shuffled and compared."""
+    plan = anchor.anchor_attributes(game)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Window")
