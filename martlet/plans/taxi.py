@@ -58,15 +58,24 @@ MONEY = "decimal(38,6)"
 LARGE_AMOUNT = 1e18
 
 
-def exact_sum(col: str) -> Column:
-    """Sum of a double column: exact for amounts that MONEY holds, plus a double sum of all others."""
+def sum_parts(col: str) -> tuple[Column, Column]:
+    """Decimal sum of a double column's amounts that MONEY holds, and double sum of all others."""
     value = F.col(col)
     fits = (F.abs(value) < LARGE_AMOUNT) & (value.try_cast(MONEY).cast("double") == value)
-    exact = F.sum(F.when(fits, value.try_cast(MONEY))).cast("double")
-    others = F.sum(F.when(~fits, value))
+    return F.sum(F.when(fits, value.try_cast(MONEY))), F.sum(F.when(~fits, value))
+
+
+def whole_sum(exact: Column, others: Column) -> Column:
+    """The sum, as a double, of the two ``sum_parts``."""
+    exact = exact.cast("double")
     return F.coalesce(exact + others, exact, others)
 
 
+def exact_sum(col: str) -> Column:
+    """Sum of a double column: exact for amounts that MONEY holds, plus a double sum of all others."""
+    return whole_sum(*sum_parts(col))
+
+
 def daily_measures(amount_sum: str, tip_sum: str, tip_count: str) -> list[Column]:
     """sum_amount and avg_tips (as doubles) from the sums and the tip count."""
     return [

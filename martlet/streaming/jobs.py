@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep marts and warehouse tables current.
 
 Every job reads a folder that files keep arriving in, keeps its progress (and
-where needed its per-key state) in a checkpoint folder, and writes changed
-rows per micro-batch with ``foreachBatch`` into an upsert table (see
+where needed its per-key state) in a checkpoint folder, and writes what each
+micro-batch brings with ``foreachBatch`` into an upsert table (see
 ``upserts``). Because Spark's checkpoint pins both the source offsets and the
 state of every batch id, a restart after a stop resumes at the first
 unfinished batch: nothing is lost and nothing is counted twice.
@@ -19,16 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.dedupe import filled_count
+from martlet.operators.dedupe import filled_count, latest_per_key
 from martlet.plans.kimball import USER_ATTRS, dim_user_history, minutes_between
-from martlet.plans.taxi import daily_measures, exact_sum
+from martlet.plans.taxi import daily_measures, sum_parts, whole_sum
 from martlet.sources.trips import TRIP_COLUMNS, typed_trip_columns
 from martlet.streaming.upserts import (
     current_groups,
-    current_rows,
     fold_batches,
     latest_groups,
-    latest_rows,
     read_batches,
     write_batch,
 )
@@ -65,33 +63,38 @@ def run_trips_daily_stream(spark: SparkSession, csv_dir: str, checkpoint: str, o
                            max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Maintain the daily trip mart from CSV files arriving in ``csv_dir``.
 
-    Exact partial sums (revenue, tip sum as decimals, and tip count) per day
-    and codes are kept in Spark's streaming state, so batches combine without
-    rounding drift; every micro-batch writes the groups it
-    changed. A trip in a later month's file updates its own pickup day.
+    Every micro-batch writes its own sums (revenue and tips as decimals, and
+    tip count) per day and codes, so batches combine without rounding drift
+    and no batch handles the groups of earlier ones. A trip in a later month's
+    file updates its own pickup day.
     """
     text_schema = ", ".join(f"_c{i} string" for i in range(len(TRIP_COLUMNS)))
     raw = (spark.readStream.option("header", "true").option("quote", "\u0000")
            .option("maxFilesPerTrigger", _files_per_batch(spark, csv_dir, max_files_per_trigger)).schema(text_schema).csv(csv_dir))
     trips = raw.select(*typed_trip_columns([F.col(f"_c{i}") for i in range(len(TRIP_COLUMNS))]))
-    sums = trips.where(F.col("vendor_id").isNotNull()).groupBy(
-        F.to_date("tpep_pickup_datetime").alias("dt"), "vendor_id", "payment_type", "ratecode_id"
-    ).agg(
-        exact_sum("total_amount").alias("amount_sum"),
-        exact_sum("tip_amount").alias("tip_sum"),
-        F.count("tip_amount").alias("tip_count"),
-    )
-    _run(sums.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, output, b)),
-         checkpoint, trigger)
+    trips = trips.where(F.col("vendor_id").isNotNull()).withColumn("dt", F.to_date("tpep_pickup_datetime"))
+    _run(trips.writeStream.foreachBatch(lambda df, b: write_batch(_trip_sums(df), output, b)), checkpoint, trigger)
 
 
 TRIP_GROUP = ["dt", "vendor_id", "payment_type", "ratecode_id"]
+TRIP_SUMS = ["amount_exact", "amount_others", "tip_exact", "tip_others", "tip_count"]
+
+
+def _trip_sums(trips: DataFrame) -> DataFrame:
+    measures = [*sum_parts("total_amount"), *sum_parts("tip_amount"), F.count("tip_amount")]
+    return trips.groupBy(*TRIP_GROUP).agg(*[m.alias(name) for m, name in zip(measures, TRIP_SUMS, strict=True)])
+
+
+def _summed_trips(batches: DataFrame) -> DataFrame:
+    """One row per day and codes with the sums of all batches."""
+    return batches.groupBy(*TRIP_GROUP).agg(*[F.sum(c).cast(batches.schema[c].dataType).alias(c) for c in TRIP_SUMS])
 
 
 def read_trips_daily(spark: SparkSession, output: str) -> DataFrame:
-    rows = current_rows(spark, output, TRIP_GROUP)
-    return rows.select("dt", "vendor_id", "payment_type", "ratecode_id",
-                       *daily_measures("amount_sum", "tip_sum", "tip_count"))
+    sums = _summed_trips(read_batches(spark, output)).select(
+        *TRIP_GROUP, whole_sum(F.col("amount_exact"), F.col("amount_others")).alias("amount_sum"),
+        whole_sum(F.col("tip_exact"), F.col("tip_others")).alias("tip_sum"), "tip_count")
+    return sums.select(*TRIP_GROUP, *daily_measures("amount_sum", "tip_sum", "tip_count"))
 
 
 # --------------------------------------------------------------------------- session fact
@@ -100,24 +103,25 @@ def run_sessions_stream(spark: SparkSession, source_dir: str, checkpoint: str, o
                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Upsert the session fact from arriving session rows.
 
-    Spark's state keeps, per session, the closed row if one has arrived (else
-    the open row), so a late or repeated open row never reopens a session.
+    Every micro-batch writes one row per session it brings. Readers take the
+    closed row if one has arrived (else the open row), whichever batch it came
+    with, so a late or repeated open row never reopens a session.
     """
     rows = (spark.readStream.schema(GAME_SESSION_DDL)
             .option("maxFilesPerTrigger", _files_per_batch(spark, source_dir, max_files_per_trigger))
             .parquet(source_dir))
-    best = (rows.withColumn("_closed", F.col("end_time").isNotNull())
-            .withColumn("_filled", filled_count("game_mode", "platform"))
-            .groupBy("user_id", "start_time")
-            .agg(F.max_by(F.struct("end_time", "game_mode", "platform"),
-                          F.struct("_closed", "loaded_at", "_filled")).alias("s")))
-    flat = best.select("user_id", "start_time", "s.end_time", "s.game_mode", "s.platform")
-    _run(flat.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, output, b)),
-         checkpoint, trigger)
+    _run(rows.writeStream.foreachBatch(lambda df, b: write_batch(_session_rows(df), output, b)), checkpoint, trigger)
+
+
+def _session_rows(rows: DataFrame) -> DataFrame:
+    """The row that counts of each session: a closed one before an open one, then the one loaded last."""
+    ranked = rows.withColumn("_closed", F.col("end_time").isNotNull()).withColumn("_filled", filled_count("game_mode", "platform"))
+    return latest_per_key(ranked, ["user_id", "start_time"], ["_closed", "loaded_at", "_filled"],
+                          ["end_time", "game_mode", "platform", "loaded_at"])
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    rows = current_rows(spark, output, ["user_id", "start_time"])
+    rows = _session_rows(read_batches(spark, output))
     return rows.select("user_id", "start_time", "end_time", minutes_between("start_time", "end_time").alias("duration"),
                        "game_mode", "platform")
 
@@ -227,8 +231,8 @@ def compact_stream_tables(spark: SparkSession, trips: str, sessions: str, paymen
     and how many files a reader opens before and after.
     """
     kept = {
-        "trips_stream_daily": (trips, lambda rows: latest_rows(rows, TRIP_GROUP)),
-        "sessions_stream_upsert": (sessions, lambda rows: latest_rows(rows, ["user_id", "start_time"])),
+        "trips_stream_daily": (trips, _summed_trips),
+        "sessions_stream_upsert": (sessions, _session_rows),
         "payments_stream_revenue": (payments, lambda rows: _summed_deltas(rows, game_lookups)),
         "player_changes_stream_scd2": (players, lambda rows: latest_groups(rows, ["user_id"])),
     }

@@ -1,11 +1,10 @@
 """Upsert tables maintained by streaming jobs.
 
 Parquet has no in-place update, so each micro-batch writes the rows it
-changes into its own folder ``batch_id=<n>``, replacing that folder if the
+brings into its own folder ``batch_id=<n>``, replacing that folder if the
 batch is replayed after a failure (the batch id comes from the stream's
-checkpoint, so a replay writes exactly the same rows). The current table is
-the latest row per key over all batch folders; readers compute it with a
-partial aggregation. ``fold_batches`` rewrites them as one set of files; the
+checkpoint, so a replay writes exactly the same rows). Readers derive the
+current table from all batch folders: a sum, or the row that counts per key. ``fold_batches`` rewrites them as one set of files; the
 stream goes on writing batches beside it.
 """
 
@@ -19,8 +18,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators.dedupe import latest_per_key
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -85,16 +82,6 @@ def _files_read(spark: SparkSession, table: str) -> int:
     return data_files(batches.where(F.col(BATCH_COLUMN) > folded[1])) + data_files(spark.read.parquet(folded[0]))
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The latest written row per key over all batches."""
-    return latest_rows(read_batches(spark, table), keys)
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row per key that the latest batch wrote, without its batch_id."""
-    return latest_per_key(df, keys, [BATCH_COLUMN], [c for c in df.columns if c not in (*keys, BATCH_COLUMN)])
-
-
 def current_groups(spark: SparkSession, table: str, group: Sequence[str]) -> DataFrame:
     """All rows of each ``group`` written by the latest batch that wrote that group."""
     return latest_groups(read_batches(spark, table), group)

@@ -171,3 +171,18 @@ def test_payment_batches_store_changes_per_day(spark, scratch):
     found = {(r["day"].day, r["currency_code"]): (r["payments"], int(r["revenue"]), r["gold"])
              for r in jobs.read_payments_revenue(spark, f"{scratch}/out", lookups).collect()}
     assert found == {(1, "USD"): (1, 7, 10), (1, "unknown"): (1, 4, 10), (2, "USD"): (1, 6, 10)}
+
+
+def test_session_batches_hold_only_what_they_bring(spark, scratch):
+    """No batch handles the sessions of earlier ones, and a late open row doesn't reopen a closed session."""
+    def deliver(name: str, user: int, end: str, hour: int) -> None:
+        spark.sql(f"""SELECT {user}L AS user_id, TIMESTAMP_NTZ'2024-01-01 09:00:00' AS start_time,
+                             CAST({end} AS TIMESTAMP_NTZ) AS end_time, CAST(NULL AS INT) AS duration, 'duel' AS game_mode, 'pc' AS platform,
+                             TIMESTAMP_NTZ'2024-01-02 {hour}:00:00' AS loaded_at""").write.parquet(f"{scratch}/in/delivery={name}")
+        jobs.run_sessions_stream(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+
+    deliver("a", 1, "'2024-01-01 10:00:00'", 10)
+    deliver("b", 1, "NULL", 11)
+    deliver("c", 2, "NULL", 12)
+    assert not os.path.exists(f"{scratch}/ck/state")
+    assert {r["user_id"]: r["duration"] for r in jobs.read_sessions(spark, f"{scratch}/out").collect()} == {1: 60, 2: None}
