@@ -48,19 +48,24 @@ REFERENCE_HUBS = [
 
 # --------------------------------------------------------------------------- shared lookups
 
-def email_at(events: DataFrame, player_changes: DataFrame, ts: str, alias: str = "email") -> DataFrame:
-    """Add the player's email at ``ts``: from the row with the greatest (changed_at, seq)
-    at or before it, else from the player's earliest row; NULL for unknown players.
+def email_periods(player_changes: DataFrame) -> DataFrame:
+    """When each email of a player began to hold: few rows, as most changes leave the email alone.
 
     The earliest row's email holds from the beginning of time, so one as-of
-    lookup finds both and a busy player's events are never joined on user_id.
+    lookup finds it too and a busy player's events are never joined on user_id.
     """
-    per_instant = latest_per_key(player_changes, ["user_id", "changed_at"], ["seq"], ["email"])
+    changed = version_starts(player_changes, ["user_id"], "changed_at", "seq", ["email"])
     first = earliest_per_key(player_changes, ["user_id"], ["changed_at", "seq"], ["email"]).select(
-        "user_id", F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz").alias("changed_at"), "email")
-    versions = per_instant.unionByName(first).withColumnRenamed("email", "_email_then")
-    found = asof_lookup(events, versions, ["user_id"], ts, "changed_at", ["_email_then"])
-    return found.select(*events.columns, F.col("_email_then").alias(alias))
+        "user_id", F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz").alias(VALID_FROM), "email")
+    return changed.unionByName(first)
+
+
+def email_at(events: DataFrame, emails: DataFrame, ts: str) -> DataFrame:
+    """Add the player's email at ``ts`` from the ``email_periods``: from the row with the greatest (changed_at, seq)
+    at or before it, else from the player's earliest row; NULL for unknown players.
+    """
+    found = asof_lookup(events, emails.withColumnRenamed("email", "_email_then"), ["user_id"], ts, VALID_FROM, ["_email_then"])
+    return found.withColumnRenamed("_email_then", "email")
 
 
 def _lookup(game_lookups: DataFrame, kind: str, key: str, name: str) -> DataFrame:
@@ -112,9 +117,17 @@ def vault_links_content(item_changes: DataFrame, promos: DataFrame, game_lookups
     return items.unionByName(offers).distinct()
 
 
-def link_payment_content(t: GameTables) -> DataFrame:
-    pay = fact_payment(t.payments).select("payment_id", "user_id", "method_id", "currency_id", "payment_date")
-    with_email = email_at(pay, t.player_changes, "payment_date")
+def payments_by_email(t: GameTables, emails: DataFrame | None = None) -> DataFrame:
+    """The payment fact with the player's email at the time of payment.
+
+    Here and below, ``emails`` takes the ``email_periods`` where they are stored already.
+    """
+    return email_at(fact_payment(t.payments), email_periods(t.player_changes) if emails is None else emails, "payment_date")
+
+
+def link_payment_content(t: GameTables, payments: DataFrame | None = None) -> DataFrame:
+    """Payments by business keys; ``payments`` takes the ``payments_by_email`` where they are stored already."""
+    with_email = payments_by_email(t) if payments is None else payments
     methods = _lookup(t.game_lookups, "payment_method", "_mid", "method_name")
     currencies = _lookup(t.game_lookups, "currency", "_cid", "currency_code")
     joined = (with_email.join(methods, F.col("method_id") == F.col("_mid"), "left")
@@ -126,10 +139,10 @@ def _priced(t: GameTables) -> DataFrame:
     return priced_purchases(t.purchases, t.item_changes, t.promos, t.player_changes)
 
 
-def link_purchase_content(t: GameTables, priced: DataFrame | None = None) -> DataFrame:
+def link_purchase_content(t: GameTables, priced: DataFrame | None = None, emails: DataFrame | None = None) -> DataFrame:
     """Purchases by business keys; ``priced`` takes the priced purchases where they are stored already."""
     base = (priced or _priced(t)).select("purchase_id", "user_id", "item_id", "purchase_date", "promo_id")
-    with_email = email_at(base, t.player_changes, "purchase_date")
+    with_email = email_at(base, email_periods(t.player_changes) if emails is None else emails, "purchase_date")
     with_item = item_version_at(with_email, t.item_changes, "purchase_date", ["name"])
     first_names = broadcast_if_bounded(
         earliest_per_key(dim_item_history(t.item_changes), ["item_id"], [VALID_FROM], ["name"]).select(
@@ -143,9 +156,11 @@ def link_purchase_content(t: GameTables, priced: DataFrame | None = None) -> Dat
                          "promo_start_date")
 
 
-def link_game_session_content(t: GameTables) -> DataFrame:
-    sessions = fact_game_session(t.game_sessions).select("user_id", "start_time", "platform", "game_mode")
-    with_email = email_at(sessions, t.player_changes, "start_time")
+def link_game_session_content(t: GameTables, sessions: DataFrame | None = None, emails: DataFrame | None = None) -> DataFrame:
+    """Sessions by business keys; ``sessions`` takes the session fact where it is stored already."""
+    sessions = fact_game_session(t.game_sessions) if sessions is None else sessions
+    with_email = email_at(sessions.select("user_id", "start_time", "platform", "game_mode"),
+                          email_periods(t.player_changes) if emails is None else emails, "start_time")
     return with_email.select("user_id", "start_time", "email", "platform", "game_mode")
 
 
@@ -180,12 +195,16 @@ def sat_item_info_content(item_changes: DataFrame) -> DataFrame:
     return versions.select("name", VALID_FROM, VALID_TO, *ITEM_INFO_ATTRS)
 
 
+SAT_PAYMENT_INFO = ["payment_id", "currency_amount", "gold_amount", "payment_date"]
+SAT_GAME_SESSION_INFO = ["user_id", "start_time", "end_time", "duration"]
+
+
 def sat_payment_info_content(payments: DataFrame) -> DataFrame:
-    return fact_payment(payments).select("payment_id", "currency_amount", "gold_amount", "payment_date")
+    return fact_payment(payments).select(*SAT_PAYMENT_INFO)
 
 
 def sat_game_session_info_content(game_sessions: DataFrame) -> DataFrame:
-    return fact_game_session(game_sessions).select("user_id", "start_time", "end_time", "duration")
+    return fact_game_session(game_sessions).select(*SAT_GAME_SESSION_INFO)
 
 
 def sat_purchase_info_content(t: GameTables, priced: DataFrame | None = None) -> DataFrame:
@@ -196,7 +215,7 @@ def sat_promo_info_content(promos: DataFrame) -> DataFrame:
     return latest_per_key(promos, ["name", "start_date"], ["promo_id"], PROMO_INFO_ATTRS)
 
 
-def prediction_points(t: GameTables) -> DataFrame:
+def prediction_points(t: GameTables, payments: DataFrame | None = None) -> DataFrame:
     """Per email and payment instant: lifetime and trailing-365-day gold bought (no period end).
 
     Payments are summed per (email, instant) first. Each instant adds its gold
@@ -204,11 +223,11 @@ def prediction_points(t: GameTables) -> DataFrame:
     trailing-year total again; one running total over these events (expiries
     ordered first at equal times, so a payment exactly 365 days back is out)
     gives both measures without a range window over a busy email's history.
+    ``payments`` takes the ``payments_by_email`` where they are stored already.
     """
-    pay = fact_payment(t.payments).select("user_id", "payment_date", "gold_amount")
+    pay = (payments_by_email(t) if payments is None else payments).select("user_id", "email", "payment_date", "gold_amount")
     known = pay.join(t.player_changes.select("user_id").distinct(), "user_id", "left_semi")
-    with_email = email_at(known, t.player_changes, "payment_date")
-    per_instant = with_email.groupBy("email", "payment_date").agg(F.sum("gold_amount").alias("gold"))
+    per_instant = known.groupBy("email", "payment_date").agg(F.sum("gold_amount").alias("gold"))
     paid = per_instant.select("email", F.col("payment_date").alias("_t"), F.lit(1).alias("_kind"),
                               F.col("gold").alias("_plus"), F.col("gold").alias("_signed"))
     expired = per_instant.select("email", (F.col("payment_date") + F.expr("INTERVAL 365 DAYS")).alias("_t"),
@@ -250,9 +269,10 @@ def pit_user_content(satellites: dict[str, DataFrame]) -> DataFrame:
                                       else F.lit(None).cast("timestamp_ntz").alias(f"{n}_dttm")
                                       for n in PIT_SATELLITES])
         starts = s if starts is None else starts.unionByName(s)
-    per_instant = starts.groupBy("email", "instant").agg(
-        *[F.max(f"{n}_dttm").alias(f"{n}_dttm") for n in PIT_SATELLITES]).withColumn("_bucket",
-                                                                                   time_bucket("instant"))
+    # Dealt out by email and bucket once, for the instants and for both fills.
+    dealt = starts.withColumn("_bucket", time_bucket("instant")).repartition("email", "_bucket")
+    per_instant = dealt.groupBy("email", "_bucket", "instant").agg(
+        *[F.max(f"{n}_dttm").alias(f"{n}_dttm") for n in PIT_SATELLITES])
     # The version in force in each satellite: its latest start at or before the instant.
     filled = fill_from_neighbours(per_instant, ["email"], ["instant"], "_bucket",
                                   [f"{n}_dttm" for n in PIT_SATELLITES], [f"_{n}" for n in PIT_SATELLITES], "forward")
@@ -321,7 +341,10 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
     """
     refs = reference_hubs_content(t.game_lookups, t.game_sessions)
     links = vault_links_content(t.item_changes, t.promos, t.game_lookups)
-    sats = user_satellites(t, stored(prediction_points(t), "prediction-points"))  # keeps the plan short
+    emails = stored(email_periods(t.player_changes), "email-periods")
+    payments = stored(payments_by_email(t, emails), "payments-by-email")
+    sessions = stored(fact_game_session(t.game_sessions), "sessions")
+    sats = user_satellites(t, stored(prediction_points(t, payments), "prediction-points"))  # keeps the plan short
     placeholder = t.promos.sparkSession.createDataFrame(
         [(NO_PROMO_KEY, None, None)], "promo_hk string, name string, start_date date")
     tables: dict[str, DataFrame] = {
@@ -338,24 +361,23 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
     tables["link_promo"] = links.where(F.col("link") == "link_promo").select(
         hash_key("parent_name", "parent_start_date", "group_name").alias("link_promo_hk"),
         hash_key("parent_name", "parent_start_date").alias("promo_hk"), hash_key("group_name").alias("item_group_hk"))
-    tables["link_payment"] = link_payment_content(t).select(
+    tables["link_payment"] = link_payment_content(t, payments).select(
         hash_key("payment_id").alias("payment_hk"), hash_key("email").alias("user_hk"),
         hash_key("method_name").alias("payment_method_hk"), hash_key("currency_code").alias("currency_hk"))
-    tables["link_purchase"] = link_purchase_content(t, priced).select(
+    tables["link_purchase"] = link_purchase_content(t, priced, emails).select(
         hash_key("purchase_id").alias("purchase_hk"), hash_key("email").alias("user_hk"),
         hash_key("item_name").alias("item_hk"),
         F.when(F.col("promo_name").isNull() & F.col("promo_start_date").isNull(), F.lit(NO_PROMO_KEY))
         .otherwise(hash_key("promo_name", "promo_start_date")).alias("promo_hk"))
-    tables["link_game_session"] = link_game_session_content(t).select(
+    tables["link_game_session"] = link_game_session_content(t, sessions, emails).select(
         hash_key("user_id", "start_time").alias("game_session_hk"), hash_key("email").alias("user_hk"),
         hash_key("platform").alias("platform_hk"), hash_key("game_mode").alias("game_mode_hk"))
     for name, sat in sats.items():
         tables[name] = sat.select(hash_key("email").alias("user_hk"), *sat.columns)
     tables["sat_item_info"] = sat_item_info_content(t.item_changes).select(hash_key("name").alias("item_hk"), "*")
-    tables["sat_payment_info"] = sat_payment_info_content(t.payments).select(
-        hash_key("payment_id").alias("payment_hk"), "*")
-    tables["sat_game_session_info"] = sat_game_session_info_content(t.game_sessions).select(
-        hash_key("user_id", "start_time").alias("game_session_hk"), "*")
+    tables["sat_payment_info"] = payments.select(hash_key("payment_id").alias("payment_hk"), *SAT_PAYMENT_INFO)
+    tables["sat_game_session_info"] = sessions.select(
+        hash_key("user_id", "start_time").alias("game_session_hk"), *SAT_GAME_SESSION_INFO)
     tables["sat_purchase_info"] = sat_purchase_info_content(t, priced).select(
         hash_key("purchase_id").alias("purchase_hk"), "*")
     tables["sat_promo_info"] = sat_promo_info_content(t.promos).select(

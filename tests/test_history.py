@@ -88,3 +88,13 @@ def test_collapse_versions_null_equals_null(spark):
     df = spark.createDataFrame([(1, T0, None), (1, T0 + dt.timedelta(days=1), None)],
                                "k bigint, t timestamp_ntz, a string")
     assert collapse_versions(df, ["k"], "t", None, ["a"]).count() == 1
+
+
+def test_versions_shuffle_the_changes_twice_at_most(spark):
+    """The other shuffles hold one row per key and time bucket, not the changes with all their columns."""
+    changes = spark.range(2000).selectExpr("id % 20 AS k", "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, id) AS t", "id AS seq",
+                                           "id % 3 AS v")
+    versions = collapse_versions(changes, ["k"], "t", "seq", ["v"])
+    assert len(versions.collect()) == 2000
+    final = versions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count(" Exchange hashpartitioning") - final.count("ReusedExchange") <= 4
