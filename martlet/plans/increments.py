@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,11 @@ def _raw(store: TableStore, name: str) -> DataFrame:
 
 
 def _touched(store: TableStore, batch: GameTables) -> tuple[GameRows, DataFrame]:
-    """All raw rows that bear on the players of a batch, and the e-mails whose every row is among them.
+    """All raw rows that bear on what a batch can change, and the e-mails whose every row is among them.
 
-    An e-mail can pass from player to player, and a corrected payment too; whoever shares one is included.
+    An e-mail can pass from player to player, and a corrected payment too; whoever shares one is included. A player's
+    stored sessions and purchases change only with the player's own history; else those of the batch do, and busy
+    players' others stay out.
     """
     changes, payments = _raw(store, "player_changes"), _raw(store, "payments")
 
@@ -76,14 +79,19 @@ def _touched(store: TableStore, batch: GameTables) -> tuple[GameRows, DataFrame]
         return rows.join(broadcast_if_bounded(found), column, "left_semi")
 
     again = among(payments, "payment_id", batch.payments.select("payment_id").distinct()).select("user_id")
-    users = reduce(DataFrame.union, [getattr(batch, name).select("user_id") for name in LOGS], again)
-    users = stored(users.distinct(), "touched-players")
+    changed = stored(batch.player_changes.select("user_id").distinct(), "changed-players")
+    users = stored(changed.union(batch.payments.select("user_id")).union(again).distinct(), "touched-players")
     emails = stored(among(changes, "user_id", users).select("email").distinct(), "touched-emails")
     users = stored(among(changes, "email", emails).select("user_id").union(users).distinct(), "players-of-emails")
     payments = stored(among(payments, "payment_id", among(payments, "user_id", users).select("payment_id").distinct()), "payments")
-    payers = payments.select("user_id").union(users).distinct()
-    rows = {name: stored(among(_raw(store, name), "user_id", users), name) for name in ("game_sessions", "purchases")}
-    changes = stored(among(changes, "user_id", payers), "player-changes")
+    rows = {}
+    for name, key in (("game_sessions", ["user_id", "start_time"]), ("purchases", ["purchase_id"])):
+        # A row found both ways comes twice, as any raw row may.
+        raw, new = _raw(store, name), broadcast_if_bounded(getattr(batch, name).select(*key).distinct().alias("new"))
+        same = reduce(and_, [F.col(f"raw.{c}").eqNullSafe(F.col(f"new.{c}")) for c in key])
+        rows[name] = stored(among(raw, "user_id", changed).unionByName(raw.alias("raw").join(new, same, "left_semi")), name)
+    players = reduce(DataFrame.union, [df.select("user_id") for df in (payments, *rows.values())], users).distinct()
+    changes = stored(among(changes, "user_id", stored(players, "players")), "player-changes")
     fixed = {name: store.read(name) for name in FIXED}
     return GameRows(store.spark, player_changes=changes, payments=payments, **rows, **fixed), emails
 
@@ -118,13 +126,11 @@ def add_to_vault(store: TableStore, batch: GameTables, load_dttm: dt.datetime, s
     """
     batch = _keep_raw(store, batch, source_id)
     rows, emails = _touched(store, batch)
-    priced = stored(vault._priced(rows), "priced-purchases")
-    tables = vault.vault_tables(rows, load_dttm, source_id, priced)
+    tables = vault.vault_tables(rows, load_dttm, source_id)
     owners = stored(emails.select(hash_key("email").alias("user_hk")), "touched-hubs")
     for name in VAULT_BY_EMAIL[:-1]:
         tables[name] = stored(tables[name].join(broadcast_if_bounded(owners), "user_hk", "left_semi"), name)
-    pit = vault.pit_user_content(tables).select(hash_key("email").alias("user_hk"), "*")
-    tables["pit_user"] = vault._stamped(pit, load_dttm, source_id)
+    tables["pit_user"] = vault._stamped(vault.stored_pit(tables), load_dttm, source_id)
     changes = {name: store.update(name, tables[name], vault.VAULT_TABLE_KEYS[name], owners) for name in VAULT_BY_EMAIL}
     changes |= {name: store.update(name, tables[name], vault.VAULT_TABLE_KEYS[name]) for name in VAULT_BY_EVENT}
     store.commit()

@@ -12,8 +12,9 @@ content of each table; ``vault_tables`` adds hash keys, ``load_dttm`` and
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.plans import sqlcheck as _sql
@@ -21,7 +22,7 @@ from martlet.functions.keys import hash_key
 from martlet.operators.dedupe import earliest_per_key, latest_per_key
 from martlet.operators.history import VALID_FROM, VALID_TO, asof_lookup, collapse_versions, version_starts
 from martlet.operators.joins import broadcast_if_bounded
-from martlet.operators.sequence import fill_from_neighbours, running_total, time_bucket
+from martlet.operators.sequence import busiest, fill_from_neighbours, running_total, time_bucket
 from martlet.plans.kimball import GameTables, dim_item_history, fact_game_session, fact_payment, row_counts
 from martlet.plans.rules import item_version_at, priced_purchases
 from martlet.session import new_folder, stored
@@ -48,23 +49,30 @@ REFERENCE_HUBS = [
 
 # --------------------------------------------------------------------------- shared lookups
 
-def email_periods(player_changes: DataFrame) -> DataFrame:
+#: From when on the earliest known email of a player holds.
+BEGINNING = dt.datetime(1, 1, 1)
+
+
+def email_periods(player_changes: DataFrame, spread: Column | None = None) -> DataFrame:
     """When each email of a player began to hold: few rows, as most changes leave the email alone.
 
     The earliest row's email holds from the beginning of time, so one as-of
     lookup finds it too and a busy player's events are never joined on user_id.
+    ``spread`` (here and below) tells the busiest players or emails from the
+    others, see ``sequence.busiest``; default: any may be busy.
     """
-    changed = version_starts(player_changes, ["user_id"], "changed_at", "seq", ["email"])
+    changed = version_starts(player_changes, ["user_id"], "changed_at", "seq", ["email"], spread=spread)
     first = earliest_per_key(player_changes, ["user_id"], ["changed_at", "seq"], ["email"]).select(
-        "user_id", F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz").alias(VALID_FROM), "email")
+        "user_id", F.lit(BEGINNING).cast("timestamp_ntz").alias(VALID_FROM), "email")
     return changed.unionByName(first)
 
 
-def email_at(events: DataFrame, emails: DataFrame, ts: str) -> DataFrame:
+def email_at(events: DataFrame, emails: DataFrame, ts: str, spread: Column | None = None) -> DataFrame:
     """Add the player's email at ``ts`` from the ``email_periods``: from the row with the greatest (changed_at, seq)
     at or before it, else from the player's earliest row; NULL for unknown players.
     """
-    found = asof_lookup(events, emails.withColumnRenamed("email", "_email_then"), ["user_id"], ts, VALID_FROM, ["_email_then"])
+    found = asof_lookup(events, emails.withColumnRenamed("email", "_email_then"), ["user_id"], ts, VALID_FROM, ["_email_then"],
+                        spread=spread)
     return found.withColumnRenamed("_email_then", "email")
 
 
@@ -117,12 +125,13 @@ def vault_links_content(item_changes: DataFrame, promos: DataFrame, game_lookups
     return items.unionByName(offers).distinct()
 
 
-def payments_by_email(t: GameTables, emails: DataFrame | None = None) -> DataFrame:
+def payments_by_email(t: GameTables, emails: DataFrame | None = None, spread: Column | None = None) -> DataFrame:
     """The payment fact with the player's email at the time of payment.
 
     Here and below, ``emails`` takes the ``email_periods`` where they are stored already.
     """
-    return email_at(fact_payment(t.payments), email_periods(t.player_changes) if emails is None else emails, "payment_date")
+    emails = email_periods(t.player_changes) if emails is None else emails
+    return email_at(fact_payment(t.payments), emails, "payment_date", spread)
 
 
 def link_payment_content(t: GameTables, payments: DataFrame | None = None) -> DataFrame:
@@ -135,14 +144,23 @@ def link_payment_content(t: GameTables, payments: DataFrame | None = None) -> Da
     return joined.select("payment_id", "email", "method_name", "currency_code")
 
 
-def _priced(t: GameTables) -> DataFrame:
-    return priced_purchases(t.purchases, t.item_changes, t.promos, t.player_changes)
+def purchases_by_email(t: GameTables, emails: DataFrame | None = None, spread: Column | None = None) -> DataFrame:
+    """The priced purchases with the player's email at the time of purchase (see ``email_at``).
+
+    One lookup finds the email and all that the price depends on. The earliest
+    email joins the changes as one that tells nothing else about the player.
+    """
+    emails = email_periods(t.player_changes) if emails is None else emails
+    first = emails.where(F.col(VALID_FROM) == F.lit(BEGINNING).cast("timestamp_ntz")).select(
+        "user_id", "email", F.col(VALID_FROM).alias("changed_at"))
+    changes = t.player_changes.unionByName(first, allowMissingColumns=True)
+    return priced_purchases(t.purchases, t.item_changes, t.promos, changes, ["email"], spread)
 
 
-def link_purchase_content(t: GameTables, priced: DataFrame | None = None, emails: DataFrame | None = None) -> DataFrame:
-    """Purchases by business keys; ``priced`` takes the priced purchases where they are stored already."""
-    base = (priced or _priced(t)).select("purchase_id", "user_id", "item_id", "purchase_date", "promo_id")
-    with_email = email_at(base, email_periods(t.player_changes) if emails is None else emails, "purchase_date")
+def link_purchase_content(t: GameTables, purchases: DataFrame | None = None) -> DataFrame:
+    """Purchases by business keys; ``purchases`` takes the ``purchases_by_email`` where they are stored already."""
+    with_email = (purchases_by_email(t) if purchases is None else purchases).select(
+        "purchase_id", "user_id", "item_id", "purchase_date", "promo_id", "email")
     with_item = item_version_at(with_email, t.item_changes, "purchase_date", ["name"])
     first_names = broadcast_if_bounded(
         earliest_per_key(dim_item_history(t.item_changes), ["item_id"], [VALID_FROM], ["name"]).select(
@@ -156,11 +174,12 @@ def link_purchase_content(t: GameTables, priced: DataFrame | None = None, emails
                          "promo_start_date")
 
 
-def link_game_session_content(t: GameTables, sessions: DataFrame | None = None, emails: DataFrame | None = None) -> DataFrame:
+def link_game_session_content(t: GameTables, sessions: DataFrame | None = None, emails: DataFrame | None = None,
+                              spread: Column | None = None) -> DataFrame:
     """Sessions by business keys; ``sessions`` takes the session fact where it is stored already."""
     sessions = fact_game_session(t.game_sessions) if sessions is None else sessions
     with_email = email_at(sessions.select("user_id", "start_time", "platform", "game_mode"),
-                          email_periods(t.player_changes) if emails is None else emails, "start_time")
+                          email_periods(t.player_changes) if emails is None else emails, "start_time", spread)
     return with_email.select("user_id", "start_time", "email", "platform", "game_mode")
 
 
@@ -172,22 +191,22 @@ def _email_version_starts(player_changes: DataFrame, attrs: list[str]) -> DataFr
     return starts.select("email", VALID_FROM, *attrs)
 
 
-def _email_versions(player_changes: DataFrame, attrs: list[str]) -> DataFrame:
+def _email_versions(player_changes: DataFrame, attrs: list[str], spread: Column | None = None) -> DataFrame:
     versions = collapse_versions(player_changes.where(F.col("email").isNotNull()), ["email"], "changed_at", "seq",
-                                 attrs)
+                                 attrs, spread=spread)
     return versions.select("email", VALID_FROM, VALID_TO, *attrs)
 
 
-def sat_user_info_content(player_changes: DataFrame) -> DataFrame:
-    return _email_versions(player_changes, USER_INFO_ATTRS)
+def sat_user_info_content(player_changes: DataFrame, spread: Column | None = None) -> DataFrame:
+    return _email_versions(player_changes, USER_INFO_ATTRS, spread)
 
 
-def sat_user_balance_content(player_changes: DataFrame) -> DataFrame:
-    return _email_versions(player_changes, USER_BALANCE_ATTRS)
+def sat_user_balance_content(player_changes: DataFrame, spread: Column | None = None) -> DataFrame:
+    return _email_versions(player_changes, USER_BALANCE_ATTRS, spread)
 
 
-def sat_user_progress_content(player_changes: DataFrame) -> DataFrame:
-    return _email_versions(player_changes, USER_PROGRESS_ATTRS)
+def sat_user_progress_content(player_changes: DataFrame, spread: Column | None = None) -> DataFrame:
+    return _email_versions(player_changes, USER_PROGRESS_ATTRS, spread)
 
 
 def sat_item_info_content(item_changes: DataFrame) -> DataFrame:
@@ -208,14 +227,16 @@ def sat_game_session_info_content(game_sessions: DataFrame) -> DataFrame:
 
 
 def sat_purchase_info_content(t: GameTables, priced: DataFrame | None = None) -> DataFrame:
-    return (priced or _priced(t)).select("purchase_id", "amount", "purchase_type", "total_price", "purchase_date")
+    if priced is None:
+        priced = priced_purchases(t.purchases, t.item_changes, t.promos, t.player_changes)
+    return priced.select("purchase_id", "amount", "purchase_type", "total_price", "purchase_date")
 
 
 def sat_promo_info_content(promos: DataFrame) -> DataFrame:
     return latest_per_key(promos, ["name", "start_date"], ["promo_id"], PROMO_INFO_ATTRS)
 
 
-def prediction_points(t: GameTables, payments: DataFrame | None = None) -> DataFrame:
+def prediction_points(t: GameTables, payments: DataFrame | None = None, spread: Column | None = None) -> DataFrame:
     """Per email and payment instant: lifetime and trailing-365-day gold bought (no period end).
 
     Payments are summed per (email, instant) first. Each instant adds its gold
@@ -233,21 +254,21 @@ def prediction_points(t: GameTables, payments: DataFrame | None = None) -> DataF
     expired = per_instant.select("email", (F.col("payment_date") + F.expr("INTERVAL 365 DAYS")).alias("_t"),
                                  F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_plus"),
                                  (-F.col("gold")).alias("_signed"))
-    events = paid.unionByName(expired).withColumn("_bucket", time_bucket("_t"))
-    totals = running_total(events, ["email"], ["_t", "_kind"], "_bucket", ["_plus", "_signed"], ["ltv", "ltv_year"])
+    events = paid.unionByName(expired).withColumn("_bucket", time_bucket("_t", spread=spread))
+    totals = running_total(events, ["email"], ["_t", "_kind"], "_bucket", ["_plus", "_signed"], ["ltv", "ltv_year"], spread)
     return totals.where(F.col("_kind") == 1).select(
         "email", F.col("_t").alias(VALID_FROM), F.col("ltv").cast("bigint").alias("ltv"),
         F.col("ltv_year").cast("bigint").alias("ltv_year"))
 
 
-def sat_user_prediction_content(t: GameTables, points: DataFrame | None = None) -> DataFrame:
+def sat_user_prediction_content(t: GameTables, points: DataFrame | None = None, spread: Column | None = None) -> DataFrame:
     """Observed lifetime and trailing-year gold per email, versioned at each payment instant.
 
     ``points`` takes the ``prediction_points`` where they are stored already.
     """
-    points = (prediction_points(t) if points is None else points).withColumn("_bucket", time_bucket(VALID_FROM))
+    points = (prediction_points(t) if points is None else points).withColumn("_bucket", time_bucket(VALID_FROM, spread=spread))
     closed = fill_from_neighbours(points, ["email"], [VALID_FROM], "_bucket", VALID_FROM, VALID_TO, "backward",
-                                  inclusive=False)
+                                  inclusive=False, spread=spread)
     return closed.select("email", VALID_FROM, VALID_TO, "ltv", "ltv_year")
 
 
@@ -256,7 +277,7 @@ def sat_user_prediction_content(t: GameTables, points: DataFrame | None = None)
 PIT_SATELLITES = ["sat_user_info", "sat_user_progress", "sat_user_balance", "sat_user_prediction"]
 
 
-def pit_user_content(satellites: dict[str, DataFrame]) -> DataFrame:
+def pit_user_content(satellites: dict[str, DataFrame], spread: Column | None = None) -> DataFrame:
     """Per email and instant (any satellite's version start), the version in force in each satellite.
 
     Only the satellites' ``email`` and ``valid_from_dttm`` are used, so version
@@ -270,14 +291,14 @@ def pit_user_content(satellites: dict[str, DataFrame]) -> DataFrame:
                                       for n in PIT_SATELLITES])
         starts = s if starts is None else starts.unionByName(s)
     # Dealt out by email and bucket once, for the instants and for both fills.
-    dealt = starts.withColumn("_bucket", time_bucket("instant")).repartition("email", "_bucket")
+    dealt = starts.withColumn("_bucket", time_bucket("instant", spread=spread)).repartition("email", "_bucket")
     per_instant = dealt.groupBy("email", "_bucket", "instant").agg(
         *[F.max(f"{n}_dttm").alias(f"{n}_dttm") for n in PIT_SATELLITES])
     # The version in force in each satellite: its latest start at or before the instant.
     filled = fill_from_neighbours(per_instant, ["email"], ["instant"], "_bucket",
-                                  [f"{n}_dttm" for n in PIT_SATELLITES], [f"_{n}" for n in PIT_SATELLITES], "forward")
+                                  [f"{n}_dttm" for n in PIT_SATELLITES], [f"_{n}" for n in PIT_SATELLITES], "forward", spread=spread)
     closed = fill_from_neighbours(filled, ["email"], ["instant"], "_bucket", "instant", VALID_TO, "backward",
-                                  inclusive=False)
+                                  inclusive=False, spread=spread)
     return closed.select(
         "email",
         F.col("instant").alias(VALID_FROM),
@@ -296,12 +317,12 @@ def user_satellite_starts(t: GameTables) -> dict[str, DataFrame]:
     }
 
 
-def user_satellites(t: GameTables, points: DataFrame | None = None) -> dict[str, DataFrame]:
+def user_satellites(t: GameTables, points: DataFrame | None = None, spread: Column | None = None) -> dict[str, DataFrame]:
     return {
-        "sat_user_info": sat_user_info_content(t.player_changes),
-        "sat_user_progress": sat_user_progress_content(t.player_changes),
-        "sat_user_balance": sat_user_balance_content(t.player_changes),
-        "sat_user_prediction": sat_user_prediction_content(t, points),
+        "sat_user_info": sat_user_info_content(t.player_changes, spread),
+        "sat_user_progress": sat_user_progress_content(t.player_changes, spread),
+        "sat_user_balance": sat_user_balance_content(t.player_changes, spread),
+        "sat_user_prediction": sat_user_prediction_content(t, points, spread),
     }
 
 
@@ -333,18 +354,27 @@ def _hub(df: DataFrame, key: str, business: list[str]) -> DataFrame:
     return df.select(hash_key(*business).alias(key), *df.columns)
 
 
-def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
-                 priced: DataFrame | None = None) -> dict[str, DataFrame]:
+def busiest_players(t: GameTables) -> Column:
+    """The players with the most raw rows."""
+    logs = [t.player_changes, t.game_sessions, t.purchases, t.payments]
+    return busiest(reduce(DataFrame.union, [rows.select("user_id") for rows in logs]), "user_id")
+
+
+def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str) -> dict[str, DataFrame]:
     """Hubs, links and satellites with hash keys, ``load_dttm`` and ``source_id``.
 
     The point-in-time table follows from the stored satellites (``run_vault_load``).
     """
     refs = reference_hubs_content(t.game_lookups, t.game_sessions)
     links = vault_links_content(t.item_changes, t.promos, t.game_lookups)
-    emails = stored(email_periods(t.player_changes), "email-periods")
-    payments = stored(payments_by_email(t, emails), "payments-by-email")
+    players = busiest_players(t)
+    emails = stored(email_periods(t.player_changes, players), "email-periods")
+    purchases = stored(purchases_by_email(t, emails, players), "purchases-by-email")
+    payments = stored(payments_by_email(t, emails, players), "payments-by-email")
     sessions = stored(fact_game_session(t.game_sessions), "sessions")
-    sats = user_satellites(t, stored(prediction_points(t, payments), "prediction-points"))  # keeps the plan short
+    owners = busiest(t.player_changes.select("email").union(payments.select("email")), "email")
+    points = stored(prediction_points(t, payments, owners), "prediction-points")  # keeps the plan short
+    sats = user_satellites(t, points, owners)
     placeholder = t.promos.sparkSession.createDataFrame(
         [(NO_PROMO_KEY, None, None)], "promo_hk string, name string, start_date date")
     tables: dict[str, DataFrame] = {
@@ -364,12 +394,12 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
     tables["link_payment"] = link_payment_content(t, payments).select(
         hash_key("payment_id").alias("payment_hk"), hash_key("email").alias("user_hk"),
         hash_key("method_name").alias("payment_method_hk"), hash_key("currency_code").alias("currency_hk"))
-    tables["link_purchase"] = link_purchase_content(t, priced, emails).select(
+    tables["link_purchase"] = link_purchase_content(t, purchases).select(
         hash_key("purchase_id").alias("purchase_hk"), hash_key("email").alias("user_hk"),
         hash_key("item_name").alias("item_hk"),
         F.when(F.col("promo_name").isNull() & F.col("promo_start_date").isNull(), F.lit(NO_PROMO_KEY))
         .otherwise(hash_key("promo_name", "promo_start_date")).alias("promo_hk"))
-    tables["link_game_session"] = link_game_session_content(t, sessions, emails).select(
+    tables["link_game_session"] = link_game_session_content(t, sessions, emails, players).select(
         hash_key("user_id", "start_time").alias("game_session_hk"), hash_key("email").alias("user_hk"),
         hash_key("platform").alias("platform_hk"), hash_key("game_mode").alias("game_mode_hk"))
     for name, sat in sats.items():
@@ -378,13 +408,19 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str,
     tables["sat_payment_info"] = payments.select(hash_key("payment_id").alias("payment_hk"), *SAT_PAYMENT_INFO)
     tables["sat_game_session_info"] = sessions.select(
         hash_key("user_id", "start_time").alias("game_session_hk"), *SAT_GAME_SESSION_INFO)
-    tables["sat_purchase_info"] = sat_purchase_info_content(t, priced).select(
+    tables["sat_purchase_info"] = sat_purchase_info_content(t, purchases).select(
         hash_key("purchase_id").alias("purchase_hk"), "*")
     tables["sat_promo_info"] = sat_promo_info_content(t.promos).select(
         hash_key("name", "start_date").alias("promo_hk"), "*")
     return {name: _stamped(df, load_dttm, source_id) for name, df in tables.items()}
 
 
+def stored_pit(satellites: dict[str, DataFrame]) -> DataFrame:
+    """The point-in-time table, with its hash key, of satellites that are written already."""
+    versions = reduce(DataFrame.union, [satellites[name].select("email") for name in PIT_SATELLITES])
+    return pit_user_content(satellites, busiest(versions, "email")).select(hash_key("email").alias("user_hk"), "*")
+
+
 def _stamped(df: DataFrame, load_dttm: dt.datetime, source_id: str) -> DataFrame:
     return df.select("*", F.lit(load_dttm).cast("timestamp_ntz").alias("load_dttm"), F.lit(source_id).alias("source_id"))
 
@@ -431,10 +467,10 @@ def run_vault_load(spark: SparkSession, t: GameTables, previous: str | None, tar
     A late change is placed between the stored versions; a version that only
     repeated its predecessor was not stored and does not reappear after it.
     """
-    batch = vault_tables(t, load_dttm, source_id, stored(_priced(t), "priced-purchases"))
+    batch = vault_tables(t, load_dttm, source_id)
     written = write_append_only(spark, batch, VAULT_TABLE_KEYS, previous, target, APPEND_ONLY,
                                 dict.fromkeys(VERSIONED, (VALID_TO, _closed_periods)))
-    pit = pit_user_content(written).select(hash_key("email").alias("user_hk"), "*")
+    pit = stored_pit(written)
     written |= write_append_only(spark, {"pit_user": _stamped(pit, load_dttm, source_id)}, VAULT_TABLE_KEYS, previous,
                                  target)
     return row_counts(written)

@@ -125,3 +125,22 @@ def test_attribute_history_compares_whole_rows(game):
     """Rows are split into attributes only after they were shuffled and compared."""
     plan = anchor.anchor_attributes(game)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("Generate explode") < plan.index("Window")
+
+
+def test_a_batch_leaves_other_sessions_and_purchases_alone(spark, game, scratch):
+    """Made-up rows: player 1 only plays and buys again, player 2's history changes, so only 2's old rows matter."""
+    def rows(at: str, changes: str, events: str):
+        return increments.GameRows(
+            spark, item_changes=game.item_changes, game_lookups=game.game_lookups, promos=game.promos,
+            player_changes=spark.sql(f"SELECT user_id, concat(user_id, '@example.org') AS email FROM VALUES {changes} AS t(user_id)"),
+            game_sessions=spark.sql(f"SELECT user_id, TIMESTAMP_NTZ '{at}' AS start_time FROM VALUES {events} AS t(user_id, purchase_id)"),
+            purchases=spark.sql(f"SELECT user_id, purchase_id FROM VALUES {events} AS t(user_id, purchase_id)"),
+            payments=game.payments.select("user_id", "payment_id").limit(0))
+
+    store = TableStore(spark, f"{scratch}/few")
+    increments._start(store, rows("2024-01-01", "(1), (2), (3)", "(1, 11), (2, 12), (3, 13)"), "first")
+    found, emails = increments._touched(store, increments._keep_raw(store, rows("2024-01-02", "(2)", "(1, 21)"), "second"))
+    assert {r["purchase_id"] for r in found.purchases.collect()} == {12, 21}
+    assert {(r["user_id"], r["start_time"].day) for r in found.game_sessions.collect()} == {(1, 2), (2, 1)}
+    assert {r["user_id"] for r in found.player_changes.collect()} == {1, 2}
+    assert [r["email"] for r in emails.collect()] == ["2@example.org"]

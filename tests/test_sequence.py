@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martlet.operators.sequence import fill_from_neighbours, time_bucket
+from martlet.operators import sequence
+from martlet.operators.sequence import busiest, fill_from_neighbours, running_total, time_bucket
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -40,3 +41,18 @@ def test_fill_matches_brute_force_across_buckets(spark, raw, direction, inclusiv
     got = fill_from_neighbours(df, ["k"], ["t", "id"], "b", "v", "filled", direction, inclusive)
     assert got.count() == len(rows)
     assert {r["id"]: r["filled"] for r in got.collect()} == brute(rows, direction, inclusive)
+
+
+def test_only_the_busiest_keys_are_cut_into_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "BUSIEST", 1)
+    rows = [(k, T0 + dt.timedelta(days=17 * i), 100 * k + i, i if i % 3 == 0 else None)
+            for k, n in ((1, 40), (2, 20), (3, 5)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, id int, v int")
+    spread = busiest(df, "k")
+    cut = df.withColumn("b", time_bucket("t", spread=spread))
+    assert {r["k"]: r["n"] for r in cut.groupBy("k").agg(F.count_distinct("b").alias("n")).collect()} == {1: 22, 2: 1, 3: 1}
+    for direction in ("forward", "backward"):
+        got = fill_from_neighbours(cut, ["k"], ["t"], "b", "v", "filled", direction, False, spread)
+        assert {r["id"]: r["filled"] for r in got.collect()} == brute(rows, direction, False)
+    totals = {r["id"]: r["total"] for r in running_total(cut, ["k"], ["t"], "b", "id", "total", spread).collect()}
+    assert totals == {r[2]: sum(o[2] for o in rows if o[0] == r[0] and o[1] <= r[1]) for r in rows}
