anchor_daily_increment: read tables, values and history once

Symptom: Loading the anchor model and adding one day read the same rows many times: raw tables up to 14 times, stored attribute tables 4 times.
Evidence: One run over 73,000 sessions, 30,000 player changes and 13,000 payments read 4,964,514 rows and planned 249 exchanges; every attribute table read the values of other attributes too.
Fix: Identities come from one pass per table, compared rows are stored with a column per attribute, a day's raw rows are picked out once, and stored values are read once for the comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1632 -> 1613 s, shuffle 3.76 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 4.13 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 5760 -> 5618 s, shuffle 22.81 -> 22.67 GB, spill 0.00 -> 0.00 GB, read 56.66 -> 25.16 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1739 -> 1706 s, shuffle 3.77 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 4.38 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -206,7 +206,7 @@ def start_anchor(store: TableStore, t: GameTables, load_dttm: dt.datetime, sourc
 
 def _new_values(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The batch's values that differ from the one loaded before them, be it stored or of the batch itself."""
-    known = history.join(broadcast_if_bounded(batch.select(key).distinct()), key, "left_semi")
+    known = stored(history.join(broadcast_if_bounded(batch.select(key).distinct()), key, "left_semi"), "known-values")
     batch = batch.join(known.select(key, "load_dttm"), [key, "load_dttm"], "left_anti")
     rows = known.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
     rows = rows.withColumn("_value", F.struct("value")).withColumn("_bucket", time_bucket("load_dttm"))
@@ -220,15 +220,18 @@ def add_to_anchor(store: TableStore, batch: GameTables, load_dttm: dt.datetime,
     A value equal to the last one stored adds nothing, a return to an earlier value does. Batches must come in the order
     of their load times. Returns the rows added and the size of each table.
     """
-    tables = anchor.anchor_tables(batch, load_dttm, source_id)
+    logs = {name: stored(getattr(batch, name), name) for name in ("player_changes", "game_sessions", "payments")}
+    tables = anchor.anchor_tables(GameRows(store.spark, **logs, game_lookups=batch.game_lookups), load_dttm, source_id)
     keys = anchor.anchor_table_keys(tables)
     changes = {}
     for name, rows in tables.items():
+        scope = None
         if name in anchor.ATTRIBUTE_TABLES:
             rows = _new_values(store.read(name), rows, keys[name][0])
+            scope = rows.select(*keys[name]).where(F.lit(False))  # none of them is stored, so nothing is looked up again
         elif name not in anchor.ANCHORS and not name.startswith("l_"):
             continue  # names from the lookup list don't come in batches
-        changes[name] = store.update(name, rows, keys[name], only_add=True)
+        changes[name] = store.update(name, rows, keys[name], scope, only_add=True)
     store.commit()
     return _report(store, list(tables), changes, ["added"])
 

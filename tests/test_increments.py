@@ -144,3 +144,45 @@ def test_a_batch_leaves_other_sessions_and_purchases_alone(spark, game, scratch)
     assert {(r["user_id"], r["start_time"].day) for r in found.game_sessions.collect()} == {(1, 2), (2, 1)}
     assert {r["user_id"] for r in found.player_changes.collect()} == {1, 2}
     assert [r["email"] for r in emails.collect()] == ["2@example.org"]
+
+
+def test_identities_take_one_pass_over_each_table(game):
+    """Players, payments and sessions are read once each; the short list of names once for each kind."""
+    assert anchor.anchor_keys(game)._jdf.queryExecution().optimizedPlan().collectLeaves().length() == 3 + 4
+
+
+def test_stored_values_are_read_once(spark):
+    """However often the values of a batch are compared with them."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value: str) -> str:
+        read.add(1)
+        return value
+
+    history = spark.range(4).select(F.lit("k").alias("user_sk"), F.udf(count, "string")(F.col("id").cast("string")).alias("value"),
+                                    F.expr("TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(id)").alias("load_dttm"), F.lit("x").alias("source_id"))
+    batch = spark.sql("SELECT 'k' AS user_sk, '3' AS value, TIMESTAMP_NTZ '2024-02-01' AS load_dttm, 'y' AS source_id UNION ALL "
+                      "SELECT 'k', '4', TIMESTAMP_NTZ '2024-02-02', 'y'")
+    assert [r["value"] for r in increments._new_values(history, batch, "user_sk").collect()] == ["4"]
+    assert read.value == 4
+
+
+def test_incomplete_and_repeated_rows_in_the_anchor_model(spark, game):
+    """Made-up rows: a payment that comes twice, without a currency, and sessions without a platform, an end or a start."""
+    payments = spark.sql("SELECT 1L AS payment_id, 7L AS user_id, 2L AS method_id, CAST(NULL AS bigint) AS currency_id, "
+                         "CAST(NULL AS decimal(15,2)) AS currency_amount, 5L AS gold_amount, TIMESTAMP_NTZ '2024-01-01' AS payment_date, "
+                         "TIMESTAMP_NTZ '2024-01-02' AS loaded_at")
+    sessions = spark.sql("SELECT 7L AS user_id, TIMESTAMP_NTZ '2024-01-01 10:00:00' AS start_time, CAST(NULL AS timestamp_ntz) AS end_time, "
+                         "CAST(NULL AS int) AS duration, 'duel' AS game_mode, CAST(NULL AS string) AS platform, TIMESTAMP_NTZ '2024-01-02' AS loaded_at")
+    again = sessions.withColumn("loaded_at", F.expr("TIMESTAMP_NTZ '2024-01-03'"))
+    unstarted = sessions.withColumn("start_time", F.lit(None).cast("timestamp_ntz"))
+    rows = increments.GameRows(spark, player_changes=game.player_changes.limit(0), game_lookups=game.game_lookups.limit(0),
+                               payments=payments.union(payments), game_sessions=sessions.union(again).union(unstarted))
+    assert sorted(map(tuple, anchor.anchor_keys(rows).collect()), key=str) == sorted([
+        ("a_user", "7"), ("a_payment_method", "2"), ("a_payment", "1"), ("a_game_mode", "duel"),
+        ("a_game_session", "7|2024-01-01 10:00:00"), ("a_game_session", None)], key=str)
+    tables = anchor.anchor_tables(rows, NOW, "x")
+    found = {name: [r["value"] for r in tables[name].collect()] for name in anchor.ATTRIBUTE_TABLES if not name.startswith("a_user_")}
+    assert found["a_payment_currency_amount"] == [None] and found["a_payment_gold_amount"] == ["5"]
+    assert found["a_game_session_duration"] == [None, None]
+    assert sorted(found["a_game_session_start_time"], key=str) == ["2024-01-01 10:00:00", None]
