@@ -84,12 +84,15 @@ def _touched(store: TableStore, batch: GameTables) -> tuple[GameRows, DataFrame]
     emails = stored(among(changes, "user_id", users).select("email").distinct(), "touched-emails")
     users = stored(among(changes, "email", emails).select("user_id").union(users).distinct(), "players-of-emails")
     payments = stored(among(payments, "payment_id", among(payments, "user_id", users).select("payment_id").distinct()), "payments")
+    of_changed = broadcast_if_bounded(changed.withColumn("_changed", F.lit(True)).alias("changed"))
     rows = {}
     for name, key in (("game_sessions", ["user_id", "start_time"]), ("purchases", ["purchase_id"])):
-        # A row found both ways comes twice, as any raw row may.
-        raw, new = _raw(store, name), broadcast_if_bounded(getattr(batch, name).select(*key).distinct().alias("new"))
+        # Marked rather than picked out twice: both logs are long, and one pass finds all.
+        new = broadcast_if_bounded(getattr(batch, name).select(*key).distinct().withColumn("_new", F.lit(True)).alias("new"))
         same = reduce(and_, [F.col(f"raw.{c}").eqNullSafe(F.col(f"new.{c}")) for c in key])
-        rows[name] = stored(among(raw, "user_id", changed).unionByName(raw.alias("raw").join(new, same, "left_semi")), name)
+        marked = _raw(store, name).alias("raw").join(new, same, "left").join(
+            of_changed, F.col("raw.user_id") == F.col("changed.user_id"), "left")
+        rows[name] = stored(marked.where("_new OR _changed").select("raw.*"), name)
     players = reduce(DataFrame.union, [df.select("user_id") for df in (payments, *rows.values())], users).distinct()
     changes = stored(among(changes, "user_id", stored(players, "players")), "player-changes")
     fixed = {name: store.read(name) for name in FIXED}

@@ -365,7 +365,8 @@ def vault_tables(t: GameTables, load_dttm: dt.datetime, source_id: str) -> dict[
 
     The point-in-time table follows from the stored satellites (``run_vault_load``).
     """
-    refs = reference_hubs_content(t.game_lookups, t.game_sessions)
+    # A few names, for which all sessions are read.
+    refs = stored(reference_hubs_content(t.game_lookups, t.game_sessions), "reference-hubs")
     links = vault_links_content(t.item_changes, t.promos, t.game_lookups)
     players = busiest_players(t)
     emails = stored(email_periods(t.player_changes, players), "email-periods")

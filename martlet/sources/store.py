@@ -73,7 +73,7 @@ class TableStore:
         written first, as only the size of written rows is known well enough to ship their keys to the stored ones.
         """
         write_parquet(fresh, f"{self.run}/fresh-{name}")
-        fresh = self.spark.read.parquet(f"{self.run}/fresh-{name}")
+        fresh = self.spark.read.schema(fresh.schema).parquet(f"{self.run}/fresh-{name}")
         current, columns = self.read(name), fresh.columns
         scope = broadcast_if_bounded(fresh.select(*keys).distinct() if scope is None else scope)
         old = current.join(scope, scope.columns, "left_semi")
@@ -84,7 +84,7 @@ class TableStore:
         new, gone = F.col("_old").isNull(), F.col("_new").isNull()
         path = f"{self.run}/changes-{name}"
         write_parquet(pairs.where(new if only_add else new | gone | ~same), path)
-        changes = self.spark.read.parquet(path)
+        changes = self.spark.read.schema(pairs.schema).parquet(path)
         change = Change(*changes.agg(F.count_if(new), F.count_if(gone), F.count_if(~new & ~gone)).first())
         rows = changes.where(~gone).select("_new.*")
         if change.removed or change.changed or (change.added and len(self.tables[name]) >= MAX_FOLDERS):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martlet.plans import anchor, increments, kimball, vault
 from martlet.plans.kimball import GameTables
+from martlet.session import stored
 from martlet.sources.sinks import STAMPS
 from martlet.sources.store import TableStore
 
@@ -186,3 +187,34 @@ def test_incomplete_and_repeated_rows_in_the_anchor_model(spark, game):
     assert found["a_payment_currency_amount"] == [None] and found["a_payment_gold_amount"] == ["5"]
     assert found["a_game_session_duration"] == [None, None]
     assert sorted(found["a_game_session_start_time"], key=str) == ["2024-01-01 10:00:00", None]
+
+
+def test_a_batch_finds_each_row_once(spark, game, scratch):
+    """Made-up rows: player 2 changes and buys, so that purchase counts twice over; others have no player or come twice."""
+    def rows(purchases: str, changes: str):
+        return increments.GameRows(
+            spark, item_changes=game.item_changes, game_lookups=game.game_lookups, promos=game.promos,
+            player_changes=spark.sql(f"SELECT user_id, concat(user_id, '@example.org') AS email FROM VALUES {changes} AS t(user_id)"),
+            game_sessions=spark.sql("SELECT 1 AS user_id, TIMESTAMP_NTZ '2024-01-01' AS start_time").limit(0),
+            purchases=spark.sql(f"SELECT CAST(user_id AS int) AS user_id, purchase_id FROM VALUES {purchases} AS t(user_id, purchase_id)"),
+            payments=game.payments.select("user_id", "payment_id").limit(0))
+
+    store = TableStore(spark, f"{scratch}/once")
+    increments._start(store, rows("(1, 11), (2, 12), (2, 12), (NULL, 13)", "(1), (2)"), "first")
+    found, _ = increments._touched(store, increments._keep_raw(store, rows("(2, 21), (NULL, 22)", "(2)"), "second"))
+    assert sorted(r["purchase_id"] for r in found.purchases.collect()) == [12, 12, 21, 22]
+
+
+def test_stored_rows_take_one_job(spark):
+    """Their columns are known, so no further job reads the written files to find them out."""
+    spark.sparkContext.setJobGroup("stored-rows", "")
+    stored(spark.range(3), "few")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stored-rows")) == 1
+
+
+def test_reference_hubs_read_the_sessions_once(game):
+    """Five hubs take their names from one stored list."""
+    tables = vault.vault_tables(game, NOW, "x")
+    files = {file for hub, _, _ in vault.REFERENCE_HUBS for file in tables[hub].inputFiles()}
+    assert files and all("reference-hubs" in file for file in files)
